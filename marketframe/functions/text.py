@@ -31,5 +31,5 @@ def clean_item_name(c: ColumnOrName) -> Column:
 
 
 def normalise_symbol(c: ColumnOrName) -> Column:
-    """User-typed symbol as matched against stored symbols: trimmed, upper case."""
-    return F.upper(F.trim(_col(c)))
+    """User-typed symbol as matched against stored symbols: white space trimmed, upper case."""
+    return F.upper(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))

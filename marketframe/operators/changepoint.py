@@ -171,7 +171,7 @@ def changepoint_trace(series: DataFrame, seed: int = 42, iterations: int = 1000,
     """
     keyed = series.select(
         "ticker", "idx", "bin",
-        (F.xxhash64(F.lit(int(seed)), F.col("ticker")) & F.lit(0x7FFFFFFFFFFFFFFF)).alias("seed"),
+        F.xxhash64(F.lit(int(seed)), F.col("ticker")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("seed"),
     )
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -350,3 +350,21 @@ SELECT ticker,
             THEN (max(close) FILTER (WHERE rank = 2) / arg_max_null(close, rank) - 1) * 100 END AS total_growth
 FROM recent GROUP BY ticker
 """
+
+
+def steady_growers(features: DataFrame, k: int = 25) -> DataFrame:
+    """Tickers with a rising trend, best fit first (r2, then slope, then ticker), top ``k``."""
+    rising = features.where(F.col("coefficient") > 0)
+    top = rising.orderBy(F.col("r2").desc(), F.col("coefficient").desc(), F.col("ticker").asc()).limit(k)
+    w = Window.orderBy(F.col("r2").desc(), F.col("coefficient").desc(), F.col("ticker").asc())
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), "ticker", "r2", "coefficient", "total_growth"
+    )
+
+
+STEADY_GROWERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY r2 DESC, coefficient DESC, ticker) AS INTEGER) AS rank,
+       ticker, r2, coefficient, total_growth
+FROM ({GROWTH_FEATURES_SQL}) WHERE coefficient > 0
+ORDER BY r2 DESC, coefficient DESC, ticker LIMIT 25
+"""

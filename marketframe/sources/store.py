@@ -2,11 +2,12 @@
 
 Layout, one folder per table under a shared root::
 
-    <root>/<table>/v=<version>/part-*.parquet
+    <root>/<table>/v=<version>/run=<run>/part-*.parquet
 
-A table is a sequence of immutable versions. Appending adds files to the
-current version; an upsert or replacement writes the merged result as a
-new version and readers switch to it once its ``_SUCCESS`` marker exists.
+A table is a sequence of immutable versions. Appending adds a run folder
+to the current version; an upsert or replacement writes the merged result
+as a new version and readers switch to it once its ``_SUCCESS`` marker
+exists.
 Nothing is ever deleted, so a job that dies half-way leaves the previous
 version readable and a rerun simply writes the next version. Retention of
 old versions is left to the operator of the storage.
@@ -24,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "marketframe.store.dir"
+RUN_COLUMN = "run"
 
 
 def _root_from_session(spark: SparkSession) -> str:
@@ -83,39 +85,53 @@ class TableStore:
         return self.current_path(name) is not None
 
     def read(self, name: str) -> DataFrame | None:
+        """The current version, or None when the table was never written."""
         path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return None
+        return self.spark.read.parquet(path).drop(RUN_COLUMN)
 
     # -- writes ----------------------------------------------------------
     @staticmethod
-    def _new_version() -> str:
+    def _new_id() -> str:
         # Zero-padded milliseconds sort as text; the suffix keeps two
         # writers in the same millisecond apart.
         return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
+    def _write_run(self, df: DataFrame, version_path: str, partition_by) -> DataFrame:
+        run_path = f"{version_path}/{RUN_COLUMN}={self._new_id()}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(run_path)
+        return self.spark.read.parquet(run_path)
+
     def replace(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         """Write ``df`` as the new current version and return it read back.
 
         Reading the written files back cuts the lineage: callers continue
         from stored data, not from the plan that produced it.
         """
-        path = f"{self.table_dir(name)}/v={self._new_version()}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        version_path = f"{self.table_dir(name)}/v={self._new_id()}"
+        stored = self._write_run(df, version_path, partition_by)
+        self._commit(version_path)
+        return stored
 
-    def append(self, df: DataFrame, name: str, partition_by=None) -> None:
-        """Add the rows of ``df`` to the current version (creating one if absent)."""
-        path = self.current_path(name)
-        if path is None:
-            self.replace(df, name, partition_by)
-            return
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    def append(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+        """Add the rows of ``df`` to the current version; return just those rows.
+
+        Each append lands in its own ``run=<id>`` folder of the current
+        version, so a failed append leaves no partial rows in the table's
+        committed runs and the appended rows can be read back on their own.
+        """
+        version_path = self.current_path(name)
+        if version_path is None:
+            return self.replace(df, name, partition_by)
+        return self._write_run(df, version_path, partition_by)
+
+    def _commit(self, version_path: str) -> None:
+        p, fs = self._fs(f"{version_path}/_SUCCESS")
+        fs.create(p, False).close()
 
 
 def store_for(spark: SparkSession, root: str | None = None) -> TableStore:

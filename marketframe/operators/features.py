@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import pct_change
 from marketframe.operators.bars import CLEAN_BARS_SQL
+from marketframe.operators.pages import INDUSTRY_CLASSIFY_SQL
 
 THRESHOLDS = (0, 10, 25, 35, 45, 55)
 FEATURE_COLUMNS = (
@@ -368,3 +369,72 @@ SELECT CAST(row_number() OVER (ORDER BY r2 DESC, coefficient DESC, ticker) AS IN
 FROM ({GROWTH_FEATURES_SQL}) WHERE coefficient > 0
 ORDER BY r2 DESC, coefficient DESC, ticker LIMIT 25
 """
+
+
+def industry_growth_summary(features: DataFrame, industries: DataFrame) -> DataFrame:
+    """Per industry (NULL industry as its own group): ticker count, mean slope, fit, total growth.
+
+    ``best_ticker`` has the greatest total growth, ties to the smallest ticker.
+    """
+    joined = features.join(industries.select("ticker", "industry"), "ticker")
+    best = F.min_by("ticker", F.struct((-F.col("total_growth")).alias("neg_growth"), F.col("ticker")))
+    return joined.groupBy("industry").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.avg("coefficient").alias("avg_coefficient"),
+        F.avg("r2").alias("avg_r2"),
+        F.avg("total_growth").alias("avg_total_growth"),
+        best.alias("best_ticker"),
+    )
+
+
+def bar_fingerprints(clean: DataFrame) -> DataFrame:
+    """Order-independent fingerprint of each ticker's clean bars (XOR of row hashes, row count).
+
+    Clean bars hold one row per (ticker, bar_date), so no two rows of a
+    ticker are equal and the XOR never cancels a row against its copy.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in clean.columns])
+    return clean.groupBy("ticker").agg(
+        F.bit_xor(row_hash).alias("fingerprint"), F.count(F.lit(1)).alias("n_bars")
+    )
+
+
+REFRESH_COLUMNS = ("ticker", "fingerprint", "n_bars", "status", "reason") + FEATURE_COLUMNS[1:]
+
+
+def refresh_features(stored: DataFrame | None, clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
+    """The feature table after an incremental run.
+
+    ``stored`` holds one row per ticker seen last run: its bar fingerprint,
+    status (accepted or rejected), reason and features. Tickers whose
+    fingerprint is unchanged keep their stored row untouched; changed and
+    new tickers are recomputed from their bars only (a semi join prunes
+    the rest before the ranking window); tickers gone from the bars
+    disappear. Rejected tickers stay as rows with status ``rejected`` so a
+    later run can see they did not change; readers take accepted rows.
+    Rerunning on the same bars reproduces the same table.
+    """
+    prints = bar_fingerprints(clean)
+    if stored is None:
+        changed = prints
+        kept = None
+    else:
+        same = stored.select("ticker", "fingerprint", "n_bars")
+        changed = prints.join(same, ["ticker", "fingerprint", "n_bars"], "left_anti")
+        kept = stored.join(prints.select("ticker", "fingerprint", "n_bars"), ["ticker", "fingerprint", "n_bars"], "left_semi")
+    todo = clean.join(changed.select("ticker"), "ticker", "left_semi")
+    scored = scored_tickers(todo, spec).join(changed, "ticker")
+    fresh = scored.select(
+        "ticker", "fingerprint", "n_bars",
+        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
+        "reason", *FEATURE_COLUMNS[1:],
+    )
+    return fresh if kept is None else kept.select(*REFRESH_COLUMNS).unionByName(fresh)
+
+
+INDUSTRY_GROWTH_SUMMARY_SQL = f"""
+WITH feats AS ({GROWTH_FEATURES_SQL}), latest AS ({INDUSTRY_CLASSIFY_SQL})
+SELECT l.industry, count(*) AS n_tickers, avg(f.coefficient) AS avg_coefficient, avg(f.r2) AS avg_r2,
+       avg(f.total_growth) AS avg_total_growth, arg_min(f.ticker, (-f.total_growth, f.ticker)) AS best_ticker
+FROM feats f JOIN latest l ON l.ticker = f.ticker GROUP BY l.industry
+"""

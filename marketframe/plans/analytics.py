@@ -204,3 +204,26 @@ def feature_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def ticker_correlation(spark: SparkSession, tables: str) -> DataFrame:
     return correlation.ticker_correlation(watchlist_filter(spark, tables))
+
+
+# -- across tables -------------------------------------------------------------
+
+def industry_growth_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Growth features compared across industries (tickers on both sides only)."""
+    from marketframe.operators import pages as page_ops
+
+    industries = page_ops.industry_classify(read_table(spark, tables, "company_pages"))
+    return features.industry_growth_summary(_features(spark, tables), industries)
+
+
+def growth_features_refresh(spark: SparkSession, tables: str, weeks: int = 52) -> DataFrame:
+    """Recompute features only for tickers whose clean bars changed; upsert into the stored table.
+
+    See :func:`marketframe.operators.features.refresh_features`.
+    """
+    store = store_for(spark)
+    name = f"growth_feature_table_{weeks}w/" + _slug(tables)
+    clean = clean_bars(spark, tables)
+    refreshed = features.refresh_features(store.read(name), clean, features.GrowthSpec(weeks))
+    stored = store.replace(refreshed, name)
+    return stored.where(F.col("status") == "accepted").select(*features.FEATURE_COLUMNS)

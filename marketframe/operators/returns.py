@@ -54,18 +54,22 @@ SELECT * FROM g WHERE growth_pct IS NOT NULL
 STEP_GROWTH_SQL = step_growth_sql()
 
 
-def trailing_returns(clean: DataFrame, first_rank: int = 61, last_rank: int = 365) -> DataFrame:
-    """Daily returns over bars ranked ``first_rank``..``last_rank`` newest first.
-
-    ``position`` is the rank minus ``first_rank``. The return of a bar is
-    against the next older kept bar; the oldest kept bar gets 0 even when
-    an older bar exists, since the slice is taken before the returns.
+def trailing_returns(clean: DataFrame, first_rank: int = 61, last_rank: int = 365, stride: int = 1) -> DataFrame:
+    """Returns over bars ranked ``first_rank``..``last_rank`` newest first.
+
+    ``position`` is the rank minus ``first_rank``. With ``stride`` k only
+    every k-th of those bars is kept, counted from the newest (k = 1: daily
+    returns). The return of a bar is against the next older kept bar; the
+    oldest kept bar gets 0 even when an older bar exists, since the slice
+    is taken before the returns.
     """
+    if stride < 1:
+        raise ValueError("stride must be positive")
     desc = Window.partitionBy("ticker").orderBy(F.col("bar_date").desc())
     ranked = (
         _priced(clean)
         .withColumn("rk", F.row_number().over(desc))
-        .where(F.col("rk").between(first_rank, last_rank))
+        .where(F.col("rk").between(first_rank, last_rank) & ((F.col("rk") - first_rank) % stride == 0))
     )
     older = F.lead("close").over(Window.partitionBy("ticker").orderBy("rk"))
     return ranked.select(

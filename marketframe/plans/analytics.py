@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import bars, changepoint, correlation, features, returns, universe
-from marketframe.sources.store import store_for
+from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table
 
 
@@ -49,19 +49,13 @@ def table_scan_buckets(spark: SparkSession, tables: str, buckets=range(1, 10)) -
     then reads only the folders of the chosen buckets (partition pruning).
     """
     store = store_for(spark)
-    name = "bar_feed_by_bucket/" + _slug(tables)
+    name = scoped("bar_feed_by_bucket", tables)
     layout = store.read(name)
     if layout is None:
         layout = store.replace(_feed(spark, tables), name, partition_by=["bucket"])
     return bars.table_scan_buckets(layout, buckets)
 
 
-def _slug(path: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-
-
 # -- growth features ----------------------------------------------------------
 
 def growth_features(spark: SparkSession, tables: str, weeks: int = 52) -> DataFrame:
@@ -222,7 +216,7 @@ def growth_features_refresh(spark: SparkSession, tables: str, weeks: int = 52) -
     See :func:`marketframe.operators.features.refresh_features`.
     """
     store = store_for(spark)
-    name = f"growth_feature_table_{weeks}w/" + _slug(tables)
+    name = scoped(f"growth_feature_table_{weeks}w", tables)
     clean = clean_bars(spark, tables)
     refreshed = features.refresh_features(store.read(name), clean, features.GrowthSpec(weeks))
     stored = store.replace(refreshed, name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import merge, statements
 from marketframe.sources import payloads as P
-from marketframe.sources.store import store_for
+from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table
 
 BAR_TABLE = "bars"
@@ -65,7 +65,7 @@ def append_table(spark: SparkSession, tables: str) -> DataFrame:
     seeded = bar_ops.clean_bars(read_table(spark, tables, "bar_feed")).select(
         *merge.STORED_BAR_COLUMNS, F.lit("stored").alias("origin")
     )
-    name = "stored_bars"
+    name = scoped("stored_bars", tables)
     stored = store.replace(seeded, name)
     batch = payload_batch(spark, tables).select(*merge.STORED_BAR_COLUMNS, F.lit("appended").alias("origin"))
     append_batch(store, name, stored, batch)
@@ -185,8 +185,9 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
 def statement_latest(spark: SparkSession, tables: str) -> DataFrame:
     """Latest value per ticker, kind, period and item, upserted into the stored statements."""
     store = store_for(spark)
-    merged = statements.upsert_latest(store.read("statements"), _latest(spark, tables))
-    stored = store.replace(merged, "statements")
+    name = scoped("statements", tables)
+    merged = statements.upsert_latest(store.read(name), _latest(spark, tables))
+    stored = store.replace(merged, name)
     return stored.select("ticker", "kind", "period_date", "item", "value", "payload_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import pages as page_ops
-from marketframe.sources.store import store_for
+from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table
 
 
@@ -59,7 +59,7 @@ def company_snapshot_typed(spark: SparkSession, tables: str) -> DataFrame:
 def company_snapshot_latest(spark: SparkSession, tables: str) -> DataFrame:
     """Newest snapshot per ticker, upserted by ticker into the stored company table."""
     latest = page_ops.company_snapshot_latest(page_ops.company_snapshot_typed(_company_pages(spark, tables)))
-    return _upsert_by(spark, "companies", latest, "ticker", ("fetched_at", "page_id")).select(
+    return _upsert_by(spark, scoped("companies", tables), latest, "ticker", ("fetched_at", "page_id")).select(
         *page_ops.LATEST_SNAPSHOT_COLUMNS
     )
 
@@ -69,7 +69,7 @@ def industry_classify(spark: SparkSession, tables: str) -> DataFrame:
     labels = page_ops.industry_classify(_company_pages(spark, tables))
     pages = _company_pages(spark, tables).select("page_id", "fetched_at")
     with_time = labels.join(pages, "page_id")
-    stored = _upsert_by(spark, "industries", with_time.select("ticker", "industry", "page_id", "fetched_at"),
+    stored = _upsert_by(spark, scoped("industries", tables), with_time.select("ticker", "industry", "page_id", "fetched_at"),
                         "ticker", ("fetched_at", "page_id"))
     return stored.select("ticker", "industry", "page_id")
 

@@ -19,6 +19,7 @@ overrides it.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -134,6 +135,15 @@ class TableStore:
         fs.create(p, False).close()
 
 
+def scoped(name: str, source: str) -> str:
+    """Name of stored table ``name`` kept for the inputs read from ``source``.
+
+    Jobs that upsert into a stored table key it by their input folder, so
+    two ingests reading different folders never merge into each other.
+    """
+    return f"{name}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+
+
 def store_for(spark: SparkSession, root: str | None = None) -> TableStore:
     """The store under ``root``, or under the session's configured shared folder."""
     return TableStore(spark, root or _root_from_session(spark))

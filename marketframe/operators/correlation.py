@@ -67,25 +67,39 @@ def watchlist_filter(resolution: DataFrame, features: DataFrame) -> DataFrame:
     return members.join(features, "ticker").select("watchlist", "ticker", *CORR_FEATURES)
 
 
-def _pair_corr(a: list[Column], b: list[Column]) -> Column:
-    """Pearson correlation of two equal-length lists of columns, pairwise complete.
+def with_pair_corr(df: DataFrame, left: str, right: str, out: str = "corr") -> DataFrame:
+    """Add the Pearson correlation of two equal-length double arrays, pairwise complete.
 
-    Two-pass (centred) sums for accuracy. NULL when fewer than two shared
-    values or either side is constant on them (tested exactly with
-    min = max rather than a variance that rounding may leave non-zero).
+    Built in stages with array functions (shared values, then means, then
+    centred sums), so each intermediate is computed once and the generated
+    code stays small. NULL when fewer than two positions hold both values,
+    or either side is constant on them (tested exactly, min = max, rather
+    than on a variance that rounding may leave non-zero).
     """
-    both = [x.isNotNull() & y.isNotNull() for x, y in zip(a, b)]
-    n = sum((F.when(c, 1.0).otherwise(0.0) for c in both), F.lit(0.0))
-    xs = [F.when(c, x) for c, x in zip(both, a)]
-    ys = [F.when(c, y) for c, y in zip(both, b)]
-    mx = sum((F.coalesce(x, F.lit(0.0)) for x in xs), F.lit(0.0)) / n
-    my = sum((F.coalesce(y, F.lit(0.0)) for y in ys), F.lit(0.0)) / n
-    sxx = sum((F.coalesce((x - mx) * (x - mx), F.lit(0.0)) for x in xs), F.lit(0.0))
-    syy = sum((F.coalesce((y - my) * (y - my), F.lit(0.0)) for y in ys), F.lit(0.0))
-    sxy = sum((F.coalesce((x - mx) * (y - my), F.lit(0.0)) for x, y in zip(xs, ys)), F.lit(0.0))
-    flat = (F.greatest(*xs) == F.least(*xs)) | (F.greatest(*ys) == F.least(*ys))
-    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-    return F.when((n < 2) | flat, F.lit(None).cast("double")).otherwise(r)
+    both = F.filter(
+        F.zip_with(left, right, lambda x, y: F.struct(x.alias("x"), y.alias("y"))),
+        lambda e: e["x"].isNotNull() & e["y"].isNotNull(),
+    )
+    def total(arr, f):
+        return F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + f(e))
+
+    staged = df.withColumn("_p", both).withColumn("_n", F.size("_p").cast("double"))
+    staged = (
+        staged.withColumn("_mx", total(F.col("_p"), lambda e: e["x"]) / F.col("_n"))
+        .withColumn("_my", total(F.col("_p"), lambda e: e["y"]) / F.col("_n"))
+        .withColumn("_xs", F.transform("_p", lambda e: e["x"]))
+        .withColumn("_ys", F.transform("_p", lambda e: e["y"]))
+    )
+    mx, my = F.col("_mx"), F.col("_my")
+    staged = (
+        staged.withColumn("_sxx", total(F.col("_p"), lambda e: (e["x"] - mx) * (e["x"] - mx)))
+        .withColumn("_syy", total(F.col("_p"), lambda e: (e["y"] - my) * (e["y"] - my)))
+        .withColumn("_sxy", total(F.col("_p"), lambda e: (e["x"] - mx) * (e["y"] - my)))
+    )
+    flat = (F.array_max("_xs") == F.array_min("_xs")) | (F.array_max("_ys") == F.array_min("_ys"))
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    value = F.when((F.col("_n") < 2) | flat, F.lit(None).cast("double")).otherwise(r)
+    return staged.withColumn(out, value).drop("_p", "_n", "_mx", "_my", "_xs", "_ys", "_sxx", "_syy", "_sxy")
 
 
 def ticker_correlation(members: DataFrame, names=CORR_FEATURES) -> DataFrame:
@@ -99,19 +113,20 @@ def ticker_correlation(members: DataFrame, names=CORR_FEATURES) -> DataFrame:
     vec = members.select("watchlist", "ticker", F.array(*[F.col(n).cast("double") for n in names]).alias("v"))
     a = vec.select("watchlist", F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
     b = vec.select("watchlist", F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))
-    k = len(names)
     pairs = a.join(b, "watchlist").where(F.col("ticker_a") < F.col("ticker_b"))
-    upper = pairs.select(
-        "watchlist", "ticker_a", "ticker_b",
-        _pair_corr([F.col("va")[i] for i in range(k)], [F.col("vb")[i] for i in range(k)]).alias("corr"),
-    )
-    lower = upper.select("watchlist", F.col("ticker_b").alias("ticker_a"), F.col("ticker_a").alias("ticker_b"), "corr")
-    self_corr = _pair_corr([F.col("v")[i] for i in range(k)], [F.col("v")[i] for i in range(k)])
-    diagonal = vec.select(
+    upper = with_pair_corr(pairs, "va", "vb")
+    both_ways = upper.select(
+        "watchlist",
+        F.explode(F.array(
+            F.struct(F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b"), F.col("corr").alias("c")),
+            F.struct(F.col("ticker_b").alias("a"), F.col("ticker_a").alias("b"), F.col("corr").alias("c")),
+        )).alias("e"),
+    ).select("watchlist", F.col("e.a").alias("ticker_a"), F.col("e.b").alias("ticker_b"), F.col("e.c").alias("corr"))
+    diagonal = with_pair_corr(vec, "v", "v", "self").select(
         "watchlist", F.col("ticker").alias("ticker_a"), F.col("ticker").alias("ticker_b"),
-        F.when(self_corr.isNotNull(), F.lit(1.0)).alias("corr"),
+        F.when(F.col("self").isNotNull(), F.lit(1.0)).alias("corr"),
     )
-    return upper.unionByName(lower).unionByName(diagonal)
+    return both_ways.unionByName(diagonal)
 
 
 def feature_vectors(features: DataFrame, names=CORR_FEATURES) -> DataFrame:
@@ -167,3 +182,206 @@ SELECT t1.watchlist, t1.ticker AS ticker_a, t2.ticker AS ticker_b,
 FROM tickers t1 JOIN tickers t2 ON t1.watchlist = t2.watchlist
 LEFT JOIN stats s ON s.watchlist = t1.watchlist AND s.ticker_a = t1.ticker AND s.ticker_b = t2.ticker
 """
+
+
+# ---------------------------------------------------------------------------
+# Strongest peers over the whole universe, without forming all pairs
+# ---------------------------------------------------------------------------
+
+PEER_EPS = 1e-9
+PEER_CELLS = 256
+
+
+def _bits(mask: Column, k: int) -> list[Column]:
+    return [F.shiftright(mask, i).bitwiseAND(F.lit(1)) == 1 for i in range(k)]
+
+
+def _standardised(df: DataFrame, values: list[Column], inside: list[Column], out: str) -> DataFrame:
+    """Add array ``out``: ``values`` centred and scaled over the positions ``inside``, 0 elsewhere.
+
+    For two vectors standardised over the same positions, Pearson
+    correlation is their dot product and ``1 - |za - zb|^2 / 2``. Built in
+    stages (mean, then centred values, then norm) so no expression repeats
+    another.
+    """
+    k = len(values)
+    n = sum((F.when(c, 1.0).otherwise(0.0) for c in inside), F.lit(0.0))
+    staged = df.withColumn(f"{out}_raw", F.array(*[F.when(c, v) for v, c in zip(values, inside)]))
+    staged = staged.withColumn(f"{out}_mean", F.aggregate(
+        f"{out}_raw", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0))) / n)
+    staged = staged.withColumn(f"{out}_c", F.transform(
+        f"{out}_raw", lambda x: F.coalesce(x - F.col(f"{out}_mean"), F.lit(0.0))))
+    staged = staged.withColumn(f"{out}_norm", F.sqrt(F.aggregate(f"{out}_c", F.lit(0.0), lambda acc, x: acc + x * x)))
+    staged = staged.withColumn(out, F.transform(f"{out}_c", lambda x: F.try_divide(x, F.col(f"{out}_norm"))))
+    return staged.drop(f"{out}_raw", f"{out}_mean", f"{out}_c", f"{out}_norm")
+
+
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def _principal_direction(vectors: DataFrame, k: int) -> list[float]:
+    """First principal axis of the complete standardised vectors (a k x k summary).
+
+    Any unit direction gives a valid lower bound on distances; the
+    principal one spreads the points most and so prunes best.
+    """
+    import numpy as np
+
+    complete = _standardised(
+        vectors.where(F.col("mask") == (1 << k) - 1), [F.col("v")[i] for i in range(k)], [F.lit(True)] * k, "z"
+    )
+    sums = complete.select(*[F.col("z")[i].alias(f"z{i}") for i in range(k)]).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"c{i}_{j}") for i in range(k) for j in range(k)],
+    ).collect()[0]
+    if not sums["n"]:
+        axis = np.zeros(k)
+        axis[0], axis[-1] = 1.0, -1.0
+    else:
+        cov = np.array([[sums[f"c{i}_{j}"] or 0.0 for j in range(k)] for i in range(k)])
+        axis = np.linalg.eigh(cov)[1][:, -1]
+    axis = axis - axis.mean()
+    return (axis / (np.linalg.norm(axis) or 1.0)).tolist()
+
+
+def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[float], cells: int = PEER_CELLS) -> DataFrame:
+    """Candidate pairs (ticker_a, ticker_b) that contain every ticker's true top peers.
+
+    Tickers are grouped by the positions both sides have: a query with
+    pattern pa meets the points of pattern pb in the space of their shared
+    positions S = pa & pb. Inside one group, nearest standardised vectors
+    are the most correlated. Points are placed in equal-count cells of the
+    projection on ``axis``; since a projection never overstates a distance,
+    every point within distance r of a query lies within r of it along the
+    axis. Round 1 joins each query with its own and both neighbouring
+    cells; a query is settled when its fifth nearest candidate lies
+    closer than the edge of that band. Round 2 joins each unsettled query
+    with every cell within its fifth-nearest distance (or the whole group
+    when round 1 found fewer than five). No pair outside these bands is
+    ever formed.
+    """
+    bits = _bits(F.col("mask"), k)
+    pattern_array = F.array(*[F.lit(int(p)) for p in patterns])
+
+    def embed(side_mask: Column) -> DataFrame:
+        # One row per ticker and counterpart pattern: the group key and the
+        # standardised vector over the shared positions.
+        base = vectors.select("ticker", "v", "mask", F.explode(pattern_array).alias("other"))
+        shared = F.col("mask").bitwiseAND(F.col("other"))
+        keyed = base.withColumn("S", shared).withColumn(
+            "group_mask", side_mask
+        ).where(F.bit_count("S") >= 2)
+        inside = _bits(F.col("S"), k)
+        keyed = _standardised(keyed, [F.col("v")[i] for i in range(k)], inside, "z")
+        keyed = _standardised(keyed, [F.lit(float(a)) for a in axis], inside, "u")
+        return keyed.select(
+            "ticker", "S", "group_mask", "z", F.coalesce(_dot("z", "u"), F.lit(0.0)).alias("p"),
+        ).where(F.exists("z", lambda x: x.isNotNull() & (x != 0.0)))
+
+    # Queries are keyed by (S, counterpart pattern), points by (S, own pattern).
+    queries = embed(F.col("other")).withColumnRenamed("ticker", "ticker_a")
+    points = embed(F.col("mask")).withColumnRenamed("ticker", "ticker_b")
+    fractions = [i / cells for i in range(1, cells)]
+    edges = points.groupBy("S", "group_mask").agg(
+        F.array_distinct(F.percentile_approx("p", fractions, 10000)).alias("edges")
+    )
+
+    def cell_of(x: Column) -> Column:
+        return F.size(F.filter(F.col("edges"), lambda e: e <= x))
+
+    # Points and queries are read by both rounds: checkpoint them once
+    # (reliable checkpoint in the session's shared folder) instead of
+    # recomputing the embedding under every join.
+    edges = edges.checkpoint()
+    points = points.join(edges, ["S", "group_mask"]).select(
+        "S", "group_mask", "ticker_b", F.col("z").alias("zb"), F.col("p").alias("pb"), cell_of(F.col("p")).alias("cell")
+    ).checkpoint()
+    queries = queries.join(edges, ["S", "group_mask"]).select(
+        "S", "group_mask", "ticker_a", F.col("z").alias("za"), F.col("p").alias("pa"), "edges",
+        cell_of(F.col("p")).alias("home"),
+    ).checkpoint()
+
+    def distance() -> Column:
+        diffs = F.zip_with("za", "zb", lambda x, y: (x - y) * (x - y))
+        return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d))
+
+    def meet(q: DataFrame) -> DataFrame:
+        return q.join(points, ["S", "group_mask", "cell"]).where(F.col("ticker_a") != F.col("ticker_b"))
+
+    band = queries.select("*", F.explode(F.sequence(F.col("home") - 1, F.col("home") + 1)).alias("cell"))
+    first = meet(band).withColumn("d", distance()).select("ticker_a", "S", "group_mask", "ticker_b", "d").checkpoint()
+    rank = Window.partitionBy("ticker_a", "S", "group_mask").orderBy("d", "ticker_b")
+    fifth = first.withColumn("r", F.row_number().over(rank)).groupBy("ticker_a", "S", "group_mask").agg(
+        F.max(F.when(F.col("r") == 5, F.col("d"))).alias("d5")
+    )
+    lo = F.when(F.col("home") >= 2, F.col("edges")[F.col("home") - 2]).otherwise(F.lit(float("-inf")))
+    hi = F.when(F.col("home") + 1 < F.size("edges"), F.col("edges")[F.col("home") + 1]).otherwise(F.lit(float("inf")))
+    judged = queries.join(fifth, ["ticker_a", "S", "group_mask"], "left").withColumn(
+        "settled",
+        F.col("d5").isNotNull()
+        & (F.col("pa") - F.col("d5") - PEER_EPS > lo)
+        & (F.col("pa") + F.col("d5") + PEER_EPS < hi),
+    )
+    settled = first.join(
+        judged.where("settled").select("ticker_a", "S", "group_mask"), ["ticker_a", "S", "group_mask"], "left_semi"
+    ).select("ticker_a", "ticker_b")
+    open_q = judged.where(~F.col("settled")).withColumn(
+        "radius", F.coalesce(F.col("d5") + PEER_EPS, F.lit(float("inf")))
+    )
+    lowest = F.when(F.col("radius") == float("inf"), F.lit(0)).otherwise(
+        F.size(F.filter("edges", lambda e: e <= F.col("pa") - F.col("radius"))))
+    highest = F.when(F.col("radius") == float("inf"), F.size("edges")).otherwise(
+        F.size(F.filter("edges", lambda e: e <= F.col("pa") + F.col("radius"))))
+    wide = open_q.select("*", F.explode(F.sequence(lowest, highest)).alias("cell"))
+    second = meet(wide).where(F.abs(F.col("pa") - F.col("pb")) <= F.col("radius")).select("ticker_a", "ticker_b")
+    return settled.unionByName(second).distinct()
+
+
+def peer_correlation_topk(features: DataFrame, k: int = 5, names=CORR_FEATURES) -> DataFrame:
+    """For every ticker, the ``k`` other tickers whose feature vectors correlate most.
+
+    Ranked by correlation descending, then ``ticker_b``; pairs with an
+    undefined correlation are skipped and tickers without any defined pair
+    give no rows. Candidates come from :func:`peer_candidates`, so the work
+    grows with each ticker's neighbourhood, not with the square of the
+    universe; the correlations are then computed exactly, pair by pair.
+    """
+    dims = len(names)
+    vectors = feature_vectors(features, names).select(
+        "ticker", "v",
+        sum((F.when(F.col("v")[i].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(dims)), F.lit(0)).alias("mask"),
+    ).checkpoint()
+    # Patterns of present features: at most 2 ** dims distinct values.
+    patterns = sorted(r["mask"] for r in vectors.select("mask").distinct().limit(1 << dims).collect())
+    axis = _principal_direction(vectors, dims)
+    pairs = peer_candidates(vectors, dims, patterns, axis)
+    va = vectors.select(F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
+    vb = vectors.select(F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))
+    scored = with_pair_corr(pairs.join(va, "ticker_a").join(vb, "ticker_b"), "va", "vb").where(F.col("corr").isNotNull())
+    w = Window.partitionBy("ticker_a").orderBy(F.col("corr").desc(), F.col("ticker_b").asc())
+    return scored.select("ticker_a", "ticker_b", "corr", F.row_number().over(w).alias("rank")).where(
+        F.col("rank") <= k
+    ).select("ticker_a", F.col("rank").cast("int").alias("rank"), "ticker_b", "corr")
+
+
+PEER_CORRELATION_TOPK_SQL = f"""
+WITH feats AS ({GROWTH_FEATURES_SQL}),
+long AS (
+  SELECT ticker, feature, value FROM feats UNPIVOT (value FOR feature IN
+    (r2, mse, coefficient, current_price, average_price, min_price, max_price, total_growth))
+),
+pairs AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, a.value AS x, b.value AS y
+  FROM long a JOIN long b ON a.feature = b.feature AND a.ticker <> b.ticker
+  WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+),
+stats AS (
+  SELECT ticker_a, ticker_b, count(*) AS n, corr(y, x) AS r, max(x) = min(x) OR max(y) = min(y) AS flat
+  FROM pairs GROUP BY ticker_a, ticker_b
+),
+ok AS (SELECT ticker_a, ticker_b, r AS corr FROM stats WHERE n >= 2 AND NOT flat)
+SELECT ticker_a, CAST(rank AS INTEGER) AS rank, ticker_b, corr FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker_a ORDER BY corr DESC, ticker_b) AS rank FROM ok)
+WHERE rank <= 5
+"""

@@ -197,7 +197,14 @@ def feature_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ticker_correlation(spark: SparkSession, tables: str) -> DataFrame:
-    return correlation.ticker_correlation(watchlist_filter(spark, tables))
+    """Per-watchlist correlation matrices.
+
+    The member feature rows are written once to the store and read back, so
+    the growth-feature plan under them runs once, not once per side of the
+    pair join.
+    """
+    members = store_for(spark).replace(watchlist_filter(spark, tables), scoped("watchlist_members", tables))
+    return correlation.ticker_correlation(members)
 
 
 # -- across tables -------------------------------------------------------------
@@ -221,3 +228,13 @@ def growth_features_refresh(spark: SparkSession, tables: str, weeks: int = 52) -
     refreshed = features.refresh_features(store.read(name), clean, features.GrowthSpec(weeks))
     stored = store.replace(refreshed, name)
     return stored.where(F.col("status") == "accepted").select(*features.FEATURE_COLUMNS)
+
+
+def peer_correlation_topk(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Each ticker's ``k`` most correlated peers over the whole universe.
+
+    The feature table is written once and read back, so the feature plan
+    does not rerun under each branch of the candidate search.
+    """
+    feats = store_for(spark).replace(_features(spark, tables), scoped("peer_features", tables))
+    return correlation.peer_correlation_topk(feats, k)

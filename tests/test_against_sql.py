@@ -46,6 +46,7 @@ CASES = {
     "watchlist_filter": (analytics.watchlist_filter, correlation.WATCHLIST_FILTER_SQL),
     "feature_matrix": (analytics.feature_matrix, correlation.FEATURE_MATRIX_SQL),
     "ticker_correlation": (analytics.ticker_correlation, correlation.TICKER_CORRELATION_SQL),
+    "peer_correlation_topk": (analytics.peer_correlation_topk, correlation.PEER_CORRELATION_TOPK_SQL),
     "bar_ingest": (ingest.bar_ingest, ingest.BAR_INGEST_SQL),
     "append_table": (ingest.append_table, ingest.APPEND_TABLE_SQL),
     "bar_upsert": (ingest.bar_upsert, ingest.BAR_UPSERT_SQL),

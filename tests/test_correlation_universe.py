@@ -67,3 +67,44 @@ def test_watchlist_filter_one_row_per_pair(spark, sf001):
     rows = analytics.watchlist_filter(spark, sf001).collect()
     keys = [(r["watchlist"], r["ticker"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_peer_topk_matches_brute_force_with_missing_values(spark):
+    import itertools
+    import math
+    import random
+
+    rng = random.Random(11)
+    names = list(correlation.CORR_FEATURES)
+    rows = []
+    for i in range(60):
+        vec = [rng.uniform(-5, 5) * (j + 1) for j in range(8)]
+        if i % 7 == 0:
+            vec[3] = None
+        if i % 11 == 0:
+            vec[0] = None
+        if i == 5:
+            vec = [2.0] * 8
+        rows.append((f"T{i:02d}", *vec))
+    feats = spark.createDataFrame(rows, "ticker string, " + ", ".join(f"{n} double" for n in names))
+    got = [(r["ticker_a"], r["rank"], r["ticker_b"], r["corr"]) for r in correlation.peer_correlation_topk(feats).collect()]
+
+    def corr(a, b):
+        pts = [(x, y) for x, y in zip(a, b) if x is not None and y is not None]
+        xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+        if len(pts) < 2 or max(xs) == min(xs) or max(ys) == min(ys):
+            return None
+        mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+        sxy = sum((x - mx) * (y - my) for x, y in pts)
+        return sxy / math.sqrt(sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys))
+
+    vecs = {r[0]: list(r[1:]) for r in rows}
+    expected = []
+    for a in vecs:
+        scored = [(b, corr(vecs[a], vecs[b])) for b in vecs if b != a]
+        scored = sorted([s for s in scored if s[1] is not None], key=lambda s: (-s[1], s[0]))[:5]
+        expected += [(a, i + 1, b, c) for i, (b, c) in enumerate(scored)]
+    assert sorted(g[:3] for g in got) == sorted(e[:3] for e in expected)
+    lookup = {g[:3]: g[3] for g in got}
+    for e in expected:
+        assert lookup[e[:3]] == pytest.approx(e[3], abs=1e-12)

@@ -11,6 +11,7 @@ import pytest
 from marketframe.operators import bars, changepoint, correlation, features, pages, returns, universe
 from marketframe.plans import analytics, ingest
 from marketframe.plans import pages as page_jobs
+from marketframe.plans import sql as sql_jobs
 from marketframe.streaming import jobs as stream_jobs
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -22,6 +23,7 @@ CASES = {
     "adjusted_close_revisions": (analytics.adjusted_close_revisions, bars.ADJUSTED_CLOSE_REVISIONS_SQL),
     "latest_bars": (analytics.latest_bars, bars.LATEST_BARS_SQL),
     "price_history": (analytics.price_history, bars.PRICE_HISTORY_SQL),
+    "sql_query": (sql_jobs.sql_query, sql_jobs.BARS_PER_SYMBOL_SQL),
     "table_scan_buckets": (analytics.table_scan_buckets, bars.TABLE_SCAN_BUCKETS_SQL),
     "growth_features": (analytics.growth_features, features.GROWTH_FEATURES_SQL),
     "growth_features_13w": (analytics.growth_features_13w, features.GROWTH_FEATURES_13W_SQL),

@@ -70,7 +70,6 @@ def test_watchlist_filter_one_row_per_pair(spark, sf001):
 
 
 def test_peer_topk_matches_brute_force_with_missing_values(spark):
-    import itertools
     import math
     import random
 

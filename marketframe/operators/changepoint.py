@@ -229,7 +229,7 @@ def changepoint_mc_summary(trace: DataFrame, burn_in: int = 100) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # ---------------------------------------------------------------------------
 
 def _sums_sql(series_sql: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.text import normalise_symbol
 from marketframe.operators.features import GROWTH_FEATURES_SQL
+from marketframe.sources.store import ensure_checkpoint_dir
 
 CORR_FEATURES = (
     "r2",
@@ -134,7 +135,7 @@ def feature_vectors(features: DataFrame, names=CORR_FEATURES) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # ---------------------------------------------------------------------------
 
 SYMBOL_RESOLUTION_SQL = """
@@ -254,11 +255,11 @@ def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[
     are the most correlated. Points are placed in equal-count cells of the
     projection on ``axis``; since a projection never overstates a distance,
     every point within distance r of a query lies within r of it along the
-    axis. Round 1 joins each query with its own and both neighbouring
+    axis. The first pass joins each query with its own and both neighbouring
     cells; a query is settled when its fifth nearest candidate lies
-    closer than the edge of that band. Round 2 joins each unsettled query
+    closer than the edge of that band. The second pass joins each unsettled query
     with every cell within its fifth-nearest distance (or the whole group
-    when round 1 found fewer than five). No pair outside these bands is
+    when the first pass found fewer than five). No pair outside these bands is
     ever formed.
     """
     bits = _bits(F.col("mask"), k)
@@ -347,6 +348,7 @@ def peer_correlation_topk(features: DataFrame, k: int = 5, names=CORR_FEATURES)
     grows with each ticker's neighbourhood, not with the square of the
     universe; the correlations are then computed exactly, pair by pair.
     """
+    ensure_checkpoint_dir(features.sparkSession)
     dims = len(names)
     vectors = feature_vectors(features, names).select(
         "ticker", "v",

@@ -265,7 +265,7 @@ def price_summary(clean: DataFrame, lookback: int = 234, anchor_rank: int = 2) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the feature outputs
+# Expected results as DuckDB SQL, used by the tests for the feature outputs
 # ---------------------------------------------------------------------------
 
 def growth_features_sql(weeks: int = 52) -> str:

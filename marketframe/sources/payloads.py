@@ -227,7 +227,7 @@ def statement_collision_rejects(records: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # ---------------------------------------------------------------------------
 
 def _field_sql(key: str, kind: str) -> str:

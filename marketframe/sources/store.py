@@ -14,7 +14,8 @@ old versions is left to the operator of the storage.
 
 The root is a shared folder that every executor can reach. By default it
 lives under the session's ``spark.checkpoint.dir``; ``marketframe.store.dir``
-overrides it.
+overrides it. A session with neither uses its SQL warehouse folder, the
+place the cluster already keeps managed tables.
 """
 
 from __future__ import annotations
@@ -35,12 +36,28 @@ def _root_from_session(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     conf = spark.sparkContext.getConf()
     checkpoint = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
+    if checkpoint:
+        return checkpoint.rstrip("/") + "/marketframe-store"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
         raise RuntimeError(
             "No shared folder for stored tables: set spark.checkpoint.dir or "
             f"{STORE_CONF} on the session."
         )
-    return checkpoint.rstrip("/") + "/marketframe-store"
+    return warehouse.rstrip("/") + "/marketframe-store"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint`` a folder when the session names none.
+
+    A configured ``spark.checkpoint.dir`` is always kept; otherwise the
+    checkpoints go under the shared store root, never to a machine-local
+    temporary folder.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
+        return
+    sc.setCheckpointDir(_root_from_session(spark) + "/_checkpoints")
 
 
 class TableStore:

@@ -320,6 +320,27 @@ GROWTH_FEATURES_SQL = growth_features_sql(52)
 GROWTH_FEATURES_13W_SQL = growth_features_sql(13)
 
 
+def growth_rejects_sql(weeks: int = 52) -> str:
+    """Tickers the feature job refuses, first failing rule named."""
+    P = GrowthSpec(weeks).periods
+    core = growth_features_sql(weeks)
+    head = core[: core.index("ok AS (")]
+    null_b = " OR ".join(f"b{k} IS NULL" for k in range(1, P + 1))
+    zero_b = " OR ".join(f"b{k} = 0" for k in range(1, P + 1))
+    return head + f"""dummy AS (SELECT 1)
+SELECT ticker, reason FROM (
+  SELECT ticker, CASE WHEN kept < 2 THEN 'too_few_bars'
+                      WHEN c2 IS NULL THEN 'null_anchor_close'
+                      WHEN c2 = 0 THEN 'zero_anchor_close'
+                      WHEN {null_b} THEN 'null_boundary_close'
+                      WHEN {zero_b} THEN 'zero_boundary_close' END AS reason
+  FROM s) WHERE reason IS NOT NULL
+"""
+
+
+GROWTH_REJECTS_SQL = growth_rejects_sql(52)
+
+
 def period_growth_sql(weeks: int = 52) -> str:
     P = GrowthSpec(weeks).periods
     core = growth_features_sql(weeks)

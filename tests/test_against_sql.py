@@ -27,6 +27,7 @@ CASES = {
     "table_scan_buckets": (analytics.table_scan_buckets, bars.TABLE_SCAN_BUCKETS_SQL),
     "growth_features": (analytics.growth_features, features.GROWTH_FEATURES_SQL),
     "growth_features_13w": (analytics.growth_features_13w, features.GROWTH_FEATURES_13W_SQL),
+    "growth_rejects": (analytics.growth_rejects, features.GROWTH_REJECTS_SQL),
     "period_growth": (analytics.period_growth, features.PERIOD_GROWTH_SQL),
     "recent_bars": (analytics.recent_bars, features.RECENT_BARS_SQL),
     "price_summary": (analytics.price_summary, features.PRICE_SUMMARY_SQL),

@@ -23,6 +23,8 @@ ticker, not once per split and iteration.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -121,8 +123,16 @@ def changepoint_summary(series: DataFrame, alpha: float = ALPHA, beta: float = B
 TRACE_SCHEMA = "ticker string, iteration int, lambda1 double, lambda2 double, tau int"
 
 
+def _collapsed_cdf(S: np.ndarray, R: np.ndarray, n: int, alpha: float, beta: float) -> np.ndarray:
+    """Cumulative closed-form split posterior (both rates integrated out), unnormalised."""
+    t = np.arange(n, dtype=float)
+    lgamma = np.vectorize(math.lgamma, otypes=[float])
+    lp = lgamma(S + alpha) - (S + alpha) * np.log(t + beta) + lgamma(R + alpha) - (R + alpha) * np.log(n - t + beta)
+    return np.cumsum(np.exp(lp - lp.max()))
+
+
 def _gibbs(ticker: str, labels: np.ndarray, seed: int, iterations: int, alpha: float, beta: float,
-           start=(6.0, 2.0, 50)) -> pd.DataFrame:
+           refresh: bool = True, start=(6.0, 2.0, 50)) -> pd.DataFrame:
     n = len(labels)
     S = np.concatenate(([0.0], np.cumsum(labels, dtype=float)[:-1]))
     R = float(labels.sum()) - S
@@ -136,8 +146,11 @@ def _gibbs(ticker: str, labels: np.ndarray, seed: int, iterations: int, alpha: f
     c2 = R + alpha - 1.0
     d1 = t + beta
     d2 = n - t + beta
+    collapsed = _collapsed_cdf(S, R, n, alpha, beta) if refresh else None
     for i in range(1, iterations + 1):
         k = tau[i - 1]
+        if collapsed is not None:
+            k = min(int(np.searchsorted(collapsed, rng.random() * collapsed[-1], side="left")), n - 1)
         l1 = rng.gamma(S[k] + alpha, 1.0 / (k + beta))
         l2 = rng.gamma(R[k] + alpha, 1.0 / (n - k + beta))
         lw = c1 * np.log(l1) - d1 * l1 + c2 * np.log(l2) - d2 * l2
@@ -156,16 +169,27 @@ def _gibbs(ticker: str, labels: np.ndarray, seed: int, iterations: int, alpha: f
 
 
 def changepoint_trace(series: DataFrame, seed: int = 42, iterations: int = 1000,
-                      alpha: float = ALPHA, beta: float = BETA) -> DataFrame:
+                      alpha: float = ALPHA, beta: float = BETA, refresh: bool = True) -> DataFrame:
     """Gibbs draws of both rates and the split for every ticker, repeatable under ``seed``.
 
     Iteration 0 is the start ``(6, 2, min(50, n - 1))``. Each iteration
     draws ``lambda1 ~ Gamma(S(tau) + a, rate tau + b)``, then
     ``lambda2 ~ Gamma(R(tau) + a, rate n - tau + b)``, then ``tau`` from the
-    fixed-rate split probabilities. Each ticker's generator is seeded with
-    a hash of ``seed`` and the ticker, so results do not depend on how
-    tickers are spread over tasks.
-
+    fixed-rate split probabilities at those rates.
+
+    With ``refresh`` (the default) the ``tau`` that the rates are drawn
+    from is first redrawn from its collapsed posterior, the rates
+    integrated out: a blocked Gibbs step with the same target. Without it,
+    the plain sweep is absorbed at either end of the series under the
+    strong rate prior: once ``tau`` is at 0 (or ``n - 1``), the rate of the
+    near-empty segment is drawn from about its prior mean of 0.1, which in
+    turn pins ``tau`` there, whichever end the chain reached first and
+    wherever the posterior mass lies. With the step every recorded row is a
+    draw from the joint posterior, and the recorded ``tau`` still comes from
+    the fixed-rate probabilities at the recorded rates.
+
+    Each ticker's generator is seeded with a hash of ``seed`` and the
+    ticker, so results do not depend on how tickers are spread over tasks.
     Runs as a grouped pandas function: one group is one ticker's label
     series, whose length is bounded by the return window.
     """
@@ -177,7 +201,7 @@ def changepoint_trace(series: DataFrame, seed: int = 42, iterations: int = 1000,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
         labels = pdf["bin"].to_numpy(dtype=float)
-        return _gibbs(pdf["ticker"].iloc[0], labels, int(pdf["seed"].iloc[0]), iterations, alpha, beta)
+        return _gibbs(pdf["ticker"].iloc[0], labels, int(pdf["seed"].iloc[0]), iterations, alpha, beta, refresh)
 
     return keyed.groupBy("ticker").applyInPandas(run, schema=TRACE_SCHEMA)
 

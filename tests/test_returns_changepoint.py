@@ -130,3 +130,28 @@ def test_histogram_against_numpy(spark):
         assert [g[3] for g in got] == pytest.approx(edges[1:].tolist())
     flat = sorted((r["bin"], r["count"]) for r in hist if r["parameter"] == "lambda2")
     assert flat == [(1, 501)] + [(b, 0) for b in range(2, 11)]
+
+
+def test_sampler_split_frequencies_approach_closed_form(spark):
+    # Series whose posterior sits at the low end while the start (tau = 50)
+    # sits inside a high-label stretch: the plain sweep can be absorbed at
+    # the far end; the refreshed chain must not be.
+    labels = {
+        "C": [7, 6, 7, 5, 7] * 12 + [4, 3, 5, 4, 2, 6, 4] * 30,
+        "D": [2, 5, 3, 6, 1, 7, 4] * 40,
+        "E": [1] * 80 + [6] * 80,
+    }
+    frame = None
+    for t, ys in labels.items():
+        part = series(spark, t, ys)
+        frame = part if frame is None else frame.unionByName(part)
+    trace = changepoint.changepoint_trace(frame, seed=11).where("iteration >= 100").collect()
+    post = changepoint.changepoint_posterior(frame).collect()
+    for t, ys in labels.items():
+        taus = np.array([r["tau"] for r in trace if r["ticker"] == t])
+        freq = np.bincount(taus, minlength=len(ys)) / len(taus)
+        prob = np.zeros(len(ys))
+        for r in post:
+            if r["ticker"] == t:
+                prob[r["t"]] = r["prob"]
+        assert 0.5 * np.abs(freq - prob).sum() < 0.1, t

@@ -156,6 +156,7 @@ def _statement_records(spark: SparkSession, tables: str) -> DataFrame:
 
 SECTOR_SNAPSHOT_SQL = P.SECTOR_ROWS_SQL
 STATEMENT_ITEMS_SQL = P.STATEMENT_ITEMS_SQL
+STATEMENT_FLATTEN_SQL = P.STATEMENT_FLATTEN_SQL
 
 STATEMENT_LATEST_SQL = f"""
 SELECT ticker, kind, period_date, item, value, payload_id FROM (

@@ -282,6 +282,16 @@ SELECT payload_id, ticker, kind, position,
 FROM recs
 """
 
+STATEMENT_FLATTEN_SQL = f"""
+WITH recs AS ({STATEMENT_RECORDS_SQL}),
+kv AS (SELECT payload_id, position,
+              map_from_entries(list({{'key': i.key, 'value': json_extract_string(i.value, '$')}})) AS items
+       FROM recs, json_each(recs.rec) AS i WHERE i.key <> 'date' GROUP BY payload_id, position)
+SELECT r.payload_id, r.ticker, r.kind, r.position, r.period_date,
+       coalesce(kv.items, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS items
+FROM recs r LEFT JOIN kv ON kv.payload_id = r.payload_id AND kv.position = r.position
+"""
+
 STATEMENT_ITEMS_SQL = f"""
 WITH recs AS ({STATEMENT_RECORDS_SQL}),
 kv AS (SELECT payload_id, ticker, kind, position, period_date, fetched_at, i.key AS raw_item,

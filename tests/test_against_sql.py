@@ -54,6 +54,7 @@ CASES = {
     "append_table": (ingest.append_table, ingest.APPEND_TABLE_SQL),
     "bar_upsert": (ingest.bar_upsert, ingest.BAR_UPSERT_SQL),
     "sector_snapshot": (ingest.sector_snapshot, ingest.SECTOR_SNAPSHOT_SQL),
+    "statement_flatten": (ingest.statement_flatten, ingest.STATEMENT_FLATTEN_SQL),
     "statement_items": (ingest.statement_items, ingest.STATEMENT_ITEMS_SQL),
     "statement_latest": (ingest.statement_latest, ingest.STATEMENT_LATEST_SQL),
     "industry_classify": (page_jobs.industry_classify, pages.INDUSTRY_CLASSIFY_SQL),

@@ -4,12 +4,12 @@ The feed holds one row per ticker, date and fetch: reruns append the same
 bars again and refetches revise adjusted closes. ``clean_bars`` reduces it
 to one current bar per (ticker, bar_date); every analytic job reads that.
 
-Scale notes. ``clean_bars`` is a hash aggregation keyed by (ticker,
-bar_date) with a map-side partial step, so repeated fetches of a hot symbol
-collapse before the shuffle and the shuffle key spreads one symbol over all
-reducers. After cleaning a ticker holds at most one row per trading day,
-which bounds every later per-ticker window by the calendar, not by the
-number of fetches.
+Scale notes. ``clean_bars`` keeps the newest fetch per (ticker, bar_date)
+with a partial top-1 before the shuffle, so repeated fetches of a hot symbol
+collapse early and the shuffle key spreads one symbol over all reducers.
+After cleaning a ticker holds at most one row per trading day, which
+bounds every later per-ticker window by the calendar, not by the number
+of fetches.
 """
 
 from __future__ import annotations
@@ -51,13 +51,18 @@ def clean_bars(feed: DataFrame) -> DataFrame:
     The kept row is the one fetched last (latest ``fetched_at``, then the
     largest ``batch_id``); all its columns are copied. Tickers are compared
     exactly as stored.
+
+    Planned as ``row_number() = 1`` over (ticker, bar_date): Spark applies a
+    partial top-1 per key before the exchange (``WindowGroupLimit``), so
+    repeated fetches collapse map-side, and the final pick is one sort per
+    reducer. Measured faster than ``max_by`` over a struct, which Spark can
+    only run as a sort-based aggregate, on a feed with twenty fetches per bar.
     """
-    carried = [c for c in FEED_COLUMNS if c not in ("ticker", "bar_date")]
-    latest = F.max_by(F.struct(*carried), F.struct("fetched_at", "batch_id")).alias("kept")
+    latest = Window.partitionBy("ticker", "bar_date").orderBy(F.col("fetched_at").desc(), F.col("batch_id").desc())
     return (
-        feed.groupBy("ticker", "bar_date")
-        .agg(latest)
-        .select("ticker", "bar_date", *[F.col(f"kept.{c}").alias(c) for c in carried])
+        feed.select(*FEED_COLUMNS)
+        .withColumn("_fetch_rank", F.row_number().over(latest))
+        .where(F.col("_fetch_rank") == 1)
         .select(*[_nan_clean(c) for c in FEED_COLUMNS])
     )
 

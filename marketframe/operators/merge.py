@@ -1,14 +1,14 @@
 """Keyed merges of bar tables: append new keys only, or upsert newest-wins.
 
-Both are expressed as one aggregation or one anti join keyed by
-(ticker, bar_date), so Spark's partial aggregation collapses a hot
-ticker's rows map-side and the shuffle spreads one ticker over every
+Both are expressed as one top-1 window or one anti join keyed by
+(ticker, bar_date): the window's partial top-1 collapses a hot ticker's
+repeated rows map-side, and the shuffle spreads one ticker over every
 reducer by date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import nan_to_null
@@ -19,10 +19,14 @@ STORED_BAR_COLUMNS = KEY + BAR_VALUE_COLUMNS + ("fetched_at",)
 
 
 def latest_per_key(bars: DataFrame, order_columns=("fetched_at", "payload_id"), keep=STORED_BAR_COLUMNS) -> DataFrame:
-    """One row per (ticker, bar_date): the greatest ``order_columns`` wins."""
+    """One row per (ticker, bar_date): the greatest ``order_columns`` wins (NULLs lowest)."""
     carried = [c for c in keep if c not in KEY]
-    winner = F.max_by(F.struct(*carried), F.struct(*order_columns)).alias("w")
-    return bars.groupBy(*KEY).agg(winner).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in carried])
+    newest = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc_nulls_last() for c in order_columns])
+    return (
+        bars.withColumn("_merge_rank", F.row_number().over(newest))
+        .where(F.col("_merge_rank") == 1)
+        .select(*KEY, *carried)
+    )
 
 
 def append_new_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:

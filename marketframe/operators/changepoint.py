@@ -193,10 +193,15 @@ def changepoint_trace(series: DataFrame, seed: int = 42, iterations: int = 1000,
     Runs as a grouped pandas function: one group is one ticker's label
     series, whose length is bounded by the return window.
     """
+    # The label series are small in bytes but costly in Python, so adaptive
+    # execution would merge them into very few tasks; an explicit hash
+    # partitioning by ticker over every core keeps the sampler parallel and
+    # already satisfies the grouping (no second exchange).
+    cores = series.sparkSession.sparkContext.defaultParallelism
     keyed = series.select(
         "ticker", "idx", "bin",
         F.xxhash64(F.lit(int(seed)), F.col("ticker")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("seed"),
-    )
+    ).repartition(cores, "ticker")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")

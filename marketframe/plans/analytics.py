@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars, changepoint, correlation, features, returns, universe
 from marketframe.sources.store import scoped, store_for
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import read_table, table_path
+from marketframe.streaming.keyed_ingest import stream_path
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,16 +44,30 @@ def price_history(spark: SparkSession, tables: str, symbol: str = "ZQXV") -> Dat
 
 
 def table_scan_buckets(spark: SparkSession, tables: str, buckets=range(1, 10)) -> DataFrame:
-    """Bucket-restricted scan over the feed stored partitioned by bucket.
-
-    The first run stores the feed in a ``bucket=<n>`` layout; every scan
-    then reads only the folders of the chosen buckets (partition pruning).
+    """Bucket-restricted scan over the feed kept in a ``bucket=<n>`` layout.
+
+    The layout is maintained by a file-to-file stream over the append-only
+    feed (``availableNow`` trigger, checkpointed): each call adds exactly the
+    feed files not yet laid out, so the layout follows a growing feed
+    without rewriting what is already there, and a run killed half-way is
+    finished by the next one. Reads then touch only the folders of the
+    chosen buckets (partition pruning).
     """
     store = store_for(spark)
-    name = scoped("bar_feed_by_bucket", tables)
-    layout = store.read(name)
-    if layout is None:
-        layout = store.replace(_feed(spark, tables), name, partition_by=["bucket"])
+    root = f"{store.root}/{scoped('bar_feed_by_bucket', tables)}"
+    source = table_path(tables, "bar_feed")
+    schema = spark.read.parquet(source).schema
+    query = (
+        spark.readStream.schema(schema)
+        .parquet(stream_path(spark, source))
+        .writeStream.format("parquet")
+        .partitionBy("bucket")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{root}/data")
+    )
+    query.awaitTermination()
+    layout = spark.read.schema(schema).parquet(f"{root}/data")
     return bars.table_scan_buckets(layout, buckets)
 
 

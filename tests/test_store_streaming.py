@@ -58,3 +58,24 @@ def test_stream_restart_gives_the_same_table(spark):
     assert_same(run(), expected)
     # A run with nothing new leaves the table as it was.
     assert_same(run(), expected)
+
+
+def test_bucket_layout_follows_an_appended_feed(spark, sf001):
+    from marketframe.plans import analytics
+
+    tables = tempfile.mkdtemp(prefix="feed-folder-")
+    feed = spark.read.parquet(f"{sf001}/bar_feed.parquet")
+    # The runs of 2025 land first, the runs of 2026 are appended later.
+    first, later = feed.where("fetched_at < '2026-01-01'"), feed.where("fetched_at >= '2026-01-01'")
+    first.write.parquet(f"{tables}/bar_feed.parquet")
+
+    def expected(df):
+        return df.where("bucket BETWEEN 1 AND 9").count()
+
+    assert analytics.table_scan_buckets(spark, tables).count() == expected(first)
+    # A second run over an unchanged feed adds nothing.
+    assert analytics.table_scan_buckets(spark, tables).count() == expected(first)
+    later.write.mode("append").parquet(f"{tables}/bar_feed.parquet")
+    scanned = analytics.table_scan_buckets(spark, tables, buckets=[2, 3])
+    assert scanned.count() == feed.where("bucket IN (2, 3)").count()
+    assert analytics.table_scan_buckets(spark, tables).exceptAll(feed.where("bucket BETWEEN 1 AND 9")).count() == 0

@@ -326,3 +326,74 @@ SELECT ticker, bar_date, open, high, low, close, adjusted_close, volume, dividen
        split_coefficient, bucket, batch_id, fetched_at
 FROM bar_feed WHERE bucket BETWEEN 1 AND 9
 """
+
+
+def trading_calendar(clean: DataFrame) -> DataFrame:
+    """Every date on which any ticker has a bar with a close, numbered from 1.
+
+    The calendar is bounded by the number of distinct days, not by the
+    number of bars or tickers, so numbering it with one ordered window is
+    a single small task.
+    """
+    days = clean.where(F.col("close").isNotNull()).select("bar_date").distinct()
+    return days.select("bar_date", F.row_number().over(Window.orderBy("bar_date")).alias("day_no"))
+
+
+def bar_gaps(clean: DataFrame) -> DataFrame:
+    """Per ticker, trading days missing inside its clean history.
+
+    A ticker has a bar on a day when its clean bar holds a close. Between
+    its first and last such day, every trading day of the calendar (days
+    on which any ticker traded) without one is missing. ``longest_gap`` is
+    the longest run of consecutive missing trading days and
+    ``longest_gap_after`` the date of the bar just before it (the earliest
+    such run on ties; NULL when nothing is missing).
+
+    The calendar is joined by date with no broadcast hint: adaptive
+    execution measures the materialised calendar (one row per trading day)
+    and broadcasts it only when it is under the broadcast threshold,
+    keeping the shuffle join otherwise.
+    """
+    calendar = trading_calendar(clean)
+    traded = clean.where(F.col("close").isNotNull()).select("ticker", "bar_date").join(calendar, "bar_date")
+    by_date = Window.partitionBy("ticker").orderBy("day_no")
+    stepped = traded.select(
+        "ticker", "bar_date", "day_no",
+        F.lag("bar_date").over(by_date).alias("prev_date"),
+        (F.col("day_no") - F.lag("day_no").over(by_date) - 1).alias("gap"),
+    )
+    summary = stepped.groupBy("ticker").agg(
+        F.min("bar_date").alias("first_date"),
+        F.max("bar_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_bars"),
+        (F.max("day_no") - F.min("day_no") + 1 - F.count(F.lit(1))).alias("missing_days"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap"),
+        F.max_by("prev_date", F.struct(F.col("gap"), -F.col("day_no"))).alias("gap_after"),
+    )
+    return summary.select(
+        "ticker", "first_date", "last_date", "n_bars",
+        F.col("missing_days").cast("bigint").alias("missing_days"),
+        F.col("longest_gap").cast("int").alias("longest_gap"),
+        F.when(F.col("longest_gap") > 0, F.col("gap_after")).alias("longest_gap_after"),
+    )
+
+
+BAR_GAPS_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+traded AS (SELECT ticker, bar_date FROM clean_bars WHERE close IS NOT NULL),
+calendar AS (SELECT bar_date, row_number() OVER (ORDER BY bar_date) AS day_no FROM (SELECT DISTINCT bar_date FROM traded)),
+stepped AS (
+  SELECT t.ticker, t.bar_date, c.day_no,
+         lag(t.bar_date) OVER (PARTITION BY t.ticker ORDER BY c.day_no) AS prev_date,
+         c.day_no - lag(c.day_no) OVER (PARTITION BY t.ticker ORDER BY c.day_no) - 1 AS gap
+  FROM traded t JOIN calendar c ON c.bar_date = t.bar_date
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY gap DESC NULLS LAST, day_no) AS gap_rank FROM stepped
+)
+SELECT ticker, min(bar_date) AS first_date, max(bar_date) AS last_date, count(*) AS n_bars,
+       CAST(max(day_no) - min(day_no) + 1 - count(*) AS BIGINT) AS missing_days,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap,
+       CASE WHEN coalesce(max(gap), 0) > 0 THEN max(prev_date) FILTER (WHERE gap_rank = 1) END AS longest_gap_after
+FROM ranked GROUP BY ticker
+"""

@@ -116,6 +116,32 @@ def changepoint_summary(series: DataFrame, alpha: float = ALPHA, beta: float = B
     )
 
 
+def changepoint_interval(series: DataFrame, level: float = 0.95,
+                         alpha: float = ALPHA, beta: float = BETA) -> DataFrame:
+    """Per ticker, the smallest set of split positions holding ``level`` of the posterior.
+
+    Positions are taken from the most probable down (ties to the smaller
+    position) until their probabilities reach ``level``. Reported: the set
+    size, its probability, and its lowest and highest positions with the
+    series values there (close levels in price order). A narrow band means
+    the change point is well located; a wide one that the series shows
+    little evidence of where it lies. One window per ticker over its
+    bounded series; no shuffle beyond the posterior's own.
+    """
+    post = posterior_frame(series, alpha, beta)
+    strongest = Window.partitionBy("ticker").orderBy(F.col("prob").desc(), F.col("t").asc())
+    before = F.sum("prob").over(strongest.rowsBetween(Window.unboundedPreceding, -1))
+    kept = post.withColumn("_before", F.coalesce(before, F.lit(0.0))).where(F.col("_before") < F.lit(float(level)))
+    return kept.groupBy("ticker").agg(
+        F.count(F.lit(1)).cast("int").alias("n_positions"),
+        F.sum("prob").alias("coverage"),
+        F.min("t").cast("int").alias("t_low"),
+        F.max("t").cast("int").alias("t_high"),
+        F.min_by("close", "t").alias("close_low"),
+        F.max_by("close", "t").alias("close_high"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Gibbs sampler
 # ---------------------------------------------------------------------------
@@ -314,3 +340,19 @@ CHANGEPOINT_SCORES_SQL = changepoint_scores_sql()
 CHANGEPOINT_POSTERIOR_SQL = changepoint_posterior_sql()
 CHANGEPOINT_SUMMARY_SQL = changepoint_summary_sql("price")
 CHANGEPOINT_BY_DATE_SQL = changepoint_summary_sql("date")
+
+
+def changepoint_interval_sql(level=0.95, alpha=ALPHA, beta=BETA) -> str:
+    return f"""WITH {_sums_sql(ORDERED_BIN_SERIES_SQL)},{_prob_sql(_posterior_lw(alpha, beta))},
+ranked AS (
+  SELECT *, coalesce(sum(prob) OVER (PARTITION BY ticker ORDER BY prob DESC, t
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM p)
+SELECT ticker, CAST(count(*) AS INTEGER) AS n_positions, sum(prob) AS coverage,
+       CAST(min(t) AS INTEGER) AS t_low, CAST(max(t) AS INTEGER) AS t_high,
+       arg_min(close, t) AS close_low, arg_max(close, t) AS close_high
+FROM ranked WHERE before < {level} GROUP BY ticker
+"""
+
+
+CHANGEPOINT_INTERVAL_SQL = changepoint_interval_sql()

@@ -35,6 +35,11 @@ def adjusted_close_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return bars.adjusted_close_revisions(_feed(spark, tables))
 
 
+def bar_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Trading days missing inside each ticker's clean history."""
+    return bars.bar_gaps(clean_bars(spark, tables))
+
+
 def latest_bars(spark: SparkSession, tables: str) -> DataFrame:
     return bars.latest_bars(clean_bars(spark, tables))
 
@@ -167,6 +172,10 @@ def changepoint_by_date(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def changepoint_interval(spark: SparkSession, tables: str, level: float = 0.95) -> DataFrame:
+    return changepoint.changepoint_interval(ordered_bin_series(spark, tables), level)
+
+
 def changepoint_trace(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
     return changepoint.changepoint_trace(ordered_bin_series(spark, tables), seed=seed)
 

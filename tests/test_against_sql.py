@@ -22,6 +22,7 @@ CASES = {
     "bar_quality_report": (analytics.bar_quality_report, bars.BAR_QUALITY_REPORT_SQL),
     "adjusted_close_revisions": (analytics.adjusted_close_revisions, bars.ADJUSTED_CLOSE_REVISIONS_SQL),
     "latest_bars": (analytics.latest_bars, bars.LATEST_BARS_SQL),
+    "bar_gaps": (analytics.bar_gaps, bars.BAR_GAPS_SQL),
     "price_history": (analytics.price_history, bars.PRICE_HISTORY_SQL),
     "sql_query": (sql_jobs.sql_query, sql_jobs.BARS_PER_SYMBOL_SQL),
     "table_scan_buckets": (analytics.table_scan_buckets, bars.TABLE_SCAN_BUCKETS_SQL),
@@ -43,6 +44,7 @@ CASES = {
     "changepoint_posterior": (analytics.changepoint_posterior, changepoint.CHANGEPOINT_POSTERIOR_SQL),
     "changepoint_summary": (analytics.changepoint_summary, changepoint.CHANGEPOINT_SUMMARY_SQL),
     "changepoint_by_date": (analytics.changepoint_by_date, changepoint.CHANGEPOINT_BY_DATE_SQL),
+    "changepoint_interval": (analytics.changepoint_interval, changepoint.CHANGEPOINT_INTERVAL_SQL),
     "ticker_universe": (analytics.ticker_universe, universe.TICKER_UNIVERSE_SQL),
     "ticker_universe_distinct": (analytics.ticker_universe_distinct, universe.TICKER_UNIVERSE_DISTINCT_SQL),
     "symbol_resolution": (analytics.symbol_resolution, correlation.SYMBOL_RESOLUTION_SQL),

@@ -7,6 +7,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketframe.operators import changepoint, returns
@@ -155,3 +157,25 @@ def test_sampler_split_frequencies_approach_closed_form(spark):
             if r["ticker"] == t:
                 prob[r["t"]] = r["prob"]
         assert 0.5 * np.abs(freq - prob).sum() < 0.1, t
+
+
+def _bins_from_edges(values, q=7):
+    """Bins from right-closed, linearly interpolated quantile edges; the minimum is in bin 1."""
+    xs = np.asarray(values, dtype=float)
+    if len(xs) == 1:
+        return [1]
+    edges = np.quantile(xs, [k / q for k in range(q + 1)])
+    return [max(1, int(np.searchsorted(edges, x, side="left"))) for x in xs]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.integers(-6, 6), min_size=1, max_size=40), min_size=1, max_size=25))
+def test_quantile_bins_match_interpolated_edges(spark, many):
+    # Small integer returns force many ties; each list is one ticker's series.
+    rows = [(f"T{i}", j, float(v)) for i, ys in enumerate(many) for j, v in enumerate(ys)]
+    frame = spark.createDataFrame(rows, "ticker string, position int, growth_pct double").select(
+        "ticker", "position", F.lit(None).cast("date").alias("bar_date"), F.lit(1.0).alias("close"), "growth_pct"
+    )
+    got = {(r["ticker"], r["position"]): r["bin"] for r in returns.quantile_bins(frame).collect()}
+    for i, ys in enumerate(many):
+        assert [got[(f"T{i}", j)] for j in range(len(ys))] == _bins_from_edges(ys)

@@ -48,7 +48,12 @@ def company_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshots appended to the stored snapshot table; rejected pages listed with reason."""
     pages = _company_pages(spark, tables)
     store = store_for(spark)
-    store.append(page_ops.company_page_rejects(pages), "company_page_rejects")
+    rejects = page_ops.company_page_rejects(pages)
+    listed = store.read("company_page_rejects")
+    if listed is not None:
+        # A rerun lists each rejected page once.
+        rejects = rejects.join(listed.select("page_id"), "page_id", "left_anti")
+    store.append(rejects, "company_page_rejects")
     return store.append(page_ops.company_snapshot(pages), "company_snapshots")
 
 

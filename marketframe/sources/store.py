@@ -102,12 +102,28 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def committed_runs(self, version_path: str) -> list[str]:
+        """Run folders of a version whose write finished (``_SUCCESS`` present)."""
+        p, fs = self._fs(version_path)
+        runs = []
+        for status in fs.listStatus(p):
+            child = status.getPath()
+            if status.isDirectory() and child.getName().startswith(f"{RUN_COLUMN}="):
+                if fs.exists(self._Path(child, "_SUCCESS")):
+                    runs.append(child.toString())
+        return sorted(runs)
+
     def read(self, name: str) -> DataFrame | None:
-        """The current version, or None when the table was never written."""
+        """The current version, or None when the table was never written.
+
+        Only runs whose write committed are read, so rows of an append that
+        died part-way never show.
+        """
         path = self.current_path(name)
         if path is None:
             return None
-        return self.spark.read.parquet(path).drop(RUN_COLUMN)
+        runs = self.committed_runs(path)
+        return self.spark.read.option("basePath", path).parquet(*runs).drop(RUN_COLUMN)
 
     # -- writes ----------------------------------------------------------
     @staticmethod
@@ -122,7 +138,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(run_path)
-        return self.spark.read.parquet(run_path)
+        return self.spark.read.option("basePath", version_path).parquet(run_path).drop(RUN_COLUMN)
 
     def replace(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         """Write ``df`` as the new current version and return it read back.

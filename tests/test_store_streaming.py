@@ -26,6 +26,19 @@ def test_store_append_and_replace(spark):
     assert store.read("missing") is None
 
 
+def test_store_ignores_a_run_that_never_committed(spark):
+    import pyarrow as pa
+
+    store = store_for(spark, tempfile.mkdtemp(prefix="store-"))
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    store.append(batch, "t")
+    # An append that died before its commit: files present, no _SUCCESS marker.
+    crashed = os.path.join(store.current_path("t").replace("file:", ""), "run=999999999999999-deadbeef")
+    os.makedirs(crashed)
+    pq.write_table(pa.table({"k": pa.array([3], pa.int32()), "v": ["c"]}), os.path.join(crashed, "part-0.parquet"))
+    assert sorted(r["k"] for r in store.read("t").collect()) == [1, 2]
+
+
 def _split_payloads(base: str, parts: int) -> str:
     """Copy the payload table into a folder of several files, oldest fetch first."""
     folder = tempfile.mkdtemp(prefix="payload-files-")

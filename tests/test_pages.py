@@ -125,3 +125,39 @@ def test_block_parsers_survive_broken_markup():
     assert listing_blocks("<table id=R1><tr><th>h<tr><td><a>X</a><td><a>Y</a>")["rows"] == [
         {"ticker": "X", "company_name": "Y"}
     ]
+
+
+def test_universe_refresh_merges_the_latest_listing(spark):
+    symbols = spark.createDataFrame([
+        ("AAA", "Alpha Old", "NYSE", dt.date(2001, 1, 2), None),
+        ("AAA", "Alpha Zed", "NASDAQ", dt.date(2002, 1, 2), None),  # greatest name wins among repeats
+        ("BBB", "Bravo", "NYSE", None, dt.date(2020, 5, 1)),         # not on any listing page
+        ("CCC", "Charlie", "NYSE", dt.date(2003, 1, 2), None),
+    ], "symbol string, company_name string, exchange string, listed_on date, delisted_on date")
+    older = listing_html(1, [("AAA", "Alpha Listed Old"), ("DDD", "Delta Gone")])
+    newer = listing_html(1, [("AAA", "Alpha Listed"), ("CCC", "Charlie"), ("EEE", "Echo New")])
+    rows = [(1, "uA0", "A", 0, T0, older), (2, "uA0", "A", 0, T0 + dt.timedelta(days=1), newer)]
+    pages_df = spark.createDataFrame(rows, "page_id long, url string, letter string, page_no int, fetched_at timestamp_ntz, html string")
+    got = {r["symbol"]: r for r in pages.universe_refresh(symbols, pages_df).collect()}
+    assert set(got) == {"AAA", "BBB", "CCC", "EEE"}
+    assert (got["AAA"]["company_name"], got["AAA"]["exchange"], got["AAA"]["is_new"], got["AAA"]["is_listed"]) == (
+        "Alpha Listed", "NASDAQ", False, True)
+    assert (got["BBB"]["company_name"], got["BBB"]["is_listed"], got["BBB"]["delisted_on"]) == (
+        "Bravo", False, dt.date(2020, 5, 1))
+    assert (got["EEE"]["is_new"], got["EEE"]["exchange"], got["EEE"]["company_name"]) == (True, None, "Echo New")
+
+
+def test_company_snapshot_latest_takes_the_newest_page(spark):
+    html = profile_html(QUOTE, FUND, CELLS, QUESTIONS, ANSWERS)
+    t1 = T0 + dt.timedelta(days=1)
+    rows = [
+        (1, "T", "profile", T0, 1, 200, html),
+        (2, "T", "profile", t1, 2, 200, html),
+        (3, "T", "profile", t1, 2, 200, html),      # same fetch time: larger page id wins
+        (4, "T", "profile", t1 + dt.timedelta(days=1), 3, 403, "<p>Access denied</p>"),  # rejected, never current
+        (5, "U", "profile", T0, 1, 200, html),
+    ]
+    df = spark.createDataFrame(rows, PAGE_SCHEMA)
+    latest = {r["ticker"]: r for r in pages.company_snapshot_latest(pages.company_snapshot_typed(df)).collect()}
+    assert {t: r["page_id"] for t, r in latest.items()} == {"T": 3, "U": 5}
+    assert latest["T"]["fetched_at"] == t1 and list(latest["T"].asDict()) == list(pages.LATEST_SNAPSHOT_COLUMNS)

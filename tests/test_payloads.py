@@ -131,3 +131,20 @@ def test_sector_rows(spark):
     assert rows["Energy"]["real_time_performance"] == -1.23 and rows["Energy"]["year_performance_10"] == 5.0
     assert rows["Health Care"]["real_time_performance"] is None
     assert rows["Healthcare"]["real_time_performance"] is None and rows["Healthcare"]["year_performance_10"] == 2.5
+
+
+def test_statement_table_one_column_per_item(spark):
+    first = json.dumps({"financials": [
+        {"date": "2025-12-31", "Revenue": "10", "R&D Expenses": "2"},
+        {"date": "2025-09-30", "Revenue": "9"},
+    ]})
+    balance = json.dumps({"financials": [{"date": "2025-12-31", "Total Assets": "50"}]})
+    frame = statement_frame(spark, [first, balance])
+    frame = frame.withColumn("kind", frame.payload_id.cast("int").cast("string"))
+    frame = frame.replace({"0": "income", "1": "balance-sheet"}, subset=["kind"])
+    latest = statements.statement_latest(P.statement_item_rows(P.statement_records(P.statement_outcomes(frame))))
+    wide = statements.statement_table(latest, "income")
+    assert wide.columns[:2] == ["ticker", "period_date"] and sorted(wide.columns[2:]) == ["RDExpenses", "Revenue"]
+    rows = {r["period_date"]: r for r in wide.collect()}
+    assert (rows[dt.date(2025, 12, 31)]["Revenue"], rows[dt.date(2025, 12, 31)]["RDExpenses"]) == (10.0, 2.0)
+    assert (rows[dt.date(2025, 9, 30)]["Revenue"], rows[dt.date(2025, 9, 30)]["RDExpenses"]) == (9.0, None)

@@ -6,6 +6,11 @@ quarantine keyed by record id. The stored table is the reduction of all
 deltas by key, taking the greatest ordering (fetch time, then id), and it
 is compacted into a new version when the stream has caught up.
 
+Compaction folds the current table with only the deltas newer than those
+it holds (each stored row keeps the epoch and write time of its batch),
+so its cost follows the table and the new batches, not the whole ingest
+history.
+
 Why this survives restarts without loss or duplicates: the stream's
 checkpoint records which input files each micro-batch consumed, so a
 restart resumes after the last committed batch; a batch replayed after a
@@ -18,6 +23,7 @@ proportional to the batch, not to the stored table.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +78,10 @@ def run_keyed_ingest(
     def apply(batch: DataFrame, epoch: int) -> None:
         rows, rejects = parse(batch)
         reduced = reduce_latest(rows, key, order, columns)
-        store.append(reduced.withColumn("epoch", F.lit(int(epoch)).cast("bigint")), delta)
+        stamped = reduced.withColumn("epoch", F.lit(int(epoch)).cast("bigint")).withColumn(
+            "written_at", F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+        )
+        store.append(stamped, delta)
         seen = store.read(quarantine)
         fresh = rejects.select(*QUARANTINE_COLUMNS).dropDuplicates(["source", "record_id"])
         if seen is not None:
@@ -92,8 +101,25 @@ def run_keyed_ingest(
     deltas = store.read(delta)
     if deltas is None:
         raise RuntimeError(f"no micro-batch has been ingested from {source}")
-    compacted = reduce_latest(deltas.drop("epoch"), key, order, columns).select(*columns)
-    return store.replace(compacted, table)
+    current = store.read(table)
+    if current is None:
+        pending = deltas
+    else:
+        # Fold only the batches newer than the ones the table already holds:
+        # a later stream epoch, or a later write time (epochs restart if the
+        # stream's checkpoint is ever reset; wall clocks can step back
+        # between runs; a batch is skipped only if both say it is old). The
+        # newest-wins reduction is idempotent, so re-reading a batch that is
+        # already folded in changes nothing. Each delta file holds a single
+        # epoch and stamp, so the filter skips old files by their statistics.
+        last_time, last_epoch = current.agg(F.max("written_at"), F.max("epoch")).first()
+        newer = deltas
+        if last_time is not None:
+            newer = deltas.where((F.col("written_at") > F.lit(last_time)) | (F.col("epoch") > F.lit(last_epoch)))
+        pending = current.unionByName(newer)
+    compacted = reduce_latest(pending, key, order, tuple(columns) + ("epoch", "written_at"))
+    stored = store.replace(compacted.select(*columns, "epoch", "written_at"), table)
+    return stored.select(*columns)
 
 
 def read_quarantine(spark: SparkSession, source: str, name: str, store: TableStore | None = None) -> DataFrame | None:

@@ -67,3 +67,16 @@ FROM symbols
 TICKER_UNIVERSE_DISTINCT_SQL = f"""
 SELECT root, count(DISTINCT symbol) AS n_classes FROM ({TICKER_UNIVERSE_SQL}) GROUP BY root
 """
+
+
+def request_manifest_sql(templates: dict[str, str] | None = None) -> str:
+    templates = dict(DEFAULT_TEMPLATES if templates is None else templates)
+    values = ", ".join(f"('{src}', '{tpl}')" for src, tpl in templates.items())
+    # Form encoding writes a space as '+'.
+    return f"""
+SELECT s.symbol, t.source, replace(t.template, '{{symbol}}', replace(url_encode(s.symbol), '%20', '+')) AS url
+FROM (SELECT DISTINCT symbol FROM symbols) s, (VALUES {values}) AS t(source, template)
+"""
+
+
+REQUEST_MANIFEST_SQL = request_manifest_sql()

@@ -47,6 +47,7 @@ CASES = {
     "changepoint_interval": (analytics.changepoint_interval, changepoint.CHANGEPOINT_INTERVAL_SQL),
     "ticker_universe": (analytics.ticker_universe, universe.TICKER_UNIVERSE_SQL),
     "ticker_universe_distinct": (analytics.ticker_universe_distinct, universe.TICKER_UNIVERSE_DISTINCT_SQL),
+    "request_manifest": (analytics.request_manifest, universe.REQUEST_MANIFEST_SQL),
     "symbol_resolution": (analytics.symbol_resolution, correlation.SYMBOL_RESOLUTION_SQL),
     "watchlist_filter": (analytics.watchlist_filter, correlation.WATCHLIST_FILTER_SQL),
     "feature_matrix": (analytics.feature_matrix, correlation.FEATURE_MATRIX_SQL),

@@ -38,20 +38,20 @@ def upsert_latest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
     )
 
 
-def statement_table(latest: DataFrame, kind: str = "income", items=None) -> DataFrame:
-    """Wide table of one statement kind: a row per (ticker, period_date), a column per item.
-
-    ``items`` fixes the columns; by default they are the distinct items of
-    that kind (a small vocabulary, checked against ``MAX_WIDE_ITEMS``).
+def statement_table(latest: DataFrame, kind: str | None = None, items=None) -> DataFrame:
+    """Wide statement table: a row per (ticker, kind, period_date), a column per item.
+
+    ``kind`` restricts it to one statement kind (and drops the ``kind``
+    column); by default every kind is kept. ``items`` fixes the columns; by
+    default they are the distinct items present (a small vocabulary,
+    checked against ``MAX_WIDE_ITEMS``). Items a kind does not report are
+    NULL in its rows.
     """
-    of_kind = latest.where(F.col("kind") == kind)
+    rows = latest if kind is None else latest.where(F.col("kind") == kind)
     if items is None:
-        names = [r["item"] for r in of_kind.select("item").distinct().orderBy("item").limit(MAX_WIDE_ITEMS + 1).collect()]
+        names = [r["item"] for r in rows.select("item").distinct().orderBy("item").limit(MAX_WIDE_ITEMS + 1).collect()]
         if len(names) > MAX_WIDE_ITEMS:
-            raise ValueError(f"more than {MAX_WIDE_ITEMS} distinct items for kind {kind!r}")
+            raise ValueError(f"more than {MAX_WIDE_ITEMS} distinct statement items")
         items = names
-    return (
-        of_kind.groupBy("ticker", "period_date")
-        .pivot("item", list(items))
-        .agg(F.first("value"))
-    )
+    keys = ["ticker", "period_date"] if kind is not None else ["ticker", "kind", "period_date"]
+    return rows.groupBy(*keys).pivot("item", list(items)).agg(F.first("value"))

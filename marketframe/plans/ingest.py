@@ -192,5 +192,6 @@ def statement_latest(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select("ticker", "kind", "period_date", "item", "value", "payload_id")
 
 
-def statement_table(spark: SparkSession, tables: str, kind: str = "income") -> DataFrame:
+def statement_table(spark: SparkSession, tables: str, kind: str | None = None) -> DataFrame:
+    """Wide statements of every kind (or of one ``kind``), latest values."""
     return statements.statement_table(_latest(spark, tables), kind)

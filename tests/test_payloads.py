@@ -148,3 +148,10 @@ def test_statement_table_one_column_per_item(spark):
     rows = {r["period_date"]: r for r in wide.collect()}
     assert (rows[dt.date(2025, 12, 31)]["Revenue"], rows[dt.date(2025, 12, 31)]["RDExpenses"]) == (10.0, 2.0)
     assert (rows[dt.date(2025, 9, 30)]["Revenue"], rows[dt.date(2025, 9, 30)]["RDExpenses"]) == (9.0, None)
+    every = statements.statement_table(latest)
+    assert every.columns[:3] == ["ticker", "kind", "period_date"]
+    keyed = {(r["kind"], r["period_date"]): r for r in every.collect()}
+    assert set(keyed) == {("income", dt.date(2025, 12, 31)), ("income", dt.date(2025, 9, 30)),
+                          ("balance-sheet", dt.date(2025, 12, 31))}
+    assert (keyed[("balance-sheet", dt.date(2025, 12, 31))]["TotalAssets"],
+            keyed[("balance-sheet", dt.date(2025, 12, 31))]["Revenue"]) == (50.0, None)

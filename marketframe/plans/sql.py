@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe.sources.tables import INPUT_TABLES, register_tables
 
 # Rows and newest bar per stored symbol: a typical question for the tables.
+# The feed is aggregated per ticker before the join, so a symbol holding a
+# large share of the rows is collapsed map-side instead of landing in one
+# join task.
 BARS_PER_SYMBOL_SQL = """
-SELECT s.symbol, s.exchange, count(b.ticker) AS n_bar_rows, max(b.bar_date) AS last_bar_date
+SELECT s.symbol, s.exchange, coalesce(b.n_rows, 0) AS n_bar_rows, b.last_bar_date
 FROM (SELECT DISTINCT symbol, exchange FROM symbols) s
-LEFT JOIN bar_feed b ON b.ticker = s.symbol
-GROUP BY s.symbol, s.exchange
+LEFT JOIN (SELECT ticker, count(*) AS n_rows, max(bar_date) AS last_bar_date FROM bar_feed GROUP BY ticker) b
+  ON b.ticker = s.symbol
 """
 
 

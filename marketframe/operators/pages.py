@@ -229,8 +229,8 @@ def industry_classify(pages: DataFrame, keywords=INDUSTRY_KEYWORDS) -> DataFrame
     label = F.coalesce(*[F.when(F.locate(k, F.col("html"), 3) > 0, F.lit(k)) for k in keywords])
     # Label each page where it lies, so only the label (not the markup) is shuffled.
     labelled = summaries.select("ticker", "page_id", "fetched_at", label.alias("industry"))
-    latest = F.max_by(F.struct("industry", "page_id"), F.struct("fetched_at", "page_id")).alias("l")
-    return labelled.groupBy("ticker").agg(latest).select("ticker", "l.industry", "l.page_id")
+    latest = F.max_by(F.struct("industry", "page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("l")
+    return labelled.groupBy("ticker").agg(latest).select("ticker", "l.industry", "l.page_id", "l.fetched_at")
 
 
 INDUSTRY_CLASSIFY_SQL = f"""

@@ -72,9 +72,7 @@ def company_snapshot_latest(spark: SparkSession, tables: str) -> DataFrame:
 def industry_classify(spark: SparkSession, tables: str) -> DataFrame:
     """Industry per ticker from its latest summary page, upserted into the stored industry table."""
     labels = page_ops.industry_classify(_company_pages(spark, tables))
-    pages = _company_pages(spark, tables).select("page_id", "fetched_at")
-    with_time = labels.join(pages, "page_id")
-    stored = _upsert_by(spark, scoped("industries", tables), with_time.select("ticker", "industry", "page_id", "fetched_at"),
+    stored = _upsert_by(spark, scoped("industries", tables), labels.select("ticker", "industry", "page_id", "fetched_at"),
                         "ticker", ("fetched_at", "page_id"))
     return stored.select("ticker", "industry", "page_id")
 

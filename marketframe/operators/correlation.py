@@ -318,16 +318,16 @@ def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[
     )
     lo = F.when(F.col("home") >= 2, F.col("edges")[F.col("home") - 2]).otherwise(F.lit(float("-inf")))
     hi = F.when(F.col("home") + 1 < F.size("edges"), F.col("edges")[F.col("home") + 1]).otherwise(F.lit(float("inf")))
-    judged = queries.join(fifth, ["ticker_a", "S", "group_mask"], "left").withColumn(
+    assessed = queries.join(fifth, ["ticker_a", "S", "group_mask"], "left").withColumn(
         "settled",
         F.col("d5").isNotNull()
         & (F.col("pa") - F.col("d5") - PEER_EPS > lo)
         & (F.col("pa") + F.col("d5") + PEER_EPS < hi),
     )
     settled = first.join(
-        judged.where("settled").select("ticker_a", "S", "group_mask"), ["ticker_a", "S", "group_mask"], "left_semi"
+        assessed.where("settled").select("ticker_a", "S", "group_mask"), ["ticker_a", "S", "group_mask"], "left_semi"
     ).select("ticker_a", "ticker_b")
-    open_q = judged.where(~F.col("settled")).withColumn(
+    open_q = assessed.where(~F.col("settled")).withColumn(
         "radius", F.coalesce(F.col("d5") + PEER_EPS, F.lit(float("inf")))
     )
     lowest = F.when(F.col("radius") == float("inf"), F.lit(0)).otherwise(

@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same tables.
+"""Each job against SQL stating its expected result, run by DuckDB over the same tables.
 
 Runs on the sf0.01 tables and on the small table copy with nulls, repeated
 rows and repeated keys.
@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     job, sql = CASES[name]
     base = data_dir(scale)
     assert_same(job(spark, base), duck(base, sql))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
-from marketframe.operators import merge, statements
+from marketframe.operators import merge, sectors, statements
 from marketframe.sources import payloads as P
 from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table
@@ -148,6 +148,12 @@ def sector_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return store_for(spark).append(rows, "sector_performance")
 
 
+def sector_snapshot_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Current performance per sector: the newest usable snapshot naming it."""
+    outcomes = P.sector_payload_outcomes(read_table(spark, tables, "sector_payloads"))
+    return sectors.sector_snapshot_latest(P.sector_rows(outcomes))
+
+
 # -- statements ---------------------------------------------------------------
 
 def _statement_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.operators import bars, changepoint, correlation, features, pages, returns, universe
+from marketframe.operators import bars, changepoint, correlation, features, pages, returns, sectors, universe
 from marketframe.plans import analytics, ingest
 from marketframe.plans import pages as page_jobs
 from marketframe.plans import sql as sql_jobs
@@ -57,6 +57,7 @@ CASES = {
     "append_table": (ingest.append_table, ingest.APPEND_TABLE_SQL),
     "bar_upsert": (ingest.bar_upsert, ingest.BAR_UPSERT_SQL),
     "sector_snapshot": (ingest.sector_snapshot, ingest.SECTOR_SNAPSHOT_SQL),
+    "sector_snapshot_latest": (ingest.sector_snapshot_latest, sectors.SECTOR_SNAPSHOT_LATEST_SQL),
     "statement_flatten": (ingest.statement_flatten, ingest.STATEMENT_FLATTEN_SQL),
     "statement_items": (ingest.statement_items, ingest.STATEMENT_ITEMS_SQL),
     "statement_latest": (ingest.statement_latest, ingest.STATEMENT_LATEST_SQL),

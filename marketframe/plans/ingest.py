@@ -23,10 +23,11 @@ def _price_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return P.price_payload_outcomes(read_table(spark, tables, "price_payloads"))
 
 
-def _quarantine(spark: SparkSession, rejects: DataFrame) -> None:
-    """Add reject rows to the stored quarantine, each (source, record, position) once."""
+def _quarantine(spark: SparkSession, tables: str, rejects: DataFrame) -> None:
+    """Add reject rows to the quarantine of these inputs, each (source, record, position) once."""
     store = store_for(spark)
-    stored = store.read(QUARANTINE)
+    name = scoped(QUARANTINE, tables)
+    stored = store.read(name)
     fresh = rejects.dropDuplicates(["source", "record_id", "position"])
     if stored is not None:
         # Null positions never compare equal in a join, so key on a filled copy.
@@ -35,7 +36,7 @@ def _quarantine(spark: SparkSession, rejects: DataFrame) -> None:
         fresh = fresh.withColumn("pos_key", F.coalesce(F.col("position"), F.lit(-1))).join(
             seen, ["source", "record_id", "pos_key"], "left_anti"
         ).drop("pos_key")
-    store.append(fresh, QUARANTINE)
+    store.append(fresh, name)
 
 
 # -- daily bars ---------------------------------------------------------------
@@ -46,7 +47,7 @@ def bar_ingest(spark: SparkSession, tables: str) -> DataFrame:
     Returns the appended bars, read back from storage.
     """
     outcomes = _price_outcomes(spark, tables)
-    _quarantine(spark, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
+    _quarantine(spark, tables, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
     return store_for(spark).append(P.price_bars(outcomes), BAR_TABLE)
 
 
@@ -129,7 +130,7 @@ def bar_upsert(spark: SparkSession, tables: str) -> DataFrame:
     The merged table is written as the new version of the stored bar table.
     """
     outcomes = _price_outcomes(spark, tables)
-    _quarantine(spark, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
+    _quarantine(spark, tables, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
     stored = bar_ops.clean_bars(read_table(spark, tables, "bar_feed"))
     merged = merge.upsert_bars(stored, P.price_bars(outcomes))
     return store_for(spark).replace(merged, "merged_bars")
@@ -143,7 +144,7 @@ SECTOR_COLUMNS = ("snapshot_id", "snapshot_date", "sector") + tuple(P.SECTOR_HOR
 def sector_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """One row per usable snapshot and sector, appended to the sector table."""
     outcomes = P.sector_payload_outcomes(read_table(spark, tables, "sector_payloads"))
-    _quarantine(spark, P.payload_rejects(outcomes, "sector_payloads", "snapshot_id", F.lit(None)))
+    _quarantine(spark, tables, P.payload_rejects(outcomes, "sector_payloads", "snapshot_id", F.lit(None)))
     rows = P.sector_rows(outcomes).select(*SECTOR_COLUMNS)
     return store_for(spark).append(rows, "sector_performance")
 
@@ -181,7 +182,7 @@ def statement_flatten(spark: SparkSession, tables: str) -> DataFrame:
 def statement_items(spark: SparkSession, tables: str) -> DataFrame:
     """Long line items; records whose cleaned names collide go to the quarantine."""
     records = _statement_records(spark, tables)
-    _quarantine(spark, P.statement_collision_rejects(records))
+    _quarantine(spark, tables, P.statement_collision_rejects(records))
     return P.statement_item_rows(records).drop("fetched_at")
 
 

@@ -49,11 +49,12 @@ def company_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     pages = _company_pages(spark, tables)
     store = store_for(spark)
     rejects = page_ops.company_page_rejects(pages)
-    listed = store.read("company_page_rejects")
+    reject_table = scoped("company_page_rejects", tables)
+    listed = store.read(reject_table)
     if listed is not None:
-        # A rerun lists each rejected page once.
+        # A rerun over the same pages lists each rejected page once.
         rejects = rejects.join(listed.select("page_id"), "page_id", "left_anti")
-    store.append(rejects, "company_page_rejects")
+    store.append(rejects, reject_table)
     return store.append(page_ops.company_snapshot(pages), "company_snapshots")
 
 

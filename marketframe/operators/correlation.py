@@ -221,29 +221,32 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _principal_direction(vectors: DataFrame, k: int) -> list[float]:
-    """First principal axis of the complete standardised vectors (a k x k summary).
+def _vector_summary(vectors: DataFrame, k: int) -> tuple[list[int], list[float]]:
+    """One pass over the vectors: the patterns of present features, and the
+    first principal axis of the complete standardised vectors.
 
-    Any unit direction gives a valid lower bound on distances; the
+    Both are bounded summaries: at most ``2 ** k`` patterns and a k x k
+    matrix. Any unit direction gives a valid lower bound on distances; the
     principal one spreads the points most and so prunes best.
     """
     import numpy as np
 
-    complete = _standardised(
-        vectors.where(F.col("mask") == (1 << k) - 1), [F.col("v")[i] for i in range(k)], [F.lit(True)] * k, "z"
-    )
-    sums = complete.select(*[F.col("z")[i].alias(f"z{i}") for i in range(k)]).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"c{i}_{j}") for i in range(k) for j in range(k)],
-    ).collect()[0]
-    if not sums["n"]:
+    full = (1 << k) - 1
+    z = _standardised(vectors, [F.col("v")[i] for i in range(k)], [F.lit(True)] * k, "z")
+    complete = F.col("mask") == full
+    row = z.agg(
+        F.array_sort(F.collect_set("mask")).alias("patterns"),
+        F.count_if(complete).alias("n"),
+        *[F.sum(F.when(complete, F.col("z")[i] * F.col("z")[j])).alias(f"c{i}_{j}") for i in range(k) for j in range(k)],
+    ).first()
+    if not row["n"]:
         axis = np.zeros(k)
         axis[0], axis[-1] = 1.0, -1.0
     else:
-        cov = np.array([[sums[f"c{i}_{j}"] or 0.0 for j in range(k)] for i in range(k)])
+        cov = np.array([[row[f"c{i}_{j}"] or 0.0 for j in range(k)] for i in range(k)])
         axis = np.linalg.eigh(cov)[1][:, -1]
     axis = axis - axis.mean()
-    return (axis / (np.linalg.norm(axis) or 1.0)).tolist()
+    return list(row["patterns"]), (axis / (np.linalg.norm(axis) or 1.0)).tolist()
 
 
 def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[float], cells: int = PEER_CELLS) -> DataFrame:
@@ -354,9 +357,7 @@ def peer_correlation_topk(features: DataFrame, k: int = 5, names=CORR_FEATURES)
         "ticker", "v",
         sum((F.when(F.col("v")[i].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(dims)), F.lit(0)).alias("mask"),
     ).checkpoint()
-    # Patterns of present features: at most 2 ** dims distinct values.
-    patterns = sorted(r["mask"] for r in vectors.select("mask").distinct().limit(1 << dims).collect())
-    axis = _principal_direction(vectors, dims)
+    patterns, axis = _vector_summary(vectors, dims)
     pairs = peer_candidates(vectors, dims, patterns, axis)
     va = vectors.select(F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
     vb = vectors.select(F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))

@@ -145,12 +145,16 @@ WHERE reason IS NOT NULL
 def bar_quality_report(feed: DataFrame) -> DataFrame:
     """Per-ticker data-quality profile of the raw feed.
 
-    Three aggregation levels, each with a map-side partial step: whole
-    distinct rows (NaN equal to NaN, as Spark's grouping normalises it),
-    then (ticker, bar_date), then ticker. Distinct batches come from a
-    second small aggregate joined on ticker.
+    Three aggregation levels: whole distinct rows (NaN equal to NaN, as
+    Spark's grouping normalises it), then (ticker, bar_date), then ticker.
+    The feed is hash-partitioned once on (ticker, bar_date), which serves
+    both of the first two levels (exact copies are rare, so little is lost
+    by not collapsing them before that shuffle) and spreads a hot symbol
+    over every reducer by date. Distinct batches come from a second small
+    aggregate joined on ticker.
     """
-    rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    by_date = feed.repartition("ticker", "bar_date")
+    rows = by_date.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     adj = nan_to_null(F.col("adjusted_close"))
     per_date = rows.groupBy("ticker", "bar_date").agg(
         F.sum("copies").alias("n_rows"),

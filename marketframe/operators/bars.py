@@ -59,14 +59,18 @@ def clean_bars(feed: DataFrame) -> DataFrame:
     only run as a sort-based aggregate, on a feed with twenty fetches per bar.
     """
     latest = Window.partitionBy("ticker", "bar_date").orderBy(F.col("fetched_at").desc(), F.col("batch_id").desc())
-    return (
+    return without_nan(
         feed.select(*FEED_COLUMNS)
         .withColumn("_fetch_rank", F.row_number().over(latest))
         .where(F.col("_fetch_rank") == 1)
-        .select(*[_nan_clean(c) for c in FEED_COLUMNS])
     )
 
 
+def without_nan(bars: DataFrame) -> DataFrame:
+    """The feed columns of ``bars`` with NaN prices and amounts turned into NULL."""
+    return bars.select(*[_nan_clean(c) for c in FEED_COLUMNS])
+
+
 CLEAN_BARS_SQL = """
 SELECT ticker, bar_date,
        CASE WHEN isnan(open) THEN NULL ELSE open END AS open,

@@ -8,15 +8,36 @@ from pyspark.sql import functions as F
 from marketframe.operators import bars, changepoint, correlation, features, returns, universe
 from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table, table_path
-from marketframe.streaming.keyed_ingest import stream_path
+from marketframe.streaming.keyed_ingest import run_keyed_ingest, stream_path
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "bar_feed")
 
 
+def _feed_batch(batch: DataFrame):
+    return batch.select(*bars.FEED_COLUMNS), None
+
+
 def clean_bars(spark: SparkSession, tables: str) -> DataFrame:
-    return bars.clean_bars(_feed(spark, tables))
+    """One current bar per (ticker, bar_date), kept as a stored table that follows the feed.
+
+    The append-only feed is consumed as a checkpointed file stream: each
+    call folds only feed files not seen before into the stored table
+    (newest fetch wins, exactly as :func:`marketframe.operators.bars.clean_bars`),
+    and returns it untouched when nothing is new. Every analytic job reads
+    this table instead of re-deduplicating the whole raw feed.
+    """
+    table = run_keyed_ingest(
+        spark,
+        table_path(tables, "bar_feed"),
+        "clean_bars",
+        _feed_batch,
+        key=("ticker", "bar_date"),
+        order=("fetched_at", "batch_id"),
+        columns=bars.FEED_COLUMNS,
+    )
+    return bars.without_nan(table)
 
 
 # -- bar feed -----------------------------------------------------------------

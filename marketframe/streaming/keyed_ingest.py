@@ -67,7 +67,10 @@ def run_keyed_ingest(
 ) -> DataFrame:
     """Consume every available file of ``source`` and return the compacted keyed table.
 
-    ``parse`` turns a micro-batch of payload rows into (rows, rejects).
+    ``parse`` turns a micro-batch of input rows into (rows, rejects);
+    rejects may be None when the input has nothing to quarantine. When no
+    new batch arrived since the last compaction the stored table is
+    returned as it is, without rewriting it.
     """
     store = store or store_for(spark)
     slug = source_slug(source)
@@ -82,6 +85,8 @@ def run_keyed_ingest(
             "written_at", F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
         )
         store.append(stamped, delta)
+        if rejects is None:
+            return
         seen = store.read(quarantine)
         fresh = rejects.select(*QUARANTINE_COLUMNS).dropDuplicates(["source", "record_id"])
         if seen is not None:
@@ -101,24 +106,30 @@ def run_keyed_ingest(
     deltas = store.read(delta)
     if deltas is None:
         raise RuntimeError(f"no micro-batch has been ingested from {source}")
-    current = store.read(table)
-    if current is None:
-        pending = deltas
+    frontier_name = f"{name}/{slug}/frontier"
+    current, frontier = store.read(table), store.read(frontier_name)
+    if current is None or frontier is None:
+        newer, pending, last = deltas, deltas, (None, None)
     else:
-        # Fold only the batches newer than the ones the table already holds:
-        # a later stream epoch, or a later write time (epochs restart if the
+        # Fold only the batches newer than the ones already folded in: a
+        # later stream epoch, or a later write time (epochs restart if the
         # stream's checkpoint is ever reset; wall clocks can step back
         # between runs; a batch is skipped only if both say it is old). The
         # newest-wins reduction is idempotent, so re-reading a batch that is
         # already folded in changes nothing. Each delta file holds a single
         # epoch and stamp, so the filter skips old files by their statistics.
-        last_time, last_epoch = current.agg(F.max("written_at"), F.max("epoch")).first()
-        newer = deltas
-        if last_time is not None:
-            newer = deltas.where((F.col("written_at") > F.lit(last_time)) | (F.col("epoch") > F.lit(last_epoch)))
+        last = frontier.select("written_at", "epoch").first()
+        newer = deltas.where((F.col("written_at") > F.lit(last[0])) | (F.col("epoch") > F.lit(last[1])))
+        if newer.isEmpty():
+            return current.select(*columns)
         pending = current.unionByName(newer)
+    reached = newer.agg(F.max("written_at").alias("written_at"), F.max("epoch").alias("epoch")).first()
     compacted = reduce_latest(pending, key, order, tuple(columns) + ("epoch", "written_at"))
     stored = store.replace(compacted.select(*columns, "epoch", "written_at"), table)
+    # Recorded after the table: a run stopped in between folds the same
+    # batches again next time, which changes nothing.
+    mark = [max(x for x in (reached[0], last[0]) if x is not None), max(x for x in (reached[1], last[1]) if x is not None)]
+    store.replace(spark.createDataFrame([tuple(mark)], "written_at timestamp_ntz, epoch bigint"), frontier_name)
     return stored.select(*columns)
 
 

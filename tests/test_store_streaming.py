@@ -92,3 +92,25 @@ def test_bucket_layout_follows_an_appended_feed(spark, sf001):
     scanned = analytics.table_scan_buckets(spark, tables, buckets=[2, 3])
     assert scanned.count() == feed.where("bucket IN (2, 3)").count()
     assert analytics.table_scan_buckets(spark, tables).exceptAll(feed.where("bucket BETWEEN 1 AND 9")).count() == 0
+
+
+def test_clean_table_follows_an_appended_feed(spark, sf001):
+    from marketframe.operators import bars
+    from marketframe.plans import analytics
+    from marketframe.streaming.keyed_ingest import source_slug
+
+    tables = tempfile.mkdtemp(prefix="feed-folder-")
+    feed = spark.read.parquet(f"{sf001}/bar_feed.parquet")
+    # The runs of 2025 land first, the runs of 2026 are appended later.
+    first, later = feed.where("fetched_at < '2026-01-01'"), feed.where("fetched_at >= '2026-01-01'")
+    first.write.parquet(f"{tables}/bar_feed.parquet")
+    assert analytics.clean_bars(spark, tables).exceptAll(bars.clean_bars(first)).count() == 0
+    later.write.mode("append").parquet(f"{tables}/bar_feed.parquet")
+    stored = analytics.clean_bars(spark, tables)
+    expected = bars.clean_bars(spark.read.parquet(f"{tables}/bar_feed.parquet"))
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
+    # Nothing new: the stored table is returned without a new version.
+    name = f"clean_bars/{source_slug(f'{tables}/bar_feed.parquet')}/table"
+    before = store_for(spark).versions(name)
+    analytics.clean_bars(spark, tables).count()
+    assert store_for(spark).versions(name) == before

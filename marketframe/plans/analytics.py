@@ -36,6 +36,7 @@ def clean_bars(spark: SparkSession, tables: str) -> DataFrame:
         key=("ticker", "bar_date"),
         order=("fetched_at", "batch_id"),
         columns=bars.FEED_COLUMNS,
+        sort_within_files=("ticker", "bar_date"),
     )
     return bars.without_nan(table)
 

@@ -64,13 +64,16 @@ def run_keyed_ingest(
     columns,
     store: TableStore | None = None,
     max_files_per_trigger: int = 100,
+    sort_within_files=None,
 ) -> DataFrame:
     """Consume every available file of ``source`` and return the compacted keyed table.
 
     ``parse`` turns a micro-batch of input rows into (rows, rejects);
     rejects may be None when the input has nothing to quarantine. When no
     new batch arrived since the last compaction the stored table is
-    returned as it is, without rewriting it.
+    returned as it is, without rewriting it. ``sort_within_files`` orders
+    the rows inside each written file (no extra shuffle), which makes the
+    Parquet statistics of those columns selective for later filters.
     """
     store = store or store_for(spark)
     slug = source_slug(source)
@@ -125,6 +128,8 @@ def run_keyed_ingest(
         pending = current.unionByName(newer)
     reached = newer.agg(F.max("written_at").alias("written_at"), F.max("epoch").alias("epoch")).first()
     compacted = reduce_latest(pending, key, order, tuple(columns) + ("epoch", "written_at"))
+    if sort_within_files:
+        compacted = compacted.sortWithinPartitions(*sort_within_files)
     stored = store.replace(compacted.select(*columns, "epoch", "written_at"), table)
     # Recorded after the table: a run stopped in between folds the same
     # batches again next time, which changes nothing.

@@ -26,7 +26,7 @@ import hashlib
 from datetime import datetime, timezone
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.sources.store import TableStore, store_for
@@ -44,14 +44,34 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def source_state(spark: SparkSession, path: str) -> str:
+    """File count, total bytes and modification time of ``path``, as one string.
+
+    One metadata request: an append-only input that gained a file shows a
+    different state, so an unchanged state means there is nothing to ingest.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ""
+    summary = fs.getContentSummary(p)
+    return f"{summary.getFileCount()}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
 def source_slug(path: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
 
 
 def reduce_latest(rows: DataFrame, key, order, columns) -> DataFrame:
+    """One row per ``key``: the greatest ``order`` wins (a partial top-1 before the shuffle)."""
     carried = [c for c in columns if c not in key]
-    best = F.max_by(F.struct(*carried), F.struct(*order)).alias("w")
-    return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"w.{c}").alias(c) for c in carried])
+    newest = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return (
+        rows.withColumn("_newest", F.row_number().over(newest))
+        .where(F.col("_newest") == 1)
+        .select(*key, *carried)
+    )
 
 
 def run_keyed_ingest(
@@ -79,6 +99,14 @@ def run_keyed_ingest(
     slug = source_slug(source)
     delta, quarantine, table = f"{name}/{slug}/delta", f"{name}/{slug}/quarantine", f"{name}/{slug}/table"
     checkpoint = f"{store.root}/{name}/{slug}/_checkpoint"
+    frontier_name = f"{name}/{slug}/frontier"
+    # Taken before the stream runs: a file arriving meanwhile changes the
+    # state, so the next call ingests it.
+    state = source_state(spark, source)
+    current, frontier = store.read(table), store.read(frontier_name)
+    if current is not None and frontier is not None and "source_state" in frontier.columns:
+        if frontier.first()["source_state"] == state:
+            return current.select(*columns)
     schema = spark.read.parquet(source).schema
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -109,8 +137,6 @@ def run_keyed_ingest(
     deltas = store.read(delta)
     if deltas is None:
         raise RuntimeError(f"no micro-batch has been ingested from {source}")
-    frontier_name = f"{name}/{slug}/frontier"
-    current, frontier = store.read(table), store.read(frontier_name)
     if current is None or frontier is None:
         newer, pending, last = deltas, deltas, (None, None)
     else:
@@ -124,6 +150,7 @@ def run_keyed_ingest(
         last = frontier.select("written_at", "epoch").first()
         newer = deltas.where((F.col("written_at") > F.lit(last[0])) | (F.col("epoch") > F.lit(last[1])))
         if newer.isEmpty():
+            _record_frontier(spark, store, frontier_name, last[0], last[1], state)
             return current.select(*columns)
         pending = current.unionByName(newer)
     reached = newer.agg(F.max("written_at").alias("written_at"), F.max("epoch").alias("epoch")).first()
@@ -134,10 +161,15 @@ def run_keyed_ingest(
     # Recorded after the table: a run stopped in between folds the same
     # batches again next time, which changes nothing.
     mark = [max(x for x in (reached[0], last[0]) if x is not None), max(x for x in (reached[1], last[1]) if x is not None)]
-    store.replace(spark.createDataFrame([tuple(mark)], "written_at timestamp_ntz, epoch bigint"), frontier_name)
+    _record_frontier(spark, store, frontier_name, mark[0], mark[1], state)
     return stored.select(*columns)
 
 
+def _record_frontier(spark: SparkSession, store: TableStore, name: str, written_at, epoch, state: str) -> None:
+    row = [(written_at, epoch, state)]
+    store.replace(spark.createDataFrame(row, "written_at timestamp_ntz, epoch bigint, source_state string"), name)
+
+
 def read_quarantine(spark: SparkSession, source: str, name: str, store: TableStore | None = None) -> DataFrame | None:
     store = store or store_for(spark)
     return store.read(f"{name}/{source_slug(source)}/quarantine")

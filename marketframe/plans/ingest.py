@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import merge, sectors, statements
+from marketframe.plans.analytics import clean_bars as stored_clean_bars
 from marketframe.sources import payloads as P
 from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table
@@ -63,7 +64,7 @@ def append_table(spark: SparkSession, tables: str) -> DataFrame:
     appended with new keys only, so applying it again adds nothing.
     """
     store = store_for(spark)
-    seeded = bar_ops.clean_bars(read_table(spark, tables, "bar_feed")).select(
+    seeded = stored_clean_bars(spark, tables).select(
         *merge.STORED_BAR_COLUMNS, F.lit("stored").alias("origin")
     )
     name = scoped("stored_bars", tables)
@@ -131,7 +132,7 @@ def bar_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """
     outcomes = _price_outcomes(spark, tables)
     _quarantine(spark, tables, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
-    stored = bar_ops.clean_bars(read_table(spark, tables, "bar_feed"))
+    stored = stored_clean_bars(spark, tables)
     merged = merge.upsert_bars(stored, P.price_bars(outcomes))
     return store_for(spark).replace(merged, "merged_bars")
 

@@ -71,25 +71,30 @@ def curve_keys(ids: list[np.ndarray], table: np.ndarray) -> np.ndarray:
     return hilbert_key(np.minimum((1 << BITS) / (1 + np.exp(-np.clip(scaled, -30, 30))), (1 << BITS) - 1).astype(np.int64))
 
 
-def encoded(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``curve_key`` and ``ids`` (packed 32-bit token ids, ``end_id`` last) of every document."""
+def encoded(docs: DataFrame, vocabulary: str, end_id: int, length: int) -> DataFrame:
+    """Every document's packed 32-bit token ids, ``end_id`` last, cut into rows of up to ``length`` tokens.
+
+    Cutting keeps rows alike in size, so that ranges of equally many rows are equally large.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, table = text_encoder(vocabulary), directions(len(subwords(vocabulary).tokens))
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, 1):
             packed = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
-            keys = curve_keys([np.frombuffer(ids, "<u4") for ids in packed], table)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys), pa.array(packed, pa.binary())], ["doc_id", "curve_key", "ids"])
+            keys = curve_keys([np.frombuffer(ids, "<u4") for ids in packed], table).tolist()
+            rows = [(doc_id, key, at // 4, len(ids) // 4, ids[at : at + 4 * length]) for doc_id, key, ids in zip(batch.column(0).to_pylist(), keys, packed, strict=True) for at in range(0, len(ids), 4 * length)]
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "curve_key", "start", "doc_tokens", "ids"])
 
-    return docs.mapInArrow(encode, "doc_id long, curve_key long, ids binary")
+    return docs.mapInArrow(encode, "doc_id long, curve_key long, start long, doc_tokens long, ids binary")
 
 
 class _Packer:
     """Lays documents end to end; ``rows`` gathers finished pieces."""
 
     def __init__(self, length: int, first_id: int):
-        self.length, self.sequence, self.filled = length, first_id, 0
+        self.length, self.sequence, self.filled, self.left = length, first_id, 0, 0
         self.open: list[tuple] = []  # pieces of the sequence that is being filled
         self.rows: list[tuple] = []
 
@@ -104,10 +109,11 @@ class _Packer:
                 room = self._room(room)
 
     def _room(self, room: int) -> int:
-        if room == self.length:
-            return room
+        """Length of the next sequence; near the end the largest power of two that the tokens left can fill."""
+        if not self.left:
+            return self.length
         self.left -= room
-        return 1 << (self.left.bit_length() - 1) if self.left else self.length
+        return 1 << max(0, self.left.bit_length() - 1)
 
     def close(self) -> None:
         """Cut the last, partly filled sequence into lengths that are powers of two."""
@@ -137,17 +143,16 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                whole = ids.as_py()
-                packer.add(doc_id, whole, 0, len(whole) // 4, length)
+            for doc_id, start, total, ids in zip(*(batch.column(k) for k in range(4)), strict=True):
+                packer.add(doc_id.as_py(), ids.as_py(), start.as_py(), total.as_py(), length)
                 if len(packer.rows) >= 2000:
                     yield gathered()
         packer.close()
         yield gathered()
 
-    ready = staged(encoded(texts_of(docs), vocabulary, end_id), "packing")
-    ordered = ready.repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id")
-    return ordered.select("doc_id", "ids").mapInArrow(lay, PIECES)
+    ready = staged(encoded(texts_of(docs), vocabulary, end_id, length), "packing")
+    order = ["curve_key", "doc_id", "start"]
+    return ready.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "start", "doc_tokens", "ids").mapInArrow(lay, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:

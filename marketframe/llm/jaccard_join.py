@@ -99,16 +99,31 @@ def signatures(docs: DataFrame, words: int, rows: int, bands: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
 
 
-def gram_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``grams``, the text's distinct n-gram hashes as packed integers."""
+def gram_sets(docs: DataFrame, wanted: DataFrame, words: int, filter_words: int = 1 << 20) -> DataFrame:
+    """``doc_id`` and ``grams``, the text's distinct n-gram hashes as packed integers, of the ``wanted`` documents.
+
+    A bitmap of hashed ids, never over ``filter_words`` times 64 bits, picks them
+    while texts are read, so texts aren't shuffled. A few others may slip through; the caller's join drops them.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * filter_words))
+    bits = wanted.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))").alias("bit"))
+    found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(filter_words, np.int64)
+    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 1 << 20):
+        for whole in batches:
+            at = whole.column(2).to_numpy()
+            yield from packed(whole.filter(pa.array((shared.value[at >> 6] >> (at & 63) & 1) == 1)))
+
+    def packed(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in slices([whole], 1, 1 << 20):
             grams, spans = ngram_hashes(batch.column(1).cast(pa.binary()).to_pylist(), words)
             packed = [np.unique(grams[a:b]).tobytes() for a, b in spans.tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "grams"])
 
-    return docs.mapInArrow(collect, "doc_id long, grams binary")
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(collect, "doc_id long, grams binary")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -215,8 +230,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     first = buckets.groupBy("size", "mark").agg(F.min(F.struct("band", "hash")).alias("at")).select("at.band", "at.hash", "size")
     members = staged(placed.join(first, ["band", "hash"]), "bucket-members")
 
-    sets = gram_sets(texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), words)
-    sets = staged(sets.join(classes.select(F.col("rep").alias("doc_id"), "copies", "bands"), "doc_id"), "gram-sets")
+    compared = classes.select(F.col("rep").alias("doc_id"), "copies", "bands").join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = staged(gram_sets(texts, compared, words).join(compared, "doc_id"), "gram-sets")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     dealt = members.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

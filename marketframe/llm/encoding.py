@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.lexicon import Lexicon, compiled
-from marketframe.llm.shared import shared_folder, slices, texts_of
+from marketframe.llm.shared import shared_folder, slices, staged, texts_of
 from marketframe.llm.subwords import TextEncoder, subwords, words_of
 from marketframe.sources.tables import read_table
 
@@ -54,9 +54,17 @@ def word_counts(docs: DataFrame, longest: int = 64, most_held: int = 500_000) ->
 
 
 def share_lexicon(docs: DataFrame, vocabulary: str, words: int) -> str:
-    """Compile the ``words`` most frequent words and hand the file to all executors; returns its name."""
+    """Compile up to ``words`` most frequent words and hand the file to all executors; returns its name."""
     spark = docs.sparkSession
-    frequent = [r.word for r in word_counts(docs).orderBy(F.desc("n"), "word").limit(words).collect()]
+    # The least count that leaves no more than ``words``, so that only these reach the driver.
+    counts = staged(word_counts(docs).where("n > 1"), "word-counts")
+    total, least = 0, 2
+    for n, of_them in sorted(((r.n, r["count"]) for r in counts.groupBy("n").count().collect()), reverse=True):
+        if total + of_them > words:
+            least = n + 1
+            break
+        total += of_them
+    frequent = [r.word for r in counts.where(F.col("n") >= least).collect()]
     data = compiled(dict(zip(frequent, subwords(vocabulary).encode_words(frequent), strict=True)))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     jvm, path = spark.sparkContext._jvm, f"{shared_folder(spark)}/{name}"

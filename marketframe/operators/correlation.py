@@ -103,6 +103,10 @@ def with_pair_corr(df: DataFrame, left: str, right: str, out: str = "corr") -> D
     return staged.withColumn(out, value).drop("_p", "_n", "_mx", "_my", "_xs", "_ys", "_sxx", "_syy", "_sxy")
 
 
+#: Blocks into which each watchlist is cut to correlate its tickers.
+LIST_BLOCKS = 8
+
+
 def ticker_correlation(members: DataFrame, names=CORR_FEATURES) -> DataFrame:
     """Per watchlist, the full symmetric correlation matrix of its tickers.
 
@@ -112,9 +116,12 @@ def ticker_correlation(members: DataFrame, names=CORR_FEATURES) -> DataFrame:
     with itself is undefined.
     """
     vec = members.select("watchlist", "ticker", F.array(*[F.col(n).cast("double") for n in names]).alias("v"))
-    a = vec.select("watchlist", F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
-    b = vec.select("watchlist", F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))
-    pairs = a.join(b, "watchlist").where(F.col("ticker_a") < F.col("ticker_b"))
+    # Each list is cut into blocks and every two blocks meet in a key of their own, so a long list spreads over many tasks.
+    block = F.pmod(F.xxhash64("ticker"), F.lit(LIST_BLOCKS)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(LIST_BLOCKS - 1))
+    a = vec.select("watchlist", block.alias("i"), F.explode(every).alias("j"), F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
+    b = vec.select("watchlist", F.explode(every).alias("i"), block.alias("j"), F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))
+    pairs = a.join(b, ["watchlist", "i", "j"]).where(F.col("ticker_a") < F.col("ticker_b"))
     upper = with_pair_corr(pairs, "va", "vb")
     both_ways = upper.select(
         "watchlist",
@@ -190,7 +197,8 @@ LEFT JOIN stats s ON s.watchlist = t1.watchlist AND s.ticker_a = t1.ticker AND s
 # ---------------------------------------------------------------------------
 
 PEER_EPS = 1e-9
-PEER_CELLS = 256
+#: Tickers that a cell of the peer search holds on average; the number of cells follows the universe.
+PEER_CELL_ROWS = 16
 
 
 def _bits(mask: Column, k: int) -> list[Column]:
@@ -221,7 +229,7 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _vector_summary(vectors: DataFrame, k: int) -> tuple[list[int], list[float]]:
+def _vector_summary(vectors: DataFrame, k: int) -> tuple[list[int], list[float], int]:
     """One pass over the vectors: the patterns of present features, and the
     first principal axis of the complete standardised vectors.
 
@@ -237,6 +245,7 @@ def _vector_summary(vectors: DataFrame, k: int) -> tuple[list[int], list[float]]
     row = z.agg(
         F.array_sort(F.collect_set("mask")).alias("patterns"),
         F.count_if(complete).alias("n"),
+        F.count("*").alias("tickers"),
         *[F.sum(F.when(complete, F.col("z")[i] * F.col("z")[j])).alias(f"c{i}_{j}") for i in range(k) for j in range(k)],
     ).first()
     if not row["n"]:
@@ -246,10 +255,10 @@ def _vector_summary(vectors: DataFrame, k: int) -> tuple[list[int], list[float]]
         cov = np.array([[row[f"c{i}_{j}"] or 0.0 for j in range(k)] for i in range(k)])
         axis = np.linalg.eigh(cov)[1][:, -1]
     axis = axis - axis.mean()
-    return list(row["patterns"]), (axis / (np.linalg.norm(axis) or 1.0)).tolist()
+    return list(row["patterns"]), (axis / (np.linalg.norm(axis) or 1.0)).tolist(), row["tickers"]
 
 
-def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[float], cells: int = PEER_CELLS) -> DataFrame:
+def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[float], cells: int, peers: int = 5) -> DataFrame:
     """Candidate pairs (ticker_a, ticker_b) that contain every ticker's true top peers.
 
     Tickers are grouped by the positions both sides have: a query with
@@ -259,10 +268,10 @@ def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[
     projection on ``axis``; since a projection never overstates a distance,
     every point within distance r of a query lies within r of it along the
     axis. The first pass joins each query with its own and both neighbouring
-    cells; a query is settled when its fifth nearest candidate lies
+    cells; a query is settled when its last wanted (``peers``-th nearest) candidate lies
     closer than the edge of that band. The second pass joins each unsettled query
-    with every cell within its fifth-nearest distance (or the whole group
-    when the first pass found fewer than five). No pair outside these bands is
+    with every cell within that candidate's distance (or the whole group
+    when the first pass found fewer than ``peers``). No pair outside these bands is
     ever formed.
     """
     bits = _bits(F.col("mask"), k)
@@ -316,22 +325,22 @@ def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[
     band = queries.select("*", F.explode(F.sequence(F.col("home") - 1, F.col("home") + 1)).alias("cell"))
     first = meet(band).withColumn("d", distance()).select("ticker_a", "S", "group_mask", "ticker_b", "d").checkpoint()
     rank = Window.partitionBy("ticker_a", "S", "group_mask").orderBy("d", "ticker_b")
-    fifth = first.withColumn("r", F.row_number().over(rank)).groupBy("ticker_a", "S", "group_mask").agg(
-        F.max(F.when(F.col("r") == 5, F.col("d"))).alias("d5")
+    last = first.withColumn("r", F.row_number().over(rank)).groupBy("ticker_a", "S", "group_mask").agg(
+        F.max(F.when(F.col("r") == peers, F.col("d"))).alias("reach")
     )
     lo = F.when(F.col("home") >= 2, F.col("edges")[F.col("home") - 2]).otherwise(F.lit(float("-inf")))
     hi = F.when(F.col("home") + 1 < F.size("edges"), F.col("edges")[F.col("home") + 1]).otherwise(F.lit(float("inf")))
-    assessed = queries.join(fifth, ["ticker_a", "S", "group_mask"], "left").withColumn(
+    assessed = queries.join(last, ["ticker_a", "S", "group_mask"], "left").withColumn(
         "settled",
-        F.col("d5").isNotNull()
-        & (F.col("pa") - F.col("d5") - PEER_EPS > lo)
-        & (F.col("pa") + F.col("d5") + PEER_EPS < hi),
+        F.col("reach").isNotNull()
+        & (F.col("pa") - F.col("reach") - PEER_EPS > lo)
+        & (F.col("pa") + F.col("reach") + PEER_EPS < hi),
     )
     settled = first.join(
         assessed.where("settled").select("ticker_a", "S", "group_mask"), ["ticker_a", "S", "group_mask"], "left_semi"
     ).select("ticker_a", "ticker_b")
     open_q = assessed.where(~F.col("settled")).withColumn(
-        "radius", F.coalesce(F.col("d5") + PEER_EPS, F.lit(float("inf")))
+        "radius", F.coalesce(F.col("reach") + PEER_EPS, F.lit(float("inf")))
     )
     lowest = F.when(F.col("radius") == float("inf"), F.lit(0)).otherwise(
         F.size(F.filter("edges", lambda e: e <= F.col("pa") - F.col("radius"))))
@@ -357,8 +366,8 @@ def peer_correlation_topk(features: DataFrame, k: int = 5, names=CORR_FEATURES)
         "ticker", "v",
         sum((F.when(F.col("v")[i].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(dims)), F.lit(0)).alias("mask"),
     ).checkpoint()
-    patterns, axis = _vector_summary(vectors, dims)
-    pairs = peer_candidates(vectors, dims, patterns, axis)
+    patterns, axis, tickers = _vector_summary(vectors, dims)
+    pairs = peer_candidates(vectors, dims, patterns, axis, max(2, min(10_000, tickers // PEER_CELL_ROWS)), k)
     va = vectors.select(F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
     vb = vectors.select(F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))
     scored = with_pair_corr(pairs.join(va, "ticker_a").join(vb, "ticker_b"), "va", "vb").where(F.col("corr").isNotNull())

@@ -7,38 +7,16 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars, changepoint, correlation, features, returns, universe
 from marketframe.sources.store import scoped, store_for
-from marketframe.sources.tables import read_table, table_path
-from marketframe.streaming.keyed_ingest import run_keyed_ingest, stream_path
+from marketframe.sources.tables import read_table
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "bar_feed")
 
 
-def _feed_batch(batch: DataFrame):
-    return batch.select(*bars.FEED_COLUMNS), None
-
-
 def clean_bars(spark: SparkSession, tables: str) -> DataFrame:
-    """One current bar per (ticker, bar_date), kept as a stored table that follows the feed.
-
-    The append-only feed is consumed as a checkpointed file stream: each
-    call folds only feed files not seen before into the stored table
-    (newest fetch wins, exactly as :func:`marketframe.operators.bars.clean_bars`),
-    and returns it untouched when nothing is new. Every analytic job reads
-    this table instead of re-deduplicating the whole raw feed.
-    """
-    table = run_keyed_ingest(
-        spark,
-        table_path(tables, "bar_feed"),
-        "clean_bars",
-        _feed_batch,
-        key=("ticker", "bar_date"),
-        order=("fetched_at", "batch_id"),
-        columns=bars.FEED_COLUMNS,
-        sort_within_files=("ticker", "bar_date"),
-    )
-    return bars.without_nan(table)
+    """One current bar per (ticker, bar_date) of the feed as it is now."""
+    return bars.clean_bars(_feed(spark, tables))
 
 
 # -- bar feed -----------------------------------------------------------------
@@ -71,31 +49,9 @@ def price_history(spark: SparkSession, tables: str, symbol: str = "ZQXV") -> Dat
 
 
 def table_scan_buckets(spark: SparkSession, tables: str, buckets=range(1, 10)) -> DataFrame:
-    """Bucket-restricted scan over the feed kept in a ``bucket=<n>`` layout.
-
-    The layout is maintained by a file-to-file stream over the append-only
-    feed (``availableNow`` trigger, checkpointed): each call adds exactly the
-    feed files not yet laid out, so the layout follows a growing feed
-    without rewriting what is already there, and a run killed half-way is
-    finished by the next one. Reads then touch only the folders of the
-    chosen buckets (partition pruning).
-    """
-    store = store_for(spark)
-    root = f"{store.root}/{scoped('bar_feed_by_bucket', tables)}"
-    source = table_path(tables, "bar_feed")
-    schema = spark.read.parquet(source).schema
-    query = (
-        spark.readStream.schema(schema)
-        .parquet(stream_path(spark, source))
-        .writeStream.format("parquet")
-        .partitionBy("bucket")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/data")
-    )
-    query.awaitTermination()
-    layout = spark.read.schema(schema).parquet(f"{root}/data")
-    return bars.table_scan_buckets(layout, buckets)
+    """Feed rows of the chosen buckets. The filter reaches the Parquet scan, which
+    skips row groups, or whole folders where the feed is partitioned by bucket."""
+    return bars.table_scan_buckets(_feed(spark, tables), buckets)
 
 
 # -- growth features ----------------------------------------------------------
@@ -253,6 +209,16 @@ def ticker_correlation(spark: SparkSession, tables: str) -> DataFrame:
     return correlation.ticker_correlation(members)
 
 
+def period_growth_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-watchlist correlation matrices over the period growth rates instead of the summary features."""
+    periods = range(1, features.GrowthSpec(52).periods + 1)
+    growth = period_growth(spark, tables).groupBy("ticker").pivot("period", list(periods)).agg(F.first("growth_pct"))
+    growth = growth.select("ticker", *[F.col(str(p)).alias(f"growth_{p}") for p in periods])
+    members = symbol_resolution(spark, tables).select("watchlist", F.col("resolved").alias("ticker")).distinct().join(growth, "ticker")
+    stored = store_for(spark).replace(members, scoped("watchlist_growth", tables))
+    return correlation.ticker_correlation(stored, [f"growth_{p}" for p in periods])
+
+
 # -- across tables -------------------------------------------------------------
 
 def industry_growth_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,16 +48,27 @@ class Node:
 
 def _text(node: Node) -> str:
     out: list[str] = []
+    stack = node.children[::-1]
+    while stack:
+        child = stack.pop()
+        if isinstance(child, str):
+            out.append(child)
+        else:
+            stack.extend(child.children[::-1])
+    return "".join(out)
 
-    def walk(n: Node):
-        for c in n.children:
-            if isinstance(c, str):
-                out.append(c)
-            else:
-                walk(c)
 
-    walk(node)
-    return "".join(out)
+# Elements whose end tag may be left out: the start tags that end them, and the elements this doesn't reach beyond.
+_CELLS = ({"td", "th", "tr", "tbody", "tfoot"}, {"table"})
+_CLOSED_BY = {
+    "td": _CELLS,
+    "th": _CELLS,
+    "tr": ({"tr", "tbody", "tfoot"}, {"table"}),
+    "li": ({"li"}, {"ul", "ol"}),
+    "option": ({"option", "optgroup"}, {"select"}),
+    "p": (set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()), {"td", "th", "button", "table"}),
+}
+_SCOPES = {tag: {name for name, (enders, _) in _CLOSED_BY.items() if tag in enders} for tag in set().union(*(e for e, _ in _CLOSED_BY.values()))}
 
 
 class _TreeBuilder(HTMLParser):
@@ -66,7 +77,19 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.current = self.root
 
+    def close_omitted(self, tag):
+        """End the open elements that ``tag`` ends by itself, innermost container first."""
+        ended = _SCOPES.get(tag, ())
+        node = self.current
+        while ended and node is not self.root:
+            if node.tag in ended:
+                self.current = node.parent
+            elif any(node.tag in _CLOSED_BY[name][1] for name in ended):
+                return
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self.close_omitted(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.current)
         self.current.children.append(node)
         if tag not in _VOID:

@@ -44,21 +44,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def source_state(spark: SparkSession, path: str) -> str:
-    """File count, total bytes and modification time of ``path``, as one string.
-
-    One metadata request: an append-only input that gained a file shows a
-    different state, so an unchanged state means there is nothing to ingest.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return ""
-    summary = fs.getContentSummary(p)
-    return f"{summary.getFileCount()}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
-
-
 def source_slug(path: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
 
@@ -84,29 +69,22 @@ def run_keyed_ingest(
     columns,
     store: TableStore | None = None,
     max_files_per_trigger: int = 100,
-    sort_within_files=None,
 ) -> DataFrame:
     """Consume every available file of ``source`` and return the compacted keyed table.
 
     ``parse`` turns a micro-batch of input rows into (rows, rejects);
     rejects may be None when the input has nothing to quarantine. When no
     new batch arrived since the last compaction the stored table is
-    returned as it is, without rewriting it. ``sort_within_files`` orders
-    the rows inside each written file (no extra shuffle), which makes the
-    Parquet statistics of those columns selective for later filters.
+    returned as it is, without rewriting it. A file is read
+    once, whatever its age; files are known by their path, so new payloads
+    must arrive in new files.
     """
     store = store or store_for(spark)
     slug = source_slug(source)
     delta, quarantine, table = f"{name}/{slug}/delta", f"{name}/{slug}/quarantine", f"{name}/{slug}/table"
     checkpoint = f"{store.root}/{name}/{slug}/_checkpoint"
     frontier_name = f"{name}/{slug}/frontier"
-    # Taken before the stream runs: a file arriving meanwhile changes the
-    # state, so the next call ingests it.
-    state = source_state(spark, source)
     current, frontier = store.read(table), store.read(frontier_name)
-    if current is not None and frontier is not None and "source_state" in frontier.columns:
-        if frontier.first()["source_state"] == state:
-            return current.select(*columns)
     schema = spark.read.parquet(source).schema
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -127,6 +105,8 @@ def run_keyed_ingest(
     query = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # By default the source skips files over a week older than the newest it has seen.
+        .option("maxFileAge", "36500d")
         .parquet(stream_path(spark, source))
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -150,26 +130,13 @@ def run_keyed_ingest(
         last = frontier.select("written_at", "epoch").first()
         newer = deltas.where((F.col("written_at") > F.lit(last[0])) | (F.col("epoch") > F.lit(last[1])))
         if newer.isEmpty():
-            _record_frontier(spark, store, frontier_name, last[0], last[1], state)
             return current.select(*columns)
         pending = current.unionByName(newer)
     reached = newer.agg(F.max("written_at").alias("written_at"), F.max("epoch").alias("epoch")).first()
     compacted = reduce_latest(pending, key, order, tuple(columns) + ("epoch", "written_at"))
-    if sort_within_files:
-        compacted = compacted.sortWithinPartitions(*sort_within_files)
     stored = store.replace(compacted.select(*columns, "epoch", "written_at"), table)
     # Recorded after the table: a run stopped in between folds the same
     # batches again next time, which changes nothing.
     mark = [max(x for x in (reached[0], last[0]) if x is not None), max(x for x in (reached[1], last[1]) if x is not None)]
-    _record_frontier(spark, store, frontier_name, mark[0], mark[1], state)
+    store.replace(spark.createDataFrame([tuple(mark)], "written_at timestamp_ntz, epoch bigint"), frontier_name)
     return stored.select(*columns)
-
-
-def _record_frontier(spark: SparkSession, store: TableStore, name: str, written_at, epoch, state: str) -> None:
-    row = [(written_at, epoch, state)]
-    store.replace(spark.createDataFrame(row, "written_at timestamp_ntz, epoch bigint, source_state string"), name)
-
-
-def read_quarantine(spark: SparkSession, source: str, name: str, store: TableStore | None = None) -> DataFrame | None:
-    store = store or store_for(spark)
-    return store.read(f"{name}/{source_slug(source)}/quarantine")

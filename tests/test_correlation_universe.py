@@ -107,3 +107,30 @@ def test_peer_topk_matches_brute_force_with_missing_values(spark):
     lookup = {g[:3]: g[3] for g in got}
     for e in expected:
         assert lookup[e[:3]] == pytest.approx(e[3], abs=1e-12)
+
+
+def test_correlation_over_period_growth(spark):
+    """Two tickers move alike, one against them, one not at all."""
+    rows = [("w", "UP", 1.0, 2.0, 3.0), ("w", "UP2", 10.0, 20.0, 30.0), ("w", "DOWN", 3.0, 2.0, 1.0), ("w", "FLAT", 5.0, 5.0, 5.0)]
+    members = spark.createDataFrame(rows, "watchlist string, ticker string, growth_1 double, growth_2 double, growth_3 double")
+    found = {(r.ticker_a, r.ticker_b): r["corr"] for r in correlation.ticker_correlation(members, ["growth_1", "growth_2", "growth_3"]).collect()}
+    assert len(found) == 16
+    assert abs(found["UP", "UP2"] - 1) < 1e-12 and abs(found["DOWN", "UP"] + 1) < 1e-12
+    assert found["FLAT", "UP"] is None and found["FLAT", "FLAT"] is None and found["UP", "UP"] == 1
+
+
+def test_peers_equal_all_pairs_beyond_five(spark):
+    """Enough tickers for the search to prune, and more peers than the usual five."""
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((40, 8))
+    x = centres[rng.integers(0, 40, 1200)] + 0.2 * rng.standard_normal((1200, 8))
+    names = [f"T{i:04d}" for i in range(len(x))]
+    features = spark.createDataFrame([(n, *map(float, v)) for n, v in zip(names, x)], ["ticker", *correlation.CORR_FEATURES])
+    got = {(r.ticker_a, r.ticker_b) for r in correlation.peer_correlation_topk(features, 10).collect()}
+    z = x - x.mean(axis=1, keepdims=True)
+    z /= np.linalg.norm(z, axis=1, keepdims=True)
+    similar = z @ z.T
+    np.fill_diagonal(similar, -2)
+    assert got == {(names[i], names[j]) for i, row in enumerate(similar) for j in np.argsort(-row)[:10]}

@@ -161,3 +161,13 @@ def test_company_snapshot_latest_takes_the_newest_page(spark):
     latest = {r["ticker"]: r for r in pages.company_snapshot_latest(pages.company_snapshot_typed(df)).collect()}
     assert {t: r["page_id"] for t, r in latest.items()} == {"T": 3, "U": 5}
     assert latest["T"]["fetched_at"] == t1 and list(latest["T"].asDict()) == list(pages.LATEST_SNAPSHOT_COLUMNS)
+
+
+def test_omitted_end_tags_and_deep_pages():
+    """Cells, rows and paragraphs end where the next one starts; depth is no limit."""
+    from marketframe.sources.html import parse
+
+    table = parse("<table><tr><td>a<td>b<td>c<tr><td>d<table><tr><td>e</table>f</table>")
+    assert [n.text() for n in table.iter() if n.tag == "td"] == ["a", "b", "c", "def", "e"]
+    assert [n.text() for n in parse("<p>x<p>y<div>z</div>").iter() if n.tag == "p"] == ["x", "y"]
+    assert parse("<p>q" * 5000).text() == "q" * 5000 and parse("<b>q" * 5000).text() == "q" * 5000

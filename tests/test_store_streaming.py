@@ -73,44 +73,49 @@ def test_stream_restart_gives_the_same_table(spark):
     assert_same(run(), expected)
 
 
-def test_bucket_layout_follows_an_appended_feed(spark, sf001):
-    from marketframe.plans import analytics
-
+def _feed_folder(spark, feed) -> str:
     tables = tempfile.mkdtemp(prefix="feed-folder-")
-    feed = spark.read.parquet(f"{sf001}/bar_feed.parquet")
-    # The runs of 2025 land first, the runs of 2026 are appended later.
-    first, later = feed.where("fetched_at < '2026-01-01'"), feed.where("fetched_at >= '2026-01-01'")
-    first.write.parquet(f"{tables}/bar_feed.parquet")
-
-    def expected(df):
-        return df.where("bucket BETWEEN 1 AND 9").count()
+    feed.write.parquet(f"{tables}/bar_feed.parquet")
+    return tables
 
-    assert analytics.table_scan_buckets(spark, tables).count() == expected(first)
-    # A second run over an unchanged feed adds nothing.
-    assert analytics.table_scan_buckets(spark, tables).count() == expected(first)
-    later.write.mode("append").parquet(f"{tables}/bar_feed.parquet")
-    scanned = analytics.table_scan_buckets(spark, tables, buckets=[2, 3])
-    assert scanned.count() == feed.where("bucket IN (2, 3)").count()
-    assert analytics.table_scan_buckets(spark, tables).exceptAll(feed.where("bucket BETWEEN 1 AND 9")).count() == 0
 
-
-def test_clean_table_follows_an_appended_feed(spark, sf001):
+def test_clean_bars_and_bucket_scan_follow_the_feed(spark, sf001):
+    """A replaced feed and an added file with an old modification time both show at once."""
     from marketframe.operators import bars
     from marketframe.plans import analytics
-    from marketframe.streaming.keyed_ingest import source_slug
 
-    tables = tempfile.mkdtemp(prefix="feed-folder-")
     feed = spark.read.parquet(f"{sf001}/bar_feed.parquet")
-    # The runs of 2025 land first, the runs of 2026 are appended later.
-    first, later = feed.where("fetched_at < '2026-01-01'"), feed.where("fetched_at >= '2026-01-01'")
-    first.write.parquet(f"{tables}/bar_feed.parquet")
-    assert analytics.clean_bars(spark, tables).exceptAll(bars.clean_bars(first)).count() == 0
-    later.write.mode("append").parquet(f"{tables}/bar_feed.parquet")
-    stored = analytics.clean_bars(spark, tables)
-    expected = bars.clean_bars(spark.read.parquet(f"{tables}/bar_feed.parquet"))
-    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
-    # Nothing new: the stored table is returned without a new version.
-    name = f"clean_bars/{source_slug(f'{tables}/bar_feed.parquet')}/table"
-    before = store_for(spark).versions(name)
-    analytics.clean_bars(spark, tables).count()
-    assert store_for(spark).versions(name) == before
+    half = feed.where("pmod(hash(ticker), 2) = 0")
+    tables = _feed_folder(spark, feed)
+    path = f"{tables}/bar_feed.parquet"
+
+    def assert_current():
+        now = spark.read.parquet(path)
+        clean, expected = analytics.clean_bars(spark, tables), bars.clean_bars(now)
+        assert clean.count() == expected.count() and clean.exceptAll(expected).count() == 0
+        assert analytics.table_scan_buckets(spark, tables).count() == now.where("bucket between 1 and 9").count()
+
+    assert_current()
+    half.write.mode("overwrite").parquet(path)
+    assert_current()
+    before = set(os.listdir(path))
+    feed.where("pmod(hash(ticker), 2) = 1").write.mode("append").parquet(path)
+    for name in set(os.listdir(path)) - before:
+        os.utime(os.path.join(path, name), (1_000_000_000, 1_000_000_000))
+    assert_current()
+    assert analytics.clean_bars(spark, tables).select("ticker").distinct().count() == feed.select("ticker").distinct().count()
+
+
+def test_stream_reads_a_late_file_with_an_old_modification_time(spark):
+    base = data_dir("odd")
+    folder, staging = _split_payloads(base, 2), tempfile.mkdtemp(prefix="payload-stream-")
+    store = store_for(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    for age, name in enumerate(sorted(os.listdir(folder))):
+        copied = os.path.join(staging, name)
+        with open(os.path.join(folder, name), "rb") as source, open(copied, "wb") as target:
+            target.write(source.read())
+        if age:
+            os.utime(copied, (1_000_000_000, 1_000_000_000))
+        rows = run_keyed_ingest(spark, staging, "bars", stream_jobs._parse_price_batch, ("ticker", "bar_date"),
+                                ("fetched_at", "payload_id"), stream_jobs.BAR_STREAM_COLUMNS, store=store)
+    assert_same(rows, duck(base, stream_jobs.BAR_STREAM_INGEST_SQL))

@@ -101,7 +101,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
             spans = pa.array(runs, pa.list_(pa.struct([("line", pa.int64()), ("lines", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string()), pa.array(removed, pa.int64()), spans], ["doc_id", "text", "removed_lines", "removed_runs"])
 
-    return texts.join(staged(by_doc, "line-copies"), "doc_id", "left").mapInArrow(delete, "doc_id long, text string, removed_lines long, removed_runs array<struct<line:long,lines:long>>")
+    # The copies grow with the corpus, so they are never broadcast: texts move once at every size.
+    return texts.join(staged(by_doc, "line-copies").hint("merge"), "doc_id", "left").mapInArrow(delete, "doc_id long, text string, removed_lines long, removed_runs array<struct<line:long,lines:long>>")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,8 +23,8 @@ from marketframe.sources.tables import read_table
 
 
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without those that ``judged`` doesn't keep. Few go, so their ids are the small side."""
-    rejected = staged(judged.where("not kept").select("doc_id").distinct(), "rejected")
+    """``docs`` without those that ``judged`` doesn't keep. Their ids grow with the corpus, so they are never broadcast."""
+    rejected = staged(judged.where("not kept").select("doc_id").distinct(), "rejected").hint("merge")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -34,8 +34,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, deduplicate(docs, new_index(spark)))
+    """One document of each text, and one row of a document that is listed repeatedly."""
+    kept = _without(docs, deduplicate(docs, new_index(spark)))
+    repeated = staged(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated").hint("merge")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

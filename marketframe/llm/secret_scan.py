@@ -112,7 +112,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path_col: str | Non
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret of ``found`` replaced by ``mark``; all columns stay."""
     secrets = found.where("is_secret").groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.sort_array(F.collect_set("found"), asc=False).alias("_secrets"))
-    joined = docs.join(staged(secrets, "secrets"), F.col("doc_id") == F.col("_secret_doc"), "left")
+    joined = docs.join(staged(secrets, "secrets").hint("merge"), F.col("doc_id") == F.col("_secret_doc"), "left")
     clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
 

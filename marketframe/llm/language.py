@@ -79,7 +79,7 @@ def fit_text_model(rows: DataFrame, languages: list[str], training_rows: int = 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(BUCKETS * len(languages), np.int64)
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, 1 << 20):
             language = np.array([languages.index(x) for x in batch.column(1).to_pylist()], np.int64)
             bucket, owner = trigram_buckets(batch.column(0))
             held += np.bincount(bucket * len(languages) + language[owner], minlength=len(held))
@@ -97,7 +97,7 @@ def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
     """Adds to each document ``trigrams`` and ``likelihood``, its text's log-likelihood in each language."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, 1 << 20):
             bucket, owner = trigram_buckets(batch.column(1))
             n = np.bincount(owner, minlength=batch.num_rows)
             sums = np.stack([np.bincount(owner, model[bucket, k], batch.num_rows) for k in range(model.shape[1])], axis=1)

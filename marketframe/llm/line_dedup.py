@@ -29,9 +29,9 @@ def ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     common line is one row in the sort.
     """
     shared = suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1").drop("n")
-    order = staged(shared.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
+    order = staged(shared.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()), "line-ranks")
     later = F.struct("doc_id", "line") != F.col("first")
-    return staged(suffixes.join(order, list(keys)).select("doc_id", "line", "rank", later.alias("later")), "suffixes")
+    return staged(suffixes.join(order, list(keys)).select("doc_id", "line", F.col("place").alias("rank"), later.alias("later")), "suffixes")
 
 
 def later_copies(docs: DataFrame) -> DataFrame:

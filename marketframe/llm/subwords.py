@@ -184,7 +184,7 @@ class TextEncoder:
     ``most_words`` bounds the memory only: a full memory starts anew.
     """
 
-    def __init__(self, encode_new, most_words: int = 800_000):
+    def __init__(self, encode_new, most_words: int = 400_000):
         self.encode_new, self.most_words, self.known = encode_new, most_words, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -27,7 +27,7 @@ def root_symbol(c: ColumnOrName) -> Column:
 
 def clean_item_name(c: ColumnOrName) -> Column:
     """Remove every character that is not a Unicode letter, digit or underscore."""
-    return F.regexp_replace(_col(c), r"(?U)[^\w]", "")
+    return F.regexp_replace(_col(c), r"[^\p{L}\p{Nd}_]", "")
 
 
 def normalise_symbol(c: ColumnOrName) -> Column:

@@ -7,9 +7,24 @@ from pyspark.sql import functions as F
 
 LATEST_KEY = ("ticker", "kind", "period_date", "item")
 
-# A wide table gets one column per distinct item; past this many the
-# layout is not a table any more but a sparse map, and the job refuses.
-MAX_WIDE_ITEMS = 2000
+# Columns of the wide tables: the cleaned item names that each kind of statement usually reports.
+STATEMENT_COLUMNS = {
+    "income": (
+        "Revenue", "RevenueGrowth", "CostofRevenue", "GrossProfit", "GrossMargin", "RDExpenses", "SGAExpense",
+        "OperatingExpenses", "OperatingIncome", "InterestExpense", "EarningsbeforeTax", "IncomeTaxExpense",
+        "NetIncome", "EPS", "EPSDiluted", "DividendperShare",
+    ),
+    "balance-sheet": (
+        "Cashandcashequivalents", "Shortterminvestments", "Receivables", "Inventories", "Totalcurrentassets",
+        "PropertyPlantEquipmentNet", "GoodwillandIntangibleAssets", "Totalassets", "Payables", "Shorttermdebt",
+        "Totalcurrentliabilities", "Longtermdebt", "Totaldebt", "Totalliabilities", "Totalshareholdersequity",
+    ),
+    "cash-flow": (
+        "DepreciationAmortization", "Stockbasedcompensation", "OperatingCashFlow", "CapitalExpenditure",
+        "Acquisitionsanddisposals", "InvestingCashflow", "Issuancerepaymentofdebt", "Dividendpayments",
+        "FinancingCashFlow", "NetcashflowChangeincash", "FreeCashFlow",
+    ),
+}
 
 
 def statement_latest(items: DataFrame) -> DataFrame:
@@ -39,19 +54,19 @@ def upsert_latest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
 
 
 def statement_table(latest: DataFrame, kind: str | None = None, items=None) -> DataFrame:
-    """Wide statement table: a row per (ticker, kind, period_date), a column per item.
+    """Wide statement table: a row per (ticker, kind, period_date), a column per usual item.
 
     ``kind`` restricts it to one statement kind (and drops the ``kind``
-    column); by default every kind is kept. ``items`` fixes the columns; by
-    default they are the distinct items present (a small vocabulary,
-    checked against ``MAX_WIDE_ITEMS``). Items a kind does not report are
-    NULL in its rows.
+    column); by default every kind is kept. ``items`` names the columns
+    (default: ``STATEMENT_COLUMNS`` of the kind or of all kinds), NULL where
+    a statement lacks the item. Whatever else was reported is in the map
+    ``other_items``, however many items there are.
     """
     rows = latest if kind is None else latest.where(F.col("kind") == kind)
     if items is None:
-        names = [r["item"] for r in rows.select("item").distinct().orderBy("item").limit(MAX_WIDE_ITEMS + 1).collect()]
-        if len(names) > MAX_WIDE_ITEMS:
-            raise ValueError(f"more than {MAX_WIDE_ITEMS} distinct statement items")
-        items = names
+        kinds = STATEMENT_COLUMNS if kind is None else [kind]
+        items = [item for k in kinds for item in STATEMENT_COLUMNS[k]]
     keys = ["ticker", "period_date"] if kind is not None else ["ticker", "kind", "period_date"]
-    return rows.groupBy(*keys).pivot("item", list(items)).agg(F.first("value"))
+    columns = [F.max(F.when(F.col("item") == item, F.col("value"))).alias(item) for item in items]
+    other = F.when(~F.col("item").isin(*items), F.struct("item", "value"))
+    return rows.groupBy(*keys).agg(*columns, F.map_from_entries(F.collect_list(other)).alias("other_items"))

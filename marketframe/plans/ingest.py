@@ -203,3 +203,18 @@ def statement_latest(spark: SparkSession, tables: str) -> DataFrame:
 def statement_table(spark: SparkSession, tables: str, kind: str | None = None) -> DataFrame:
     """Wide statements of every kind (or of one ``kind``), latest values."""
     return statements.statement_table(_latest(spark, tables), kind)
+
+
+def income_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """Wide income statements, a row per ticker and period."""
+    return statement_table(spark, tables, "income")
+
+
+def balance_sheets(spark: SparkSession, tables: str) -> DataFrame:
+    """Wide balance sheets, a row per ticker and period."""
+    return statement_table(spark, tables, "balance-sheet")
+
+
+def cash_flow_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """Wide cash-flow statements, a row per ticker and period."""
+    return statement_table(spark, tables, "cash-flow")

@@ -83,7 +83,10 @@ def listing_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def listing_page_plan(spark: SparkSession, tables: str) -> DataFrame:
-    return page_ops.listing_page_plan(_listing_pages(spark, tables))
+    """Listing pages to fetch; letters without a usable pager go to their own stored table."""
+    pages = _listing_pages(spark, tables)
+    store_for(spark).replace(page_ops.listing_plan_rejects(pages), scoped("listing_plan_rejects", tables))
+    return page_ops.listing_page_plan(pages)
 
 
 def universe_refresh(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Parsing fetched API payloads: daily bars, sector performance, statements.
 
-Each parser reads the JSON body once with ``from_json`` and an explicit
-schema. A corrupt-record column tells malformed bodies apart from valid
-objects that lack the data key, so every payload gets exactly one
-outcome: rows, or a reject reason, first that applies:
+Each parser reads the JSON body with ``from_json`` and a schema that goes
+only as deep as the data key; bars, horizons and statement records are read
+from their own texts afterwards, so an odd one costs only itself. A
+corrupt-record column tells malformed bodies apart from valid objects that
+lack the data key, so every payload gets exactly one outcome: rows, or a
+reject reason, first that applies:
 
 ``http_status`` (not 200), ``empty_body`` (NULL or blank), ``bad_json``
 (unparsable, or not an object of the expected shape) and ``no_data``
@@ -57,13 +59,38 @@ def _quoted(name: str) -> str:
     return f"`{name}`"
 
 
-def _parse(body: Column, schema: str) -> Column:
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+# A JSON string (kept whole), or a number outside strings.
+STRING_OR_NUMBER = (
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+    r"|(?<![\w.+-])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?![\w.+-])"
+)
+
+
+def numbers_as_text(body: Column) -> Column:
+    """The JSON body with its numbers put in quotes, so that their digits stay as written.
+
+    The mark U+0001 can't occur in valid JSON: each number gets one on either
+    side, each string two after it, which go away again.
+    """
+    marked = F.regexp_replace(body, STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    quoted = F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+    return F.when(body.rlike(r"[:,\[]\s*-?\d"), quoted).otherwise(body)
+
+
+def _parse(body: Column, fields: str) -> Column:
+    """Struct of ``body`` (with ``fields``), ``complete`` and the corrupt record.
+
+    ``from_json`` ignores what follows the first value. Inside an outer object
+    with a last key, text after the body's closing brace shows.
+    """
+    whole = F.concat(F.lit('{"body":'), numbers_as_text(body), F.lit(',"complete":true}'))
+    schema = f"struct<body: struct<{fields}>, complete: boolean, {CORRUPT}: string>"
+    return F.from_json(whole, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def _reason(status: Column | None, body: Column, parsed: Column, has_data: Column) -> Column:
     blank = body.isNull() | (F.trim(body) == "")
-    corrupt = parsed.isNull() | parsed[CORRUPT].isNotNull()
+    corrupt = parsed["body"].isNull() | parsed["complete"].isNull() | parsed[CORRUPT].isNotNull()
     chain = F.when(F.lit(False), F.lit(None))
     if status is not None:
         chain = F.when(F.coalesce(status != 200, F.lit(True)), F.lit("http_status"))
@@ -74,9 +101,13 @@ def _reason(status: Column | None, body: Column, parsed: Column, has_data: Colum
     )
 
 
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def to_number(text: Column) -> Column:
-    """Text read as a double; '', NULL or unreadable text gives NULL."""
-    return (F.trim(text)).try_cast("double")
+    """Text read as a double; '', NULL or anything but a plain decimal number gives NULL."""
+    number = F.trim(text)
+    return F.when(number.rlike(PLAIN_NUMBER), number.try_cast("double"))
 
 
 def to_integer(text: Column) -> Column:
@@ -87,22 +118,24 @@ def to_integer(text: Column) -> Column:
 # Daily bars
 # ---------------------------------------------------------------------------
 
-def price_payload_outcomes(payloads: DataFrame, fields: dict[str, str] = PRICE_FIELDS) -> DataFrame:
-    """Each price payload with its parsed ``series`` map and a reject ``reason``."""
-    bar = ", ".join(f"{_quoted(k)}: string" for k in fields)
-    schema = f"struct<series: map<string, struct<{bar}>>, {CORRUPT}: string>"
-    parsed = payloads.select("*", _parse(F.col("body"), schema).alias("p"))
-    reason = _reason(F.col("http_status"), F.col("body"), F.col("p"), F.col("p.series").isNotNull())
+def price_payload_outcomes(payloads: DataFrame) -> DataFrame:
+    """Each price payload with its ``series`` (date key to the bar's JSON text) and a reject ``reason``."""
+    parsed = payloads.select("*", _parse(F.col("body"), "series: map<string, string>").alias("p"))
+    reason = _reason(F.col("http_status"), F.col("body"), F.col("p"), F.col("p.body.series").isNotNull())
     return parsed.select(
-        "payload_id", "ticker", "batch_id", "fetched_at", reason.alias("reason"), F.col("p.series").alias("series")
+        "payload_id", "ticker", "batch_id", "fetched_at", reason.alias("reason"), F.col("p.body.series").alias("series")
     )
 
 
 def price_bars(outcomes: DataFrame, fields: dict[str, str] = PRICE_FIELDS) -> DataFrame:
-    """One typed bar per usable payload and parsable date key; nothing deduplicated."""
+    """One typed bar per usable payload and parsable date key; nothing deduplicated.
+
+    A date whose value isn't an object gives a bar without figures.
+    """
+    schema = ", ".join(f"{_quoted(k)} string" for k in fields)
     rows = outcomes.where(F.col("reason").isNull()).select(
-        "payload_id", "ticker", "batch_id", "fetched_at", F.explode("series").alias("day", "v")
-    )
+        "payload_id", "ticker", "batch_id", "fetched_at", F.explode("series").alias("day", "bar")
+    ).withColumn("v", F.from_json("bar", schema))
     values = []
     for key, column in fields.items():
         text = F.col("v")[key]
@@ -133,19 +166,22 @@ def payload_rejects(outcomes: DataFrame, source: str, id_column: str, ticker: Co
 # ---------------------------------------------------------------------------
 
 def sector_payload_outcomes(payloads: DataFrame, horizons: dict[str, str] = SECTOR_HORIZONS) -> DataFrame:
-    fields = ", ".join(f"{_quoted(k)}: map<string, string>" for k in horizons)
-    schema = f"struct<{fields}, {CORRUPT}: string>"
-    parsed = payloads.select("*", _parse(F.col("body"), schema).alias("p"))
-    any_horizon = F.lit(False)
-    for k in horizons:
-        any_horizon = any_horizon | F.col(f"p.{_quoted(k)}").isNotNull()
-    reason = _reason(F.col("http_status"), F.col("body"), F.col("p"), any_horizon)
+    """Each snapshot with its horizons (sector to text, in ``p``) and a reject ``reason``.
+
+    A horizon that isn't an object counts as absent.
+    """
+    fields = ", ".join(f"{_quoted(k)}: string" for k in horizons)
+    parsed = payloads.select("*", _parse(F.col("body"), fields).alias("parsed"))
+    maps = [F.from_json(F.col(f"parsed.body.{_quoted(k)}"), "map<string, string>").alias(k) for k in horizons]
+    parsed = parsed.withColumn("p", F.struct(*maps))
+    any_horizon = F.coalesce(*[F.col(f"p.{_quoted(k)}") for k in horizons]).isNotNull()
+    reason = _reason(F.col("http_status"), F.col("body"), F.col("parsed"), any_horizon)
     return parsed.select("snapshot_id", "fetched_at", reason.alias("reason"), "p")
 
 
 def percent_value(text: Column) -> Column:
     """'-1.23%' gives -1.23; 'N/A', other text or NULL gives NULL."""
-    return (F.regexp_replace(F.trim(text), "%$", "")).try_cast("double")
+    return to_number(F.regexp_replace(F.trim(text), "%$", ""))
 
 
 def sector_rows(outcomes: DataFrame, horizons: dict[str, str] = SECTOR_HORIZONS) -> DataFrame:
@@ -168,12 +204,12 @@ def sector_rows(outcomes: DataFrame, horizons: dict[str, str] = SECTOR_HORIZONS)
 # ---------------------------------------------------------------------------
 
 def statement_outcomes(payloads: DataFrame) -> DataFrame:
-    schema = f"struct<financials: array<map<string, string>>, {CORRUPT}: string>"
-    parsed = payloads.select("*", _parse(F.col("body"), schema).alias("p"))
-    reason = _reason(F.col("http_status"), F.col("body"), F.col("p"), F.col("p.financials").isNotNull())
+    """Each statement payload with its ``financials`` (one JSON text per record) and a reject ``reason``."""
+    parsed = payloads.select("*", _parse(F.col("body"), "financials: array<string>").alias("p"))
+    reason = _reason(F.col("http_status"), F.col("body"), F.col("p"), F.col("p.body.financials").isNotNull())
     return parsed.select(
         "payload_id", "ticker", "kind", "batch_id", "fetched_at", reason.alias("reason"),
-        F.col("p.financials").alias("financials"),
+        F.col("p.body.financials").alias("financials"),
     )
 
 
@@ -181,11 +217,12 @@ def statement_records(outcomes: DataFrame) -> DataFrame:
     """One row per reported period of a usable statement payload.
 
     ``items`` keeps every key but ``date`` exactly as written, values as text
-    (JSON null stays NULL). An empty ``financials`` array gives no rows.
+    (JSON null stays NULL). An empty ``financials`` array gives no rows, and
+    an element that isn't an object a record without date and items.
     """
     rows = outcomes.where(F.col("reason").isNull()).select(
-        "payload_id", "ticker", "kind", "fetched_at", F.posexplode("financials").alias("position", "rec")
-    )
+        "payload_id", "ticker", "kind", "fetched_at", F.posexplode("financials").alias("position", "text")
+    ).withColumn("rec", F.coalesce(F.from_json("text", "map<string, string>"), F.create_map().cast("map<string, string>")))
     return rows.select(
         "payload_id", "ticker", "kind",
         F.col("position").cast("int").alias("position"),
@@ -296,7 +333,7 @@ STATEMENT_ITEMS_SQL = f"""
 WITH recs AS ({STATEMENT_RECORDS_SQL}),
 kv AS (SELECT payload_id, ticker, kind, position, period_date, fetched_at, i.key AS raw_item,
               json_extract_string(i.value, '$') AS txt,
-              regexp_replace(i.key, '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS item
+              regexp_replace(i.key, '[^\\p{{L}}\\p{{Nd}}_]', '', 'g') AS item
        FROM recs, json_each(recs.rec) AS i WHERE i.key <> 'date'),
 bad AS (SELECT payload_id, position FROM kv GROUP BY payload_id, position HAVING count(DISTINCT item) < count(*))
 SELECT payload_id, ticker, kind, position, period_date, item, raw_item, TRY_CAST(trim(txt) AS DOUBLE) AS value

@@ -114,6 +114,8 @@ def test_listing_plan_and_rows(spark):
     ])
     plan = sorted((r["letter"], r["page_no"], r["last_page"]) for r in pages.listing_page_plan(df).collect())
     assert plan == [("A", 0, 3), ("A", 1, 3), ("A", 2, 3), ("C", 0, 1)]
+    rejects = {(r["letter"], r["reason"]) for r in pages.listing_plan_rejects(df).collect()}
+    assert rejects == {(r["letter"], "no_pager") for r in df.select("letter").distinct().collect() if r["letter"] not in "AC"}
     rows = pages.listing_extract(df).collect()
     a_rows = sorted((r["row_no"], r["ticker"], r["company_name"]) for r in rows if r["letter"] == "A")
     assert len(a_rows) == 12 and a_rows[0] == (1, "A00", "Name & Co 0")

@@ -47,6 +47,22 @@ def test_price_round_trip_and_rejects(spark):
     assert sparse["open"] is None and sparse["close"] == 3.25 and sparse["volume"] is None and sparse["high"] is None
 
 
+def test_one_odd_bar_costs_only_itself(spark):
+    # Made-up payloads with an odd bar, units after a number, text after the body and a JSON number.
+    bodies = [
+        '{"series": {"2026-01-02": "N/A", "2026-01-01": {"open": "12d", "high": 1234567890123.50, "close": "3"}}}',
+        '{"series": {"2026-01-02": {"close": "1"}}} trailing',
+        '{"series": {"2026-01-02": {"close": "1"}}}}',
+        '[{"series": {}}]',
+        '{"series": {"2026-01-02": {"close": 01}}}',
+    ]
+    outcomes = P.price_payload_outcomes(spark.createDataFrame([(i, "X", 7, T0, 200, b) for i, b in enumerate(bodies)], PAYLOAD_SCHEMA))
+    reasons = {r["payload_id"]: r["reason"] for r in outcomes.collect()}
+    assert reasons == {0: None, 1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json"}
+    got = {r["bar_date"].day: (r["open"], r["high"], r["close"]) for r in P.price_bars(outcomes).collect()}
+    assert got == {2: (None, None, None), 1: (None, 1234567890123.5, 3.0)}
+
+
 def test_upsert_and_append_semantics(spark):
     key_cols = "ticker string, bar_date date, open double, high double, low double, close double, " \
                "adjusted_close double, volume long, dividend_amount double, split_coefficient double, fetched_at timestamp_ntz"
@@ -104,6 +120,22 @@ def test_statement_records_items_and_collisions(spark):
     assert rejects == [(3, 1, "key_collision")]
 
 
+def test_statement_numbers_stay_as_written(spark):
+    # Made-up statement: bare numbers, a text with quotes and digits, and an element that isn't a record.
+    body = r'{"financials": [{"date": "2025-03-31", "Revenue": 1234567890123.50, "Note": "say \"x\": 12, or -3", "Tax": -0.10}, "odd"]}'
+    records = P.statement_records(P.statement_outcomes(statement_frame(spark, [body])))
+    got = {r["position"]: (r["period_date"], r["items"]) for r in records.collect()}
+    assert got == {
+        0: (dt.date(2025, 3, 31), {"Revenue": "1234567890123.50", "Note": 'say "x": 12, or -3', "Tax": "-0.10"}),
+        1: (None, {}),
+    }
+
+
+def test_item_names_keep_letters_digits_and_underscores(spark):
+    frame = spark.createDataFrame([("Cafe\u0301 no_1 (net)",)], "raw string")
+    assert frame.select(P.clean_item_name("raw")).first()[0] == "Cafeno_1net"
+
+
 def test_statement_latest_prefers_newest_fetch_even_blank(spark):
     a = json.dumps({"financials": [{"date": "2025-03-31", "Revenue": "10"}]})
     b = json.dumps({"financials": [{"date": "2025-03-31", "Revenue": ""}]})
@@ -133,18 +165,30 @@ def test_sector_rows(spark):
     assert rows["Healthcare"]["real_time_performance"] is None and rows["Healthcare"]["year_performance_10"] == 2.5
 
 
+def test_one_odd_horizon_costs_only_itself(spark):
+    # Made-up snapshots: one horizon holds text; the second has no usable horizon.
+    bodies = ['{"realtime": "closed", "day_1": {"Energy": "2%"}}', '{"realtime": "closed"}']
+    payloads = spark.createDataFrame(
+        [(i, T0, 200, b) for i, b in enumerate(bodies)], "snapshot_id long, fetched_at timestamp_ntz, http_status int, body string"
+    )
+    outcomes = P.sector_payload_outcomes(payloads)
+    assert {r["snapshot_id"]: r["reason"] for r in outcomes.collect()} == {0: None, 1: "no_data"}
+    rows = [(r["sector"], r["real_time_performance"], r["day_performance_1"]) for r in P.sector_rows(outcomes).collect()]
+    assert rows == [("Energy", None, 2.0)]
+
+
 def test_statement_table_one_column_per_item(spark):
     first = json.dumps({"financials": [
         {"date": "2025-12-31", "Revenue": "10", "R&D Expenses": "2"},
         {"date": "2025-09-30", "Revenue": "9"},
     ]})
-    balance = json.dumps({"financials": [{"date": "2025-12-31", "Total Assets": "50"}]})
+    balance = json.dumps({"financials": [{"date": "2025-12-31", "Total assets": "50"}]})
     frame = statement_frame(spark, [first, balance])
     frame = frame.withColumn("kind", frame.payload_id.cast("int").cast("string"))
     frame = frame.replace({"0": "income", "1": "balance-sheet"}, subset=["kind"])
     latest = statements.statement_latest(P.statement_item_rows(P.statement_records(P.statement_outcomes(frame))))
     wide = statements.statement_table(latest, "income")
-    assert wide.columns[:2] == ["ticker", "period_date"] and sorted(wide.columns[2:]) == ["RDExpenses", "Revenue"]
+    assert wide.columns == ["ticker", "period_date", *statements.STATEMENT_COLUMNS["income"], "other_items"]
     rows = {r["period_date"]: r for r in wide.collect()}
     assert (rows[dt.date(2025, 12, 31)]["Revenue"], rows[dt.date(2025, 12, 31)]["RDExpenses"]) == (10.0, 2.0)
     assert (rows[dt.date(2025, 9, 30)]["Revenue"], rows[dt.date(2025, 9, 30)]["RDExpenses"]) == (9.0, None)
@@ -153,5 +197,14 @@ def test_statement_table_one_column_per_item(spark):
     keyed = {(r["kind"], r["period_date"]): r for r in every.collect()}
     assert set(keyed) == {("income", dt.date(2025, 12, 31)), ("income", dt.date(2025, 9, 30)),
                           ("balance-sheet", dt.date(2025, 12, 31))}
-    assert (keyed[("balance-sheet", dt.date(2025, 12, 31))]["TotalAssets"],
+    assert (keyed[("balance-sheet", dt.date(2025, 12, 31))]["Totalassets"],
             keyed[("balance-sheet", dt.date(2025, 12, 31))]["Revenue"]) == (50.0, None)
+
+
+def test_statement_table_loses_no_item(spark):
+    names = {f"Item {i}": str(i) for i in range(3000)}
+    frame = statement_frame(spark, [json.dumps({"financials": [{"date": "2025-12-31", "Revenue": "7", **names}]})])
+    latest = statements.statement_latest(P.statement_item_rows(P.statement_records(P.statement_outcomes(frame))))
+    row = statements.statement_table(latest, "income").first()
+    assert row["Revenue"] == 7.0 and row["NetIncome"] is None
+    assert row["other_items"] == {f"Item{i}": float(i) for i in range(3000)}

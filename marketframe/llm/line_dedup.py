@@ -76,7 +76,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
 
     Returns ``doc_id``, ``text`` (the lines that stay), ``removed_lines`` and
     ``removed_runs`` (first line, number of lines). A run counts if it has
-    ``least_words`` words or more, so short lines that agree by chance stay. The
+    ``least_words`` words or more, so short lines that agree by chance stay; with 1,
+    all runs count but blank lines alone, which only space the text. The
     first copy, in order of document and line, always stays. Null texts are
     empty and stay so. Rows that repeat a ``doc_id``
     with one text each get the same result. Other columns are ignored; an empty table gives no rows.
@@ -106,5 +107,5 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the line runs that an earlier document or line already has."""
-    return without_repeated_lines(read_table(spark, tables, "documents"))
+    """Every document without the line runs that an earlier document or line already has, however short."""
+    return without_repeated_lines(read_table(spark, tables, "documents"), least_words=1)

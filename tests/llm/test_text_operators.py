@@ -138,6 +138,14 @@ def test_repeated_lines_go_and_the_first_copy_stays(spark):
     assert line_dedup.without_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_documents_lose_short_repeated_lines_and_keep_blank_ones(spark, tmp_path):
+    notice = "Licensed under the Apache License, Version 2.0."
+    texts = [f"{notice}\n\nfirst", f"second\n\n{notice}\n\nthird", f"{notice}\nfirst"]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {0: (texts[0], 0), 1: ("second\n\nthird", 2), 2: ("", 2)}
+
+
 def test_near_vectors_equal_double_precision(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((12, 24))

@@ -26,17 +26,23 @@ NUMBERS = ["length", "digits", "capitals", "changes", "covered", "depth", "test_
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """``doc_id``, ``path``, ``found`` and the text ``before`` and ``after`` it, one row per distinct run in a document."""
+    """``doc_id``, ``path``, ``found``, its ``start`` and the text ``before`` and ``after`` it, one row per occurrence."""
     text, path = F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
-    runs = F.array_distinct(F.filter(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda r: r.rlike("[0-9]")))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), path.alias("path"), text.alias("text"), runs.alias("runs")).where(F.size("runs") > 0)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), path.alias("path"), text.alias("text")).where(F.col("text").rlike(RUN))
+    # The texts between the matches tell where each match starts.
+    pieces = F.arrays_zip(F.split("text", RUN, -1).alias("gap"), F.regexp_extract_all("text", F.lit(RUN), F.lit(0)).alias("match"))
 
     # The context is cut out before the rows multiply, so no text is copied.
-    def around(run: Column) -> Column:
-        at = F.instr(F.col("text"), run)
-        return F.struct(run.alias("found"), at.alias("start"), F.substr("text", F.greatest(at - 40, F.lit(1)), F.least(at - 1, F.lit(40))).alias("before"), F.substr("text", at + F.length(run), F.lit(40)).alias("after"))
+    def add(done: Column, piece: Column) -> Column:
+        start = done["next"] + F.length(piece["gap"])
+        stop = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        before, after = F.substr("text", F.greatest(start - 40, F.lit(1)), F.least(start - 1, F.lit(40))), F.substr("text", stop, F.lit(40))
+        one = F.struct(piece["match"].alias("found"), start.alias("start"), before.alias("before"), after.alias("after"))
+        return F.struct(stop.alias("next"), F.concat(done["all"], F.array(one)).alias("all"))
 
-    return rows.select("doc_id", "path", F.explode(F.transform("runs", around)).alias("f")).select("doc_id", "path", "f.*")
+    none = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<found:string,start:int,before:string,after:string>>").alias("all"))
+    found = rows.select("doc_id", "path", F.explode(F.aggregate(pieces, none, add, lambda done: done["all"])).alias("f")).select("doc_id", "path", "f.*")
+    return found.where(F.col("found").rlike("[0-9]"))
 
 
 def dictionary(texts: DataFrame, words: int = 2000, sampled: int = 2000) -> list[str]:
@@ -110,10 +116,18 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path_col: str | Non
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret of ``found`` replaced by ``mark``; all columns stay."""
-    secrets = found.where("is_secret").groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.sort_array(F.collect_set("found"), asc=False).alias("_secrets"))
+    """``docs`` with every secret of ``found`` replaced by ``mark``, wherever its document has it; all columns stay.
+
+    One occurrence judged a secret is enough. Secrets under 16 characters are
+    replaced only where they stand alone, not inside longer words.
+    """
+    quoted = F.concat(F.lit("\\Q"), F.replace(F.col("found"), F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    pattern = F.when(F.length("found") >= 16, quoted).otherwise(F.concat(F.lit("(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])")))
+    # Longer secrets come first, so none is replaced only in part.
+    longest = F.sort_array(F.collect_set(F.struct(F.length("found").alias("size"), pattern.alias("pattern"))), asc=False)
+    secrets = found.where("is_secret").groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.array_join(longest["pattern"], "|").alias("_secrets"))
     joined = docs.join(staged(secrets, "secrets").hint("merge"), F.col("doc_id") == F.col("_secret_doc"), "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    clean = F.regexp_replace("text", F.col("_secrets"), F.lit(mark.replace("\\", "\\\\").replace("$", "\\$")))
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
 
 

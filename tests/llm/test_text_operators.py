@@ -231,3 +231,14 @@ def test_forest_tells_secrets_from_numbers(spark):
     clean = {r.doc_id: r.text for r in secret_scan.redact(docs, found).collect()}
     assert clean[0] == 'set token = "[SECRET]" now' and clean[60] == texts[60] and clean[120] is None and clean[122] == texts[122]
     assert secret_scan.scan(table(spark, [])).count() == 0
+
+
+def test_every_occurrence_of_a_run_is_found_and_one_verdict_redacts_all(spark):
+    key = "a1b2c3d4e5f6a7b8c9d0"
+    text = f"é see x{key} and {key}, then token = {key} $"
+    docs = table(spark, [f"{key}", text])
+    found = secret_scan.findings(docs).where("doc_id = 1").orderBy("start").collect()
+    assert [(r.found, r.start) for r in found] == [(f"x{key}", 7), (key, 33), (key, 68)]
+    assert found[2].before.endswith(" then token = ") and all(text[r.start - 1 :].startswith(r.found) for r in found)
+    judged = spark.createDataFrame([(1, key, False), (1, key, True), (1, "see", True)], "doc_id long, found string, is_secret boolean")
+    assert [r.text for r in secret_scan.redact(docs, judged, "$1").orderBy("doc_id").collect()] == [key, "é $1 x$1 and $1, then token = $1 $"]

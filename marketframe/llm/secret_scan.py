@@ -45,11 +45,9 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
     return found.where(F.col("found").rlike("[0-9]"))
 
 
-def dictionary(texts: DataFrame, words: int = 2000, sampled: int = 2000) -> list[str]:
-    """The most frequent words of four letters or more in about ``sampled`` texts."""
-    share = min(1.0, sampled / max(1, texts.count()))
-    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    each = some.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word") >= 4)
+def dictionary(texts: DataFrame, words: int = 2000) -> list[str]:
+    """The most frequent words of four letters or more in all texts."""
+    each = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word") >= 4)
     return [r.word for r in each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 

@@ -242,3 +242,8 @@ def test_every_occurrence_of_a_run_is_found_and_one_verdict_redacts_all(spark):
     assert found[2].before.endswith(" then token = ") and all(text[r.start - 1 :].startswith(r.found) for r in found)
     judged = spark.createDataFrame([(1, key, False), (1, key, True), (1, "see", True)], "doc_id long, found string, is_secret boolean")
     assert [r.text for r in secret_scan.redact(docs, judged, "$1").orderBy("doc_id").collect()] == [key, "é $1 x$1 and $1, then token = $1 $"]
+
+
+def test_dictionary_counts_words_of_all_texts(spark):
+    words = ["word" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(4000)]
+    assert secret_scan.dictionary(table(spark, words), 5000) == sorted(words)

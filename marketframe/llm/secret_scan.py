@@ -1,7 +1,7 @@
 """Find credentials in texts: a wide pattern proposes, a random forest removes false alarms.
 
-Any long run of letters and digits is a finding. The forest judges it by its
-length, its changes between kinds of characters, how much of it dictionary
+Any long run of letters and digits is a finding, and so is every value assigned
+to a name such as password, however short. The forest judges it by its length, its changes between kinds of characters, how much of it dictionary
 words cover, the path it lies under and the words around it. It learns from
 labelled findings. Everything is a DataFrame or Spark ML operation.
 """
@@ -19,18 +19,33 @@ from marketframe.llm.shared import staged
 from marketframe.sources.tables import read_table
 
 RUN = r"[A-Za-z0-9+/_-]{16,}"
-SECRET_WORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|credential|api_?-?key|access_?-?key|private_?-?key|auth|bearer)"
+SECRET_WORD = r"(?i)(pass(?!ag|eng|ion|iv|ing|ed|es|port)(word|wd|phrase|code)?|pwd|secret(?!ar|ion)|token(?!s|i[sz])|credential|api_?-?key|access_?-?key|private_?-?key|auth(?!or(?!i[sz]))|bearer)"
+#: A secret's name with all that stands between it and its value: a type, a sign of assignment, a scheme, a string prefix.
+ASSIGNMENT = (
+    rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]*?(?:{SECRET_WORD})[\w-]{{0,24}}[\"'`\])]{{0,2}}\s*(?::\s*[\w.\[\]|]+\s*(?==))?[=:]{{1,2}}>?\s*"
+    r"(?:(?i:bearer|basic|token)\s+)?(?:(?i:[bruf]{1,2})(?=[\"']))?"
+)
+#: A value in quotes, or up to a space, a quote or the next assignment; a name with a value of its own is none.
+VALUE = (
+    r"(?:\"(?:[^\"\\\n]|\\.)++\"|'(?:[^'\\\n]|\\.)++'|`[^`\n]++`"
+    r"|(?![\w.-]+\s*[=:]\s)[\"'`]?(?:[&,;]+(?![\w.-]+[=:]))?[^\s\"'`&,;]++(?:[&,;]+(?![\w.-]+[=:])[^\s\"'`&,;]++)*+)"
+)
+CANDIDATE = f"{ASSIGNMENT}{VALUE}|{RUN}"
+#: Values that only point to a secret or stand for none: placeholders, variables, types, and calls outside quotes.
+REFERENCE = r"^(?i:none|null|nil|true|false|undefined|str|string|int|bool|boolean|required|optional)$|^[$%]?[{<(]|^\$[A-Z_]+$"
+#: Names made of words, in any of the usual spellings.
+WORDS = r"^(?:[_/+-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+))++[_/+-]*[0-9]{0,4}$"
 #: Credentials that carry their issuer's mark.
 ISSUED = r"^(AKIA|ASIA|AGPA|AIDA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_(live|test)_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
-NUMBERS = ["length", "digits", "capitals", "changes", "covered", "depth", "test_path", "named", "assigned", "issued"]
+NUMBERS = ["length", "digits", "capitals", "changes", "covered", "depth", "test_path", "named", "assigned", "issued", "signs", "quoted", "reference"]
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """``doc_id``, ``path``, ``found``, its ``start`` and the text ``before`` and ``after`` it, one row per occurrence."""
     text, path = F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), path.alias("path"), text.alias("text")).where(F.col("text").rlike(RUN))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), path.alias("path"), text.alias("text")).where(F.col("text").rlike(CANDIDATE))
     # The texts between the matches tell where each match starts.
-    pieces = F.arrays_zip(F.split("text", RUN, -1).alias("gap"), F.regexp_extract_all("text", F.lit(RUN), F.lit(0)).alias("match"))
+    pieces = F.arrays_zip(F.split("text", CANDIDATE, -1).alias("gap"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("match"))
 
     # The context is cut out before the rows multiply, so no text is copied.
     def add(done: Column, piece: Column) -> Column:
@@ -41,8 +56,16 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
         return F.struct(stop.alias("next"), F.concat(done["all"], F.array(one)).alias("all"))
 
     none = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<found:string,start:int,before:string,after:string>>").alias("all"))
-    found = rows.select("doc_id", "path", F.explode(F.aggregate(pieces, none, add, lambda done: done["all"])).alias("f")).select("doc_id", "path", "f.*")
-    return found.where(F.col("found").rlike("[0-9]"))
+    matches = rows.select("doc_id", "path", F.explode(F.aggregate(pieces, none, add, lambda done: done["all"])).alias("f")).select("doc_id", "path", "f.*").where("found is not null")
+
+    # The name before a value and the quotes or punctuation around it are context.
+    name = F.regexp_extract("found", f"^{ASSIGNMENT}(?=.)[\"'`]?", 0)
+    value = F.substr("found", F.length("name") + 1)
+    bare = F.when(F.col("name").rlike("[\"'`]$"), F.regexp_replace(value, "[\"'`]$", "")).otherwise(F.regexp_replace(value, r"[.,:)\]}>]+$", ""))
+    split = matches.withColumn("name", name).withColumn("value", bare)
+    before, after = F.concat("before", "name"), F.concat(F.substr("found", F.length("name") + F.length("value") + 1), F.col("after"))
+    cut = split.select("doc_id", "path", F.col("value").alias("found"), (F.col("start") + F.length("name")).alias("start"), F.right(before, F.lit(40)).alias("before"), F.left(after, F.lit(40)).alias("after"))
+    return cut.where(F.col("found").rlike(r"[^\s\[\](){}<>.,:;]"))
 
 
 def dictionary(texts: DataFrame, words: int = 2000) -> list[str]:
@@ -51,6 +74,11 @@ def dictionary(texts: DataFrame, words: int = 2000) -> list[str]:
     return [r.word for r in each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
+def is_reference() -> Column:
+    """Whether a finding only points to a secret."""
+    return F.col("found").rlike(REFERENCE) | (F.col("found").rlike(r"^[A-Za-z_][\w.]*[(\[]") & ~F.col("before").rlike("[\"'`]$"))
+
+
 def features(rows: DataFrame, words: list[str]) -> DataFrame:
     """Adds what the forest looks at: the columns ``NUMBERS`` and ``neighbours``, the words around the finding."""
     found, size = F.col("found"), F.length("found").cast("double")
@@ -66,8 +94,9 @@ def features(rows: DataFrame, words: list[str]) -> DataFrame:
         "length": size, "digits": share("[^0-9]"), "capitals": share("[^A-Z]"), "changes": F.length(kinds) / size,
         "covered": F.aggregate(parts, F.lit(0.0), lambda a, w: a + F.length(w)) / size,
         "depth": F.size(F.split("path", "/")).cast("double"), "test_path": F.col("path").rlike("(?i)test|example|sample|mock|fixture").cast("double"),
-        "named": F.regexp_extract("before", r"(\S*\s*\S*\s*\S*)$", 1).rlike(SECRET_WORD).cast("double"), "assigned": F.col("before").rlike("[=:]\\s*[\"']?$").cast("double"),
-        "issued": found.rlike(ISSUED).cast("double"), "neighbours": nearby,
+        "named": F.regexp_extract("before", r"(\S*\s*\S*\s*\S*)$", 1).rlike(SECRET_WORD).cast("double"), "assigned": F.col("before").rlike("[=:]>?\\s*[\"'`]?$").cast("double"),
+        "issued": found.rlike(ISSUED).cast("double"), "signs": share(r"[\p{L}\p{N}]"), "quoted": F.col("before").rlike("[\"'`]$").cast("double"),
+        "reference": is_reference().cast("double"), "neighbours": nearby,
     })
 
 
@@ -75,21 +104,25 @@ def first_labels(rows: DataFrame) -> DataFrame:
     """Labels for a start, where nobody has reviewed findings yet: adds ``label`` and drops findings that stay open.
 
     An issuer's mark, or an assignment to a word such as password, makes a
-    secret; digits alone, ids with dashes (UUIDs) and names of words make a false alarm.
+    secret; digits alone, ids with dashes (UUIDs), names of words and references
+    make a false alarm. A plain word after a colon may be a password or prose, so it stays open.
     """
-    secret = F.col("found").rlike(ISSUED) | F.col("before").rlike(SECRET_WORD + "\\w*[\"']?\\s*[=:]\\s*[\"']?$")
-    harmless = F.col("found").rlike("^[0-9_+/-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[A-Za-z]+([_/-][A-Za-z]+)*[_/-]?[0-9]{0,4}$")
-    return rows.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    found, assigned = F.col("found"), F.col("before").rlike(ASSIGNMENT + "[\"'`]?$")
+    prose = found.rlike(r"^\p{L}+$") & F.col("before").rlike(r":\s*$")
+    harmless = found.rlike("^[0-9_+/-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$") | found.rlike(WORDS)
+    label = F.when(found.rlike(ISSUED), 1.0).when(is_reference(), 0.0).when(assigned & ~prose, 1.0).when(~assigned & harmless, 0.0)
+    return rows.withColumn("label", label).where("label is not null")
 
 
 def train(labelled: DataFrame, words: list[str], training_rows: int = 20_000, trees: int = 20) -> PipelineModel | None:
-    """A forest for findings with a ``label`` (1 secret, 0 false alarm), fitted on about
-    ``training_rows`` of them; None if the labels don't hold both kinds."""
+    """A forest for findings with a ``label`` (1 secret, 0 false alarm), fitted on up to
+    about half of ``training_rows`` of each kind, so rare secrets are learned; None if the labels don't hold both."""
     counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    share = min(1.0, training_rows / sum(counts.values()))
-    sample = features(labelled.where(F.pmod(F.xxhash64("doc_id", "found"), F.lit(1_000_000)) < int(share * 1_000_000)), words)
+    share = F.element_at(F.create_map(*[F.lit(float(x)) for k, n in counts.items() for x in (k, training_rows / 2 / n)]), F.col("label").cast("double"))
+    draw = F.pmod(F.xxhash64("doc_id", "found"), F.lit(1 << 52)) / float(1 << 52)
+    sample = features(labelled.where(draw < share), words)
     stages = [HashingTF(inputCol="neighbours", outputCol="hashed", numFeatures=32), VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features"), RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1, probabilityCol="forest", rawPredictionCol="votes", predictionCol="verdict")]
     return Pipeline(stages=stages).fit(sample)
 
@@ -108,7 +141,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path_col: str | Non
     words = dictionary(docs.select("doc_id", "text"))
     forest = train(first_labels(rows) if labelled is None else labelled, words)
     judged = features(rows, words)
-    probability = vector_to_array("forest")[1] if forest else F.greatest("issued", F.col("named") * F.col("assigned"))
+    probability = vector_to_array("forest")[1] if forest else F.greatest("issued", F.col("named") * F.col("assigned") * (1 - F.col("reference")))
     judged = (forest.transform(judged) if forest else judged).withColumn("probability", probability)
     return judged.select("doc_id", "start", F.length("found").alias("length"), "found", "probability", (F.col("probability") >= least).alias("is_secret"))
 

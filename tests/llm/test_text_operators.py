@@ -247,3 +247,22 @@ def test_every_occurrence_of_a_run_is_found_and_one_verdict_redacts_all(spark):
 def test_dictionary_counts_words_of_all_texts(spark):
     words = ["word" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(4000)]
     assert secret_scan.dictionary(table(spark, words), 5000) == sorted(words)
+
+
+def test_values_of_secret_names_are_found_whatever_their_length_and_signs(spark):
+    texts = {
+        'password = "Blue!42x"': ["Blue!42x"], "the password: Blue!42x.": ["Blue!42x"], '{"api_key":"a b","token":"x1"}': ["a b", "x1"],
+        "GET /?token=q7&user=bob&pwd=z,9": ["q7", "z,9"], "MY_LONG_SERVICE_PASSWORD='it\\'s'": ["it\\'s"], 'password: str = b"hunter2"': ["hunter2"],
+        "Authorization: Bearer ab.cd": ["ab.cd"], "secrets:\n  token: k3y": ["k3y"], "see qWzKpXvBnMtRyLcD here": ["qWzKpXvBnMtRyLcD"],
+        'password = ""': [], "author: Lee": [], "nothing here": [],
+    }
+    found = secret_scan.findings(table(spark, list(texts))).orderBy("doc_id", "start").collect()
+    assert [[r.found for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    assert all(list(texts)[r.doc_id][r.start - 1 :].startswith(r.found) for r in found)
+
+
+def test_short_passwords_are_judged_and_redacted_as_whole_words(spark):
+    texts = [f'password = "Blue!{i}x" # Blue!{i}x or Blue!{i}xy' for i in range(40)] + ["an internationalisation of words"] * 40 + ["password = os.getenv(name)"] * 20
+    docs = table(spark, texts)
+    clean = [r.text for r in secret_scan.redact(docs, secret_scan.scan(docs)).orderBy("doc_id").collect()]
+    assert clean == [f'password = "[SECRET]" # [SECRET] or Blue!{i}xy' for i in range(40)] + texts[40:]

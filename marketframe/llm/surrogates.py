@@ -30,14 +30,30 @@ NUMBER = re.compile(
     r"|(?P<ssn>\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)))"
 )
-#: Forms of address, and the gender of the name that follows.
-TITLES = {"Mr": "m", "Mr.": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m", "κύριος": "m", "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "госпожа": "f", "κυρία": "f"}
-NAME = re.compile(r"(?<!\w)(" + "|".join(re.escape(t) for t in sorted(TITLES, key=len, reverse=True)) + r") ([^\W\d_]+(?:-[^\W\d_]+)?)(?: ([^\W\d_]+(?:-[^\W\d_]+)?))?(?!\w)")
-#: Syllables of made-up names in each script, and their endings for men, women and families.
+#: Forms of address, and the gender of the name that follows; "n" where they tell none.
+TITLES = {
+    title: gender
+    for gender, titles in {
+        "m": "Mr Mr. Mister Sir Lord Herr Herrn Monsieur M. Señor Sr. Don Signor Sig. Senhor господин г-н κύριος κ.",
+        "f": "Mrs Mrs. Ms Ms. Miss Madam Lady Dame Frau Fräulein Madame Mme Mme. Mademoiselle Mlle Mlle. Señora Sra. Señorita Srta. Doña Signora Senhora госпожа г-жа κυρία",
+        "n": "Mx Mx. Dr Dr. Doctor Doktor Docteur Doctora Dra. Prof Prof. Professor Professeur Profesor Profesora Rev. Reverend Judge доктор профессор δρ.",
+    }.items()
+    for title in titles.split()
+}
+TITLES |= {title.upper(): gender for title, gender in TITLES.items() if len(title) > 2}
+#: One or more forms of address; the set of first letters rules out most words at once.
+ADDRESS = re.compile(
+    rf"(?<!\w)(?=[{''.join(sorted({t[0] for t in TITLES}))}])"
+    rf"(?:(?:{'|'.join(re.escape(t) + (r'\s*' if t.endswith('.') and len(t) > 2 else r'\s+') for t in sorted(TITLES, key=len, reverse=True))}))+"
+)
+WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+|['’][^\W\d_]{2,})*")
+#: What may stand before or between the words of a name: initials, and particles such as "van der".
+BETWEEN = re.compile(r"(?:[ \t\u00a0]*(?:[^\W\d_]\.|(?:van(?: de[rn]?)?|von(?: der)?|zu|de(?: la| los)?|del|della|da|dos|di|bin|ibn|al)(?= )))*[ \t\u00a0]*")
+#: Syllables of made-up names in each script, and their endings for men, women, either and families.
 SYLLABLES = {
-    "LATIN": ("ba be da do fa fe ga ka la le lo ma me mi na ne no pa ra re ri ro sa se ta te to va ve vi".split(), {"m": "n", "f": "a", "s": "ler"}),
-    "CYRILLIC": ("ба бо да де ка ко ла ле ма ми на не па ра ре ро са се та то ва ви".split(), {"m": "н", "f": "на", "s": "енко"}),
-    "GREEK": ("βα βε δα δο κα κο λα λε μα μι να νε πα ρα ρο σα σε τα το".split(), {"m": "ς", "f": "νη", "s": "ίδης"}),
+    "LATIN": ("ba be da do fa fe ga ka la le lo ma me mi na ne no pa ra re ri ro sa se ta te to va ve vi".split(), {"m": "n", "f": "a", "n": "i", "s": "ler"}),
+    "CYRILLIC": ("ба бо да де ка ко ла ле ма ми на не па ра ре ро са се та то ва ви".split(), {"m": "н", "f": "на", "n": "и", "s": "енко"}),
+    "GREEK": ("βα βε δα δο κα κο λα λε μα μι να νε πα ρα ρο σα σε τα το".split(), {"m": "ς", "f": "νη", "n": "ι", "s": "ίδης"}),
 }
 ENTITY = "array<struct<start:int,stop:int,kind:string,entity:string>>"
 
@@ -46,6 +62,30 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
 
 
+def names(text: str) -> list[tuple[int, int, str, str]]:
+    """All mentions of people whom the text addresses by a title somewhere, with or without it, as in ``entities``."""
+    kinds: dict[str, str] = {}
+    for m in ADDRESS.finditer(text):
+        words, at = [], m.end()
+        while (word := WORD.match(text, BETWEEN.match(text, at).end())) and word[0][0].isupper() and len(word[0]) > 1:
+            words.append(word[0].lower())
+            at = word.end()
+        gender = next((g for t in re.findall(r"[^\s.]+\.?", m[0]) if (g := TITLES[t]) != "n"), "n")
+        # After a form of address a single name is a family name; of several, the last is.
+        for k, name in enumerate(words, 1):
+            kind = "name-s" if k == len(words) else f"name-{gender}"
+            if kinds.get(name, "name-n") == "name-n":
+                kinds[name] = kind
+    found = []
+    for m in WORD.finditer(text) if kinds else ():
+        # A name can be part of a compound, as in "Smith-led".
+        for part in [m] if m[0].lower() in kinds else re.finditer(r"[^\W\d_]+", m[0]):
+            start = part.start() + (0 if part is m else m.start())
+            if part[0][0].isupper() and part[0].lower() in kinds:
+                found.append((start, start + len(part[0]), kinds[part[0].lower()], part[0].lower()))
+    return found
+
+
 def entities(text: str) -> list[dict]:
     """The personal data in a text, in order and without overlaps: place, kind and the spelling that all mentions share."""
     found = []
@@ -53,14 +93,9 @@ def entities(text: str) -> list[dict]:
         found += [(m.start(), m.end(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
     for m in NUMBER.finditer(text):
         found.append((m.start(), m.end(), m.lastgroup, m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])))
-    for m in NAME.finditer(text):
-        parts = [k for k in (2, 3) if m[k] and m[k][0].isupper()]
-        # After a form of address a single name is a family name; of two, the first is a given name.
-        for k in parts if parts[:1] == [2] else []:
-            kind = "name-s" if k == parts[-1] else "name-" + TITLES[m[1]]
-            found.append((m.start(k), m.end(k), kind, m[k].lower()))
+    found += names(text)
     out, end = [], 0
-    for start, stop, kind, entity in sorted(found):
+    for start, stop, kind, entity in sorted(found, key=lambda f: (f[0], -f[1])):
         if start >= end:
             out.append({"start": start, "stop": stop, "kind": kind, "entity": entity})
             end = stop

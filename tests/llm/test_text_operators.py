@@ -266,3 +266,15 @@ def test_short_passwords_are_judged_and_redacted_as_whole_words(spark):
     docs = table(spark, texts)
     clean = [r.text for r in secret_scan.redact(docs, secret_scan.scan(docs)).orderBy("doc_id").collect()]
     assert clean == [f'password = "[SECRET]" # [SECRET] or Blue!{i}xy' for i in range(40)] + texts[40:]
+
+
+def test_all_words_and_mentions_of_a_titled_name_are_found():
+    cases = {
+        "Mr. John Smith came. Later John Smith said so, a Smith-led plan.": "John Smith John Smith Smith",
+        "Mr. John Paul Smith": "John Paul Smith", "Dr. Anna Lee met Prof. Dr. J. van der Berg. Berg's idea": "Anna Lee Berg Berg",
+        "DR.O'BRIEN wrote; O'Brien left. I miss London": "O'BRIEN O'Brien", "Smith@post.example.org is Mr. Smith": "Smith@post.example.org Smith",
+        "John Smith has no title, a smith": "",
+    }
+    assert {t: " ".join(t[e["start"] : e["stop"]] for e in surrogates.entities(t)) for t in cases} == cases
+    kinds = {e["entity"]: e["kind"] for e in surrogates.entities("Dr. Anna Lee, that is Ms. Anna Lee")}
+    assert kinds == {"anna": "name-f", "lee": "name-s"}

@@ -61,21 +61,23 @@ def evidence(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text(text_col).alias("text"), declared.alias("declared"), F.lower(F.trim(text(host_col))).alias("host"))
 
 
-def declared_languages(rows: DataFrame, least_share: float = 0.001, most: int = 200) -> list[str]:
-    """Languages declared by at least ``least_share`` of the documents that declare one."""
-    counts = rows.where("declared <> ''").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(most).collect()
-    total = sum(r["count"] for r in counts)
-    return sorted(r.declared for r in counts if r["count"] >= least_share * total)
+def declared_languages(rows: DataFrame, least_documents: int = 1) -> list[str]:
+    """Languages that at least ``least_documents`` documents declare, whatever the size of the corpus."""
+    counts = rows.where("declared <> ''").groupBy("declared").count().where(F.col("count") >= least_documents)
+    return sorted(r.declared for r in counts.collect())
 
 
 def fit_text_model(rows: DataFrame, languages: list[str], training_rows: int = 20_000) -> np.ndarray:
     """Log-likelihood of every trigram bucket (row) in every language (column).
 
     Fitted on about ``training_rows`` documents that declare a language, chosen by a hash of their ids.
+    Each language has an equal part of them, 100 at least, so rare ones are learned too.
     """
     declaring = rows.where(F.col("declared").isin(languages))
-    share = min(1.0, training_rows / max(1, declaring.count()))
-    sample = declaring.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    most = max(100, training_rows / len(languages))
+    shares = [F.lit(x) for r in declaring.groupBy("declared").count().collect() for x in (r.declared, most / r["count"])]
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52)
+    sample = declaring.where(draw < F.element_at(F.create_map(*shares), F.col("declared"))) if shares else declaring
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(BUCKETS * len(languages), np.int64)

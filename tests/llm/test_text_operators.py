@@ -278,3 +278,12 @@ def test_all_words_and_mentions_of_a_titled_name_are_found():
     assert {t: " ".join(t[e["start"] : e["stop"]] for e in surrogates.entities(t)) for t in cases} == cases
     kinds = {e["entity"]: e["kind"] for e in surrogates.entities("Dr. Anna Lee, that is Ms. Anna Lee")}
     assert kinds == {"anna": "name-f", "lee": "name-s"}
+
+
+def test_rare_languages_are_admitted_and_learned(spark):
+    rows = [(i, "the price of the share fell sharply yesterday", "en") for i in range(3000)] + [(3000 + i, "osakkeen hinta laski eilen jyrkästi", "fi") for i in range(2)]
+    known = language.evidence(spark.createDataFrame(rows, "doc_id long, text string, lang string"), declared_col="lang")
+    assert language.declared_languages(known) == ["en", "fi"]
+    assert np.ptp(language.fit_text_model(known, ["en", "fi"], training_rows=10)[:, 1]) > 0
+    got = {r.language for r in language.identify(known).where("doc_id >= 3000").collect()}
+    assert got == {"fi"}

@@ -8,7 +8,6 @@ lexicon decides only the speed, never the ids.
 
 from __future__ import annotations
 
-import functools
 import os
 import uuid
 from collections import Counter
@@ -22,33 +21,22 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.lexicon import Lexicon, compiled
 from marketframe.llm.shared import shared_folder, slices, staged, texts_of
-from marketframe.llm.subwords import TextEncoder, subwords, words_of
+from marketframe.llm.subwords import Subwords, subwords, words_of
 from marketframe.sources.tables import read_table
 
 ENCODED = "doc_id long, ids binary"
 
 
-def word_counts(docs: DataFrame, longest: int = 64, most_held: int = 500_000) -> DataFrame:
+def word_counts(docs: DataFrame, longest: int = 64) -> DataFrame:
     """How often each word of up to ``longest`` characters occurs in all texts.
 
-    Tasks count before the shuffle; ``most_held`` bounds the words that a task
-    holds before it passes its counts on.
+    Tasks count slice by slice; Spark adds up the slices' counts before and after its shuffle.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[str] = Counter()
-
-        def passed_on() -> pa.RecordBatch:
-            kept = {w: n for w, n in held.items() if 0 < len(w) <= longest}
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
-
-        for batch in slices(batches, 1):
-            for text in batch.column(1).to_pylist():
-                held.update(words_of(text))
-            if len(held) > most_held:
-                yield passed_on()
-        yield passed_on()
+        for batch in slices(batches, 1, 1 << 20):
+            held = Counter(w for text in batch.column(1).to_pylist() for w in words_of(text) if 0 < len(w) <= longest)
+            yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
 
     return texts_of(docs).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -56,15 +44,15 @@ def word_counts(docs: DataFrame, longest: int = 64, most_held: int = 500_000) ->
 def share_lexicon(docs: DataFrame, vocabulary: str, words: int) -> str:
     """Compile up to ``words`` most frequent words and hand the file to all executors; returns its name."""
     spark = docs.sparkSession
-    # The least count that leaves no more than ``words``, so that only these reach the driver.
-    counts = staged(word_counts(docs).where("n > 1"), "word-counts")
-    total, least = 0, 2
-    for n, of_them in sorted(((r.n, r["count"]) for r in counts.groupBy("n").count().collect()), reverse=True):
+    # Eight classes for each doubling of the count, at most about 500: the driver takes the most frequent ones that fit.
+    counts = staged(word_counts(docs).where("n > 1").withColumn("often", F.floor(8 * F.log2("n"))), "word-counts")
+    total, least = 0, 0
+    for often, of_them in sorted(((r.often, r["count"]) for r in counts.groupBy("often").count().collect()), reverse=True):
         if total + of_them > words:
-            least = n + 1
+            least = often + 1
             break
         total += of_them
-    frequent = [r.word for r in counts.where(F.col("n") >= least).collect()]
+    frequent = [r.word for r in counts.where(F.col("often") >= least).collect()]
     data = compiled(dict(zip(frequent, subwords(vocabulary).encode_words(frequent), strict=True)))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     jvm, path = spark.sparkContext._jvm, f"{shared_folder(spark)}/{name}"
@@ -76,16 +64,14 @@ def share_lexicon(docs: DataFrame, vocabulary: str, words: int) -> str:
     return name
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(name: str, vocabulary: str) -> TextEncoder:
-    lexicon, model = Lexicon(SparkFiles.get(name)), subwords(vocabulary)
-
-    def encode_new(words: list[str]) -> list[bytes]:
-        found = lexicon.encode(words)
-        merged = iter(model.encode_words([w for w, ids in zip(words, found, strict=True) if ids is None]))
-        return [next(merged) if ids is None else ids for ids in found]
-
-    return TextEncoder(encode_new)
+def encoded_texts(texts: list[str], lexicon: Lexicon, model: Subwords) -> list[bytes]:
+    """Packed ids of each text: the automaton gives those of its words, and words that it lacks are merged."""
+    words = [words_of(t) for t in texts]
+    distinct = list(set().union(*words))
+    ids = dict(zip(distinct, lexicon.encode(distinct), strict=True))
+    missing = [w for w, known in ids.items() if known is None]
+    ids.update(zip(missing, model.encode_words(missing), strict=True))
+    return [b"".join(map(ids.__getitem__, w)) for w in words]
 
 
 def encode(docs: DataFrame, vocabulary: str, lexicon_words: int = 50_000) -> DataFrame:
@@ -98,8 +84,10 @@ def encode(docs: DataFrame, vocabulary: str, lexicon_words: int = 50_000) -> Dat
     name = share_lexicon(docs, vocabulary, lexicon_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_encoder(name, vocabulary).encode(batch.column(1).to_pylist()), pa.binary())], ["doc_id", "ids"])
+        # Both live as long as the task; nothing is remembered from slice to slice.
+        lexicon, model = Lexicon(SparkFiles.get(name)), subwords(vocabulary)
+        for batch in slices(batches, 1, 2 << 20):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded_texts(batch.column(1).to_pylist(), lexicon, model), pa.binary())], ["doc_id", "ids"])
 
     return texts_of(docs).mapInArrow(run, ENCODED)
 

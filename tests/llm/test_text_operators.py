@@ -5,6 +5,7 @@ All texts, names, numbers and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -46,6 +47,20 @@ def test_encoding_equals_the_library_and_decodes(spark):
         assert row.decoded == library().decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_query_gives_the_digests_of_the_library(spark, tmp_path):
+    texts = [*ODD, "the price of the share " * 3]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in encoding.encoded_documents(spark, str(tmp_path), vocabulary()).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        ids = library().encode(text or "", add_special_tokens=False).ids
+        assert rows[i].n_tokens == len(ids)
+        assert rows[i].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert rows[i].decoded_sha256 == hashlib.sha256(library().decode(ids, skip_special_tokens=False).encode()).hexdigest()
+    table(spark, []).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert encoding.encoded_documents(spark, str(tmp_path / "none"), vocabulary()).collect() == []
+
+
 def test_lexicon_shares_suffixes_and_finds_exactly_its_words(tmp_path):
     words = ["sing", "singing", "ring", "ringing", "king", "é", "a"]
     (tmp_path / "words.bin").write_bytes(compiled({w: w.encode() for w in words}))

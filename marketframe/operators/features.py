@@ -179,6 +179,12 @@ def _trend(g: list[Column]) -> tuple[Column, Column, Column]:
     return slope, r2, mse
 
 
+def growth_columns(spec: GrowthSpec) -> tuple[Column, list[Column], Column, Column, Column]:
+    """Reject reason, period growths, slope, R squared and MSE over the columns ``kept``, ``c_anchor`` and ``boundaries``."""
+    growth = _growth(spec)
+    return _rejection(spec), growth, *_trend(growth)
+
+
 def scored_tickers(clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
     """Per ticker: rejection reason (NULL when accepted), growth array and features.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LATEST_KEY = ("ticker", "kind", "period_date", "item")
@@ -70,3 +70,40 @@ def statement_table(latest: DataFrame, kind: str | None = None, items=None) -> D
     columns = [F.max(F.when(F.col("item") == item, F.col("value"))).alias(item) for item in items]
     other = F.when(~F.col("item").isin(*items), F.struct("item", "value"))
     return rows.groupBy(*keys).agg(*columns, F.map_from_entries(F.collect_list(other)).alias("other_items"))
+
+
+def trailing_fundamentals(latest: DataFrame, longest_span: int = 300) -> DataFrame:
+    """Trailing-year results per ticker and income statement, with two ratios in percent and as a quotient.
+
+    A year is the statement's date and the ticker's three earlier income dates,
+    the first of them at most ``longest_span`` days before it; other dates give no
+    row. A sum is null when one of its four values is missing, and a ratio when
+    a part is null or its divisor 0.
+    """
+
+    def reported(kind: str, item: str):
+        return F.max(F.when((F.col("kind") == kind) & (F.col("item") == item), F.col("value")))
+
+    dates = latest.groupBy("ticker", "period_date").agg(
+        F.bool_or(F.col("kind") == "income").alias("is_income"),
+        reported("income", "Revenue").alias("revenue"),
+        reported("income", "NetIncome").alias("net_income"),
+        reported("cash-flow", "FreeCashFlow").alias("free_cash_flow"),
+        reported("balance-sheet", "Totaldebt").alias("total_debt"),
+        reported("balance-sheet", "Totalshareholdersequity").alias("equity"),
+    ).where("is_income")
+    by_date = Window.partitionBy("ticker").orderBy("period_date")
+    year = by_date.rowsBetween(-3, 0)
+
+    def total(column: str):
+        return F.when(F.count(column).over(year) == 4, F.sum(column).over(year)).alias(f"{column}_ttm")
+
+    years = dates.select(
+        "ticker", "period_date", total("revenue"), total("net_income"), total("free_cash_flow"), "total_debt", "equity",
+        F.lag("period_date", 3).over(by_date).alias("first_date"),
+    ).where(F.datediff("period_date", "first_date") <= longest_span)
+    return years.select(
+        "ticker", "period_date", "revenue_ttm", "net_income_ttm", "free_cash_flow_ttm",
+        (F.try_divide("net_income_ttm", "revenue_ttm") * 100).alias("net_margin"),
+        "total_debt", "equity", F.try_divide("total_debt", "equity").alias("debt_equity"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import bars, changepoint, correlation, features, returns, universe
+from marketframe.operators import backtest, bars, changepoint, correlation, features, performance, returns, universe
 from marketframe.sources.store import scoped, store_for
 from marketframe.sources.tables import read_table
 
@@ -110,6 +110,25 @@ def steady_growers(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
     return features.steady_growers(feats, k)
 
 
+def steady_growers_backtest(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
+    """Each month's steadiest growers as known then, against all tickers over the next three months."""
+    monthly = store_for(spark).replace(backtest.monthly_growers(clean_bars(spark, tables)), scoped("monthly_growers", tables))
+    newest = _feed(spark, tables).agg(F.max("bar_date")).first()[0]
+    return backtest.steady_growers_backtest(monthly, newest, k)
+
+
+# -- prices over time ----------------------------------------------------------
+
+def adjusted_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every clean bar with its close adjusted for all later splits and dividends."""
+    return performance.adjusted_history(clean_bars(spark, tables))
+
+
+def watchlist_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily mean return of each watchlist and the index it compounds to."""
+    return performance.watchlist_performance(read_table(spark, tables, "watchlists"), adjusted_history(spark, tables))
+
+
 # -- returns and change points -----------------------------------------------
 
 def step_growth(spark: SparkSession, tables: str, step: int = 5) -> DataFrame:

@@ -176,6 +176,31 @@ SELECT ticker, kind, period_date, item, value, payload_id FROM (
 """
 
 
+TRAILING_FUNDAMENTALS_SQL = f"""
+WITH latest AS ({STATEMENT_LATEST_SQL}),
+income AS (
+  SELECT ticker, period_date, max(value) FILTER (WHERE item = 'Revenue') AS revenue, max(value) FILTER (WHERE item = 'NetIncome') AS net_income
+  FROM latest WHERE kind = 'income' GROUP BY ticker, period_date),
+cash AS (SELECT ticker, period_date, value AS free_cash_flow FROM latest WHERE kind = 'cash-flow' AND item = 'FreeCashFlow'),
+debt AS (SELECT ticker, period_date, value AS total_debt FROM latest WHERE kind = 'balance-sheet' AND item = 'Totaldebt'),
+equity AS (SELECT ticker, period_date, value AS equity FROM latest WHERE kind = 'balance-sheet' AND item = 'Totalshareholdersequity'),
+numbered AS (
+  SELECT i.*, free_cash_flow, row_number() OVER (PARTITION BY ticker ORDER BY period_date) AS n
+  FROM income i LEFT JOIN cash USING (ticker, period_date)),
+years AS (
+  SELECT a.ticker, a.period_date,
+         CASE WHEN count(b.revenue) = 4 THEN sum(b.revenue) END AS revenue_ttm,
+         CASE WHEN count(b.net_income) = 4 THEN sum(b.net_income) END AS net_income_ttm,
+         CASE WHEN count(b.free_cash_flow) = 4 THEN sum(b.free_cash_flow) END AS free_cash_flow_ttm
+  FROM numbered a JOIN numbered b ON b.ticker = a.ticker AND b.n BETWEEN a.n - 3 AND a.n
+  GROUP BY a.ticker, a.period_date
+  HAVING count(*) = 4 AND date_diff('day', min(b.period_date), a.period_date) <= 300)
+SELECT ticker, period_date, revenue_ttm, net_income_ttm, free_cash_flow_ttm,
+       net_income_ttm / nullif(revenue_ttm, 0) * 100 AS net_margin, total_debt, equity, total_debt / nullif(equity, 0) AS debt_equity
+FROM years LEFT JOIN debt USING (ticker, period_date) LEFT JOIN equity USING (ticker, period_date)
+"""
+
+
 def statement_flatten(spark: SparkSession, tables: str) -> DataFrame:
     return _statement_records(spark, tables).drop("fetched_at")
 
@@ -218,3 +243,8 @@ def balance_sheets(spark: SparkSession, tables: str) -> DataFrame:
 def cash_flow_statements(spark: SparkSession, tables: str) -> DataFrame:
     """Wide cash-flow statements, a row per ticker and period."""
     return statement_table(spark, tables, "cash-flow")
+
+
+def trailing_fundamentals(spark: SparkSession, tables: str) -> DataFrame:
+    """Trailing-year revenue, net income, free cash flow and ratios per ticker and income statement."""
+    return statements.trailing_fundamentals(_latest(spark, tables))

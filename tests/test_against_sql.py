@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.operators import bars, changepoint, correlation, features, pages, returns, sectors, universe
+from marketframe.operators import backtest, bars, changepoint, correlation, features, pages, performance, returns, sectors, universe
 from marketframe.plans import analytics, ingest
 from marketframe.plans import pages as page_jobs
 from marketframe.plans import sql as sql_jobs
@@ -35,6 +35,9 @@ CASES = {
     "growth_trend": (analytics.growth_trend, features.GROWTH_TREND_SQL),
     "growth_threshold_counts": (analytics.growth_threshold_counts, features.GROWTH_THRESHOLD_COUNTS_SQL),
     "steady_growers": (analytics.steady_growers, features.STEADY_GROWERS_SQL),
+    "steady_growers_backtest": (analytics.steady_growers_backtest, backtest.STEADY_GROWERS_BACKTEST_SQL),
+    "adjusted_history": (analytics.adjusted_history, performance.ADJUSTED_HISTORY_SQL),
+    "watchlist_performance": (analytics.watchlist_performance, performance.WATCHLIST_PERFORMANCE_SQL),
     "step_growth": (analytics.step_growth, returns.STEP_GROWTH_SQL),
     "trailing_returns": (analytics.trailing_returns, returns.TRAILING_RETURNS_SQL),
     "quantile_bins": (analytics.quantile_bins, returns.QUANTILE_BINS_SQL),
@@ -61,6 +64,7 @@ CASES = {
     "statement_flatten": (ingest.statement_flatten, ingest.STATEMENT_FLATTEN_SQL),
     "statement_items": (ingest.statement_items, ingest.STATEMENT_ITEMS_SQL),
     "statement_latest": (ingest.statement_latest, ingest.STATEMENT_LATEST_SQL),
+    "trailing_fundamentals": (ingest.trailing_fundamentals, ingest.TRAILING_FUNDAMENTALS_SQL),
     "industry_classify": (page_jobs.industry_classify, pages.INDUSTRY_CLASSIFY_SQL),
     "industry_growth_summary": (analytics.industry_growth_summary, features.INDUSTRY_GROWTH_SUMMARY_SQL),
     "growth_features_refresh": (analytics.growth_features_refresh, features.GROWTH_FEATURES_SQL),

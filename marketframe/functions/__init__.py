@@ -4,22 +4,24 @@ from marketframe.functions.numeric import (
     log_gamma,
     nan_to_null,
     pct_change,
-    nan_free,
 )
 from marketframe.functions.text import (
     keep_chars,
     root_symbol,
     clean_item_name,
+    is_blank,
     normalise_symbol,
+    strip,
 )
 
 __all__ = [
     "log_gamma",
     "nan_to_null",
     "pct_change",
-    "nan_free",
     "keep_chars",
     "root_symbol",
     "clean_item_name",
+    "is_blank",
     "normalise_symbol",
+    "strip",
 ]

@@ -28,15 +28,6 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def nan_free(df, columns=None):
-    """Apply :func:`nan_to_null` to the given (default: every double) column."""
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-    targets = set(doubles if columns is None else columns)
-    return df.select(
-        *[nan_to_null(F.col(f"`{c}`")).alias(c) if c in targets else F.col(f"`{c}`") for c in df.columns]
-    )
-
-
 def pct_change(new: ColumnOrName, old: ColumnOrName) -> Column:
     """Percent change ``(new / old - 1) * 100``; NULL when ``old`` is 0 or NULL."""
     return (F.try_divide(_col(new), _col(old)) - F.lit(1.0)) * F.lit(100.0)

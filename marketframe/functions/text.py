@@ -32,4 +32,14 @@ def clean_item_name(c: ColumnOrName) -> Column:
 
 def normalise_symbol(c: ColumnOrName) -> Column:
     """User-typed symbol as matched against stored symbols: white space trimmed, upper case."""
-    return F.upper(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
+    return F.upper(strip(c))
+
+
+def is_blank(c: ColumnOrName) -> Column:
+    """NULL, empty, or nothing but white space of any kind."""
+    return F.coalesce(~_col(c).rlike(r"(?U)\S"), F.lit(True))
+
+
+def strip(c: ColumnOrName) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

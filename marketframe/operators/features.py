@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketframe.functions.numeric import pct_change
 from marketframe.operators.bars import CLEAN_BARS_SQL
@@ -426,37 +427,37 @@ def bar_fingerprints(clean: DataFrame) -> DataFrame:
     )
 
 
-REFRESH_COLUMNS = ("ticker", "fingerprint", "n_bars", "status", "reason") + FEATURE_COLUMNS[1:]
+def refresh_schema() -> StructType:
+    """Columns of the stored feature table: a ticker's bar fingerprint, its status and its features."""
+    counts = {"total_periods", *(f"periods_gt_{t}" for t in THRESHOLDS)}
+    measures = ", ".join(f"{c} {'bigint' if c in counts else 'double'}" for c in FEATURE_COLUMNS[1:])
+    return StructType.fromDDL(f"ticker string, fingerprint bigint, n_bars bigint, status string, reason string, {measures}")
 
 
-def refresh_features(stored: DataFrame | None, clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
-    """The feature table after an incremental run.
+def newest_features(rows: DataFrame) -> DataFrame:
+    """The newest row of each ticker in the stored feature table (``load`` tells when it was written)."""
+    newest = Window.partitionBy("ticker").orderBy(F.col("load").desc())
+    return rows.withColumn("_newest", F.row_number().over(newest)).where(F.col("_newest") == 1).drop("_newest", "load")
 
-    ``stored`` holds one row per ticker seen last run: its bar fingerprint,
-    status (accepted or rejected), reason and features. Tickers whose
-    fingerprint is unchanged keep their stored row untouched; changed and
-    new tickers are recomputed from their bars only (a semi join prunes
-    the rest before the ranking window); tickers gone from the bars
-    disappear. Rejected tickers stay as rows with status ``rejected`` so a
-    later run can see they did not change; readers take accepted rows.
-    Rerunning on the same bars reproduces the same table.
+
+def refreshed_features(known: DataFrame, clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
+    """Rows to add to the stored feature table so that it describes the bars ``clean``.
+
+    ``known`` holds the newest stored row of each ticker. Tickers whose bars have
+    the fingerprint stored there get no row; changed and new ones are
+    computed from their own bars only, with status ``accepted`` or
+    ``rejected``; tickers gone from the bars get status ``gone``. A second run
+    over the same bars adds nothing.
     """
+    key = ["ticker", "fingerprint", "n_bars"]
     prints = bar_fingerprints(clean)
-    if stored is None:
-        changed = prints
-        kept = None
-    else:
-        same = stored.select("ticker", "fingerprint", "n_bars")
-        changed = prints.join(same, ["ticker", "fingerprint", "n_bars"], "left_anti")
-        kept = stored.join(prints.select("ticker", "fingerprint", "n_bars"), ["ticker", "fingerprint", "n_bars"], "left_semi")
+    changed = prints.join(known.where("status <> 'gone'").select(*key), key, "left_anti")
     todo = clean.join(changed.select("ticker"), "ticker", "left_semi")
-    scored = scored_tickers(todo, spec).join(changed, "ticker")
-    fresh = scored.select(
-        "ticker", "fingerprint", "n_bars",
-        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
-        "reason", *FEATURE_COLUMNS[1:],
-    )
-    return fresh if kept is None else kept.select(*REFRESH_COLUMNS).unionByName(fresh)
+    fresh = scored_tickers(todo, spec).join(changed, "ticker").withColumn(
+        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+    gone = known.where("status <> 'gone'").join(prints, "ticker", "left_anti").withColumn("status", F.lit("gone"))
+    columns = refresh_schema().names
+    return fresh.select(*columns).unionByName(gone.select(*columns))
 
 
 INDUSTRY_GROWTH_SUMMARY_SQL = f"""

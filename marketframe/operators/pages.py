@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.text import keep_chars
+from marketframe.functions.text import is_blank, keep_chars, strip
 from marketframe.sources.html import parse_listings, parse_profiles
 
 # Sector keywords in the priority used to label a summary page.
@@ -97,7 +97,7 @@ def _competitors() -> Column:
     asked = F.filter(later, lambda q: q["text"].startswith("Who are some of"))
     number = F.regexp_extract(F.get(asked, 0)["id"], r"(\d+)$", 1)
     answer = F.when(number != "", F.col("answers")[F.concat(F.lit("answer"), number)])
-    names = F.transform(F.coalesce(answer, F.array().cast("array<string>")), lambda s: F.trim(s))
+    names = F.transform(F.coalesce(answer, F.array().cast("array<string>")), strip)
     return F.slice(names, 1, MAX_COMPETITORS)
 
 
@@ -137,23 +137,19 @@ def company_snapshot(pages: DataFrame) -> DataFrame:
     return wide.withColumnRenamed("as_of", "date").select(*SNAPSHOT_COLUMNS)
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
-
-
 def company_page_rejects(pages: DataFrame) -> DataFrame:
     """Company pages ingestion cannot use: bad status, blank page, or profile layout.
 
     Summary pages are never rejected for lacking a keyword. Only profile
     pages with status 200 and markup are parsed.
     """
-    parse_me = (F.col("page_kind") == "profile") & (F.col("http_status") == 200) & ~_blank(F.col("html"))
+    parse_me = (F.col("page_kind") == "profile") & (F.col("http_status") == 200) & ~is_blank("html")
     parsed = parse_profiles(pages.where(parse_me), carry=("page_id", "ticker"))
     layout = parsed.where(~_snapshot_accepted()).select("page_id", "ticker", F.lit("layout").alias("reason"))
     plain = pages.where(~parse_me).select(
         "page_id", "ticker",
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status"))
-        .when(_blank(F.col("html")), F.lit("empty_body")).alias("reason"),
+        .when(is_blank("html"), F.lit("empty_body")).alias("reason"),
     ).where(F.col("reason").isNotNull())
     return plain.unionByName(layout)
 
@@ -254,9 +250,9 @@ def parsed_listings(listing_pages: DataFrame) -> DataFrame:
 
 def listing_rejects(listing_pages: DataFrame) -> DataFrame:
     """Listing pages without a table R1 ('layout') or without markup ('empty_body')."""
-    parsed = parse_listings(listing_pages.where(~_blank(F.col("html"))), carry=("page_id",))
+    parsed = parse_listings(listing_pages.where(~is_blank("html")), carry=("page_id",))
     layout = parsed.where(F.col("rows").isNull()).select("page_id", F.lit("layout").alias("reason"))
-    empty = listing_pages.where(_blank(F.col("html"))).select("page_id", F.lit("empty_body").alias("reason"))
+    empty = listing_pages.where(is_blank("html")).select("page_id", F.lit("empty_body").alias("reason"))
     return empty.unionByName(layout)
 
 

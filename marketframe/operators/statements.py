@@ -43,16 +43,6 @@ def statement_latest(items: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Merge freshly computed latest values into a stored statements table."""
-    if stored is None:
-        return fresh
-    return statement_latest(
-        stored.select(*LATEST_KEY, "value", "payload_id", "fetched_at", "position")
-        .unionByName(fresh.select(*LATEST_KEY, "value", "payload_id", "fetched_at", "position"))
-    )
-
-
 def statement_table(latest: DataFrame, kind: str | None = None, items=None) -> DataFrame:
     """Wide statement table: a row per (ticker, kind, period_date), a column per usual item.
 

@@ -59,6 +59,33 @@ def request_manifest(symbols: DataFrame, templates: dict[str, str] | None = None
     )
 
 
+def fetch_coverage(manifest: DataFrame, fetches: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What has arrived for each request of ``manifest`` (``symbol``, ``source``), and whether to ask again.
+
+    ``fetches`` has ``symbol``, ``source``, ``input``, ``record_id`` and ``fetched_at`` of every
+    fetch; ``rejects`` has ``input``, ``record_id`` and ``reason`` of the unusable ones. The newest fetch
+    has the latest time, then the largest id. ``status`` is ``never`` without a
+    fetch, ``failed`` when none is usable, ``stale`` when only the newest isn't, else ``ok``.
+    """
+    reasons = rejects.groupBy("input", "record_id").agg(F.min("reason").alias("reason"))
+    usable = F.col("reason").isNull()
+    arrived = fetches.join(reasons, ["input", "record_id"], "left").groupBy("symbol", "source").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count_if(usable).alias("n_usable"),
+        F.max(F.when(usable, F.col("fetched_at"))).alias("last_usable_at"),
+        # A struct around the reason keeps a null one, which stands for a usable fetch.
+        F.max_by(F.struct("reason"), F.struct("fetched_at", "record_id")).alias("last"),
+    )
+    n, good = F.coalesce("n_fetches", F.lit(0)), F.coalesce("n_usable", F.lit(0))
+    status = (
+        F.when(n == 0, "never").when(good == 0, "failed").when(F.col("last.reason").isNotNull(), "stale").otherwise("ok")
+    )
+    return manifest.select("symbol", "source").join(arrived, ["symbol", "source"], "left").select(
+        "symbol", "source", n.cast("bigint").alias("n_fetches"), good.cast("bigint").alias("n_usable"),
+        "last_usable_at", F.col("last.reason").alias("last_reason"), status.alias("status"),
+    )
+
+
 TICKER_UNIVERSE_SQL = """
 SELECT symbol, CASE WHEN strpos(symbol, '.') = 0 THEN symbol ELSE substr(symbol, 1, strpos(symbol, '.') - 1) END AS root
 FROM symbols

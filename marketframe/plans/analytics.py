@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import backtest, bars, changepoint, correlation, features, performance, returns, universe
-from marketframe.sources.store import scoped, store_for
-from marketframe.sources.tables import read_table
+from marketframe.operators import backtest, bars, changepoint, clusters, correlation, features, performance, returns, universe
+from marketframe.sources.buckets import by_bucket
+from marketframe.sources.store import loads, scoped, stored
+from marketframe.sources.tables import read_table, table_path
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,7 +25,7 @@ def clean_bars(spark: SparkSession, tables: str) -> DataFrame:
 def bar_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined raw rows, written to their own stored table and returned."""
     rows = bars.bar_quarantine(_feed(spark, tables))
-    return store_for(spark).replace(rows, "bar_quarantine")
+    return stored(rows, "bar_quarantine")
 
 
 def bar_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,9 +50,8 @@ def price_history(spark: SparkSession, tables: str, symbol: str = "ZQXV") -> Dat
 
 
 def table_scan_buckets(spark: SparkSession, tables: str, buckets=range(1, 10)) -> DataFrame:
-    """Feed rows of the chosen buckets. The filter reaches the Parquet scan, which
-    skips row groups, or whole folders where the feed is partitioned by bucket."""
-    return bars.table_scan_buckets(_feed(spark, tables), buckets)
+    """Feed rows of the chosen buckets, from a copy in folders by bucket that follows the feed's files."""
+    return bars.table_scan_buckets(by_bucket(spark, table_path(tables, "bar_feed")), buckets)
 
 
 # -- growth features ----------------------------------------------------------
@@ -64,11 +64,11 @@ def growth_features(spark: SparkSession, tables: str, weeks: int = 52) -> DataFr
     """
     scored = features.scored_tickers(clean_bars(spark, tables), features.GrowthSpec(weeks))
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status")
-    stored = store_for(spark).replace(
+    rows = stored(
         scored.select(status, "reason", *features.FEATURE_COLUMNS), f"growth_features_{weeks}w",
         partition_by=["status"],
     )
-    return stored.where(F.col("status") == "accepted").select(*features.FEATURE_COLUMNS)
+    return rows.where(F.col("status") == "accepted").select(*features.FEATURE_COLUMNS)
 
 
 def growth_features_13w(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,11 +112,16 @@ def steady_growers(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
 
 def steady_growers_backtest(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
     """Each month's steadiest growers as known then, against all tickers over the next three months."""
-    monthly = store_for(spark).replace(backtest.monthly_growers(clean_bars(spark, tables)), scoped("monthly_growers", tables))
+    monthly = stored(backtest.monthly_growers(clean_bars(spark, tables)), scoped("monthly_growers", tables))
     newest = _feed(spark, tables).agg(F.max("bar_date")).first()[0]
     return backtest.steady_growers_backtest(monthly, newest, k)
 
 
+def growth_clusters(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
+    """Tickers grouped by growth behaviour."""
+    return clusters.growth_clusters(stored(_features(spark, tables), scoped("cluster_features", tables)), k)
+
+
 # -- prices over time ----------------------------------------------------------
 
 def adjusted_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,7 +229,7 @@ def ticker_correlation(spark: SparkSession, tables: str) -> DataFrame:
     the growth-feature plan under them runs once, not once per side of the
     pair join.
     """
-    members = store_for(spark).replace(watchlist_filter(spark, tables), scoped("watchlist_members", tables))
+    members = stored(watchlist_filter(spark, tables), scoped("watchlist_members", tables))
     return correlation.ticker_correlation(members)
 
 
@@ -234,8 +239,7 @@ def period_growth_correlation(spark: SparkSession, tables: str) -> DataFrame:
     growth = period_growth(spark, tables).groupBy("ticker").pivot("period", list(periods)).agg(F.first("growth_pct"))
     growth = growth.select("ticker", *[F.col(str(p)).alias(f"growth_{p}") for p in periods])
     members = symbol_resolution(spark, tables).select("watchlist", F.col("resolved").alias("ticker")).distinct().join(growth, "ticker")
-    stored = store_for(spark).replace(members, scoped("watchlist_growth", tables))
-    return correlation.ticker_correlation(stored, [f"growth_{p}" for p in periods])
+    return correlation.ticker_correlation(stored(members, scoped("watchlist_growth", tables)), [f"growth_{p}" for p in periods])
 
 
 # -- across tables -------------------------------------------------------------
@@ -249,16 +253,15 @@ def industry_growth_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def growth_features_refresh(spark: SparkSession, tables: str, weeks: int = 52) -> DataFrame:
-    """Recompute features only for tickers whose clean bars changed; upsert into the stored table.
+    """Recompute features only for tickers whose clean bars changed; add them to the stored feature table.
 
-    See :func:`marketframe.operators.features.refresh_features`.
+    See :func:`marketframe.operators.features.refreshed_features`.
     """
-    store = store_for(spark)
-    name = scoped(f"growth_feature_table_{weeks}w", tables)
-    clean = clean_bars(spark, tables)
-    refreshed = features.refresh_features(store.read(name), clean, features.GrowthSpec(weeks))
-    stored = store.replace(refreshed, name)
-    return stored.where(F.col("status") == "accepted").select(*features.FEATURE_COLUMNS)
+    table = scoped(f"growth_feature_table_{weeks}w", tables)
+    known = features.newest_features(loads(spark, table, features.refresh_schema()))
+    stored(features.refreshed_features(known, clean_bars(spark, tables), features.GrowthSpec(weeks)), table)
+    current = features.newest_features(loads(spark, table, features.refresh_schema()))
+    return current.where(F.col("status") == "accepted").select(*features.FEATURE_COLUMNS)
 
 
 def peer_correlation_topk(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
@@ -267,5 +270,5 @@ def peer_correlation_topk(spark: SparkSession, tables: str, k: int = 5) -> DataF
     The feature table is written once and read back, so the feature plan
     does not rerun under each branch of the candidate search.
     """
-    feats = store_for(spark).replace(_features(spark, tables), scoped("peer_features", tables))
+    feats = stored(_features(spark, tables), scoped("peer_features", tables))
     return correlation.peer_correlation_topk(feats, k)

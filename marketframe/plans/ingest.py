@@ -13,8 +13,9 @@ from marketframe.operators import bars as bar_ops
 from marketframe.operators import merge, sectors, statements
 from marketframe.plans.analytics import clean_bars as stored_clean_bars
 from marketframe.sources import payloads as P
-from marketframe.sources.store import scoped, store_for
+from marketframe.sources.store import loads, scoped, stored
 from marketframe.sources.tables import read_table
+from marketframe.streaming.keyed_ingest import quarantine
 
 BAR_TABLE = "bars"
 QUARANTINE = "quarantine"
@@ -25,19 +26,8 @@ def _price_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, tables: str, rejects: DataFrame) -> None:
-    """Add reject rows to the quarantine of these inputs, each (source, record, position) once."""
-    store = store_for(spark)
-    name = scoped(QUARANTINE, tables)
-    stored = store.read(name)
-    fresh = rejects.dropDuplicates(["source", "record_id", "position"])
-    if stored is not None:
-        # Null positions never compare equal in a join, so key on a filled copy.
-        fill = F.coalesce(F.col("position"), F.lit(-1)).alias("pos_key")
-        seen = stored.select("source", "record_id", fill)
-        fresh = fresh.withColumn("pos_key", F.coalesce(F.col("position"), F.lit(-1))).join(
-            seen, ["source", "record_id", "pos_key"], "left_anti"
-        ).drop("pos_key")
-    store.append(fresh, name)
+    """Add reject rows to the quarantine of these inputs, each record and position once."""
+    quarantine(rejects, scoped(QUARANTINE, tables))
 
 
 # -- daily bars ---------------------------------------------------------------
@@ -49,7 +39,7 @@ def bar_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """
     outcomes = _price_outcomes(spark, tables)
     _quarantine(spark, tables, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
-    return store_for(spark).append(P.price_bars(outcomes), BAR_TABLE)
+    return stored(P.price_bars(outcomes), BAR_TABLE)
 
 
 def payload_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,25 +48,25 @@ def payload_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored clean bars plus the payload bars of keys not stored yet.
+    """The clean bars of the feed, plus payload bars of keys that it lacks.
 
-    The stored table is seeded from the clean feed; the batch is then
-    appended with new keys only, so applying it again adds nothing.
+    The feed itself is never copied: only new keys are written, and a key that an
+    earlier run has written keeps its values, so a rerun writes no rows.
     """
-    store = store_for(spark)
-    seeded = stored_clean_bars(spark, tables).select(
-        *merge.STORED_BAR_COLUMNS, F.lit("stored").alias("origin")
-    )
-    name = scoped("stored_bars", tables)
-    stored = store.replace(seeded, name)
-    batch = payload_batch(spark, tables).select(*merge.STORED_BAR_COLUMNS, F.lit("appended").alias("origin"))
-    append_batch(store, name, stored, batch)
-    return store.read(name)
+    feed = stored_clean_bars(spark, tables).select(*merge.STORED_BAR_COLUMNS)
+    batch = payload_batch(spark, tables).select(*merge.STORED_BAR_COLUMNS)
+    table = scoped("appended_bars", tables)
+    appended = append_batch(feed, batch, table)
+    return feed.withColumn("origin", F.lit("stored")).unionByName(
+        merge.append_new_keys(feed, appended).withColumn("origin", F.lit("appended")))
 
 
-def append_batch(store, name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Append to stored table ``name`` the batch rows whose key is not stored."""
-    return store.append(merge.append_new_keys(stored, batch), name)
+def append_batch(feed: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """Append to ``table`` the rows of ``batch`` whose key neither it nor ``feed`` has; returns all its rows."""
+    spark, columns = batch.sparkSession, batch.columns
+    earlier = loads(spark, table, batch.schema).select(*columns)
+    stored(merge.append_new_keys(earlier, merge.append_new_keys(feed, batch)), table)
+    return loads(spark, table, batch.schema).select(*columns)
 
 
 BAR_INGEST_SQL = P.PRICE_BARS_SQL
@@ -132,9 +122,8 @@ def bar_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """
     outcomes = _price_outcomes(spark, tables)
     _quarantine(spark, tables, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
-    stored = stored_clean_bars(spark, tables)
-    merged = merge.upsert_bars(stored, P.price_bars(outcomes))
-    return store_for(spark).replace(merged, "merged_bars")
+    merged = merge.upsert_bars(stored_clean_bars(spark, tables), P.price_bars(outcomes))
+    return stored(merged, "merged_bars")
 
 
 # -- sector performance -------------------------------------------------------
@@ -147,7 +136,7 @@ def sector_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     outcomes = P.sector_payload_outcomes(read_table(spark, tables, "sector_payloads"))
     _quarantine(spark, tables, P.payload_rejects(outcomes, "sector_payloads", "snapshot_id", F.lit(None)))
     rows = P.sector_rows(outcomes).select(*SECTOR_COLUMNS)
-    return store_for(spark).append(rows, "sector_performance")
+    return stored(rows, "sector_performance")
 
 
 def sector_snapshot_latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,12 +206,11 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def statement_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest value per ticker, kind, period and item, upserted into the stored statements."""
-    store = store_for(spark)
-    name = scoped("statements", tables)
-    merged = statements.upsert_latest(store.read(name), _latest(spark, tables))
-    stored = store.replace(merged, name)
-    return stored.select("ticker", "kind", "period_date", "item", "value", "payload_id")
+    """Latest value per ticker, kind, period and item, added to the stored statements.
+
+    The newest row of each key counts there; only keys of the current payloads are returned.
+    """
+    return stored(_latest(spark, tables), scoped("statements", tables)).select("ticker", "kind", "period_date", "item", "value", "payload_id")
 
 
 def statement_table(spark: SparkSession, tables: str, kind: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import pages as page_ops
-from marketframe.sources.store import scoped, store_for
+from marketframe.sources.store import loads, scoped, stored
 from marketframe.sources.tables import read_table
 
 
@@ -18,16 +18,6 @@ def _listing_pages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "listing_pages")
 
 
-def _upsert_by(spark: SparkSession, name: str, fresh: DataFrame, key: str, order) -> DataFrame:
-    """Upsert ``fresh`` into stored table ``name`` by ``key``; the greatest ``order`` wins."""
-    store = store_for(spark)
-    stored = store.read(name)
-    rows = fresh if stored is None else stored.unionByName(fresh)
-    cols = [c for c in fresh.columns if c != key]
-    merged = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("w")).select(key, "w.*")
-    return store.replace(merged, name)
-
-
 def quote_extract(spark: SparkSession, tables: str) -> DataFrame:
     return page_ops.quote_extract(_company_pages(spark, tables))
 
@@ -47,15 +37,12 @@ def community_rating_extract(spark: SparkSession, tables: str) -> DataFrame:
 def company_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshots appended to the stored snapshot table; rejected pages listed with reason."""
     pages = _company_pages(spark, tables)
-    store = store_for(spark)
     rejects = page_ops.company_page_rejects(pages)
-    reject_table = scoped("company_page_rejects", tables)
-    listed = store.read(reject_table)
-    if listed is not None:
-        # A rerun over the same pages lists each rejected page once.
-        rejects = rejects.join(listed.select("page_id"), "page_id", "left_anti")
-    store.append(rejects, reject_table)
-    return store.append(page_ops.company_snapshot(pages), "company_snapshots")
+    table = scoped("company_page_rejects", tables)
+    # A rerun over the same pages lists each rejected page once.
+    listed = loads(spark, table, rejects.schema).select("page_id")
+    stored(rejects.join(listed, "page_id", "left_anti"), table)
+    return stored(page_ops.company_snapshot(pages), "company_snapshots")
 
 
 def company_snapshot_typed(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,19 +50,21 @@ def company_snapshot_typed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def company_snapshot_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """Newest snapshot per ticker, upserted by ticker into the stored company table."""
+    """Newest snapshot per ticker, added to the stored company table, whose newest row per ticker counts.
+
+    Only tickers of the current pages are returned.
+    """
     latest = page_ops.company_snapshot_latest(page_ops.company_snapshot_typed(_company_pages(spark, tables)))
-    return _upsert_by(spark, scoped("companies", tables), latest, "ticker", ("fetched_at", "page_id")).select(
-        *page_ops.LATEST_SNAPSHOT_COLUMNS
-    )
+    return stored(latest, scoped("companies", tables))
 
 
 def industry_classify(spark: SparkSession, tables: str) -> DataFrame:
-    """Industry per ticker from its latest summary page, upserted into the stored industry table."""
+    """Industry per ticker from its latest summary page, added to the stored industry table.
+
+    The newest row per ticker counts there; only tickers of the current pages are returned.
+    """
     labels = page_ops.industry_classify(_company_pages(spark, tables))
-    stored = _upsert_by(spark, scoped("industries", tables), labels.select("ticker", "industry", "page_id", "fetched_at"),
-                        "ticker", ("fetched_at", "page_id"))
-    return stored.select("ticker", "industry", "page_id")
+    return stored(labels, scoped("industries", tables)).select("ticker", "industry", "page_id")
 
 
 def listing_extract(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,11 +74,11 @@ def listing_extract(spark: SparkSession, tables: str) -> DataFrame:
 def listing_page_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Listing pages to fetch; letters without a usable pager go to their own stored table."""
     pages = _listing_pages(spark, tables)
-    store_for(spark).replace(page_ops.listing_plan_rejects(pages), scoped("listing_plan_rejects", tables))
+    stored(page_ops.listing_plan_rejects(pages), scoped("listing_plan_rejects", tables))
     return page_ops.listing_page_plan(pages)
 
 
 def universe_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Merged symbol universe, written in place of the stored symbol table."""
     merged = page_ops.universe_refresh(read_table(spark, tables, "symbols"), _listing_pages(spark, tables))
-    return store_for(spark).replace(merged, "symbols")
+    return stored(merged, "symbols")

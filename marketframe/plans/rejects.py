@@ -1,4 +1,4 @@
-"""One list of every fetched input that ingestion could not use."""
+"""Fetched inputs that ingestion could not use, and what is still to be fetched."""
 
 from __future__ import annotations
 
@@ -6,37 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import pages as page_ops
+from marketframe.operators import universe
 from marketframe.sources import payloads as P
-from marketframe.sources.store import store_for
+from marketframe.sources.store import stored
 from marketframe.sources.tables import read_table
 
 REJECT_COLUMNS = ("source", "record_id", "position", "ticker", "reason")
 
 
+def _price_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    return P.payload_rejects(P.price_payload_outcomes(read_table(spark, tables, "price_payloads")), "price_payloads", "payload_id")
+
+
+def _statement_rejects(outcomes: DataFrame) -> DataFrame:
+    return P.payload_rejects(outcomes, "statement_payloads", "payload_id")
+
+
+def _company_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    return page_ops.company_page_rejects(read_table(spark, tables, "company_pages")).select(
+        F.lit("company_pages").alias("source"), F.col("page_id").alias("record_id"),
+        F.lit(None).cast("int").alias("position"), "ticker", "reason",
+    )
+
+
 def rejected_inputs_frame(spark: SparkSession, tables: str) -> DataFrame:
     """(source, record_id, position, ticker, reason) over all five fetched inputs."""
-    prices = P.payload_rejects(P.price_payload_outcomes(read_table(spark, tables, "price_payloads")),
-                               "price_payloads", "payload_id")
     sectors = P.payload_rejects(P.sector_payload_outcomes(read_table(spark, tables, "sector_payloads")),
                                 "sector_payloads", "snapshot_id", F.lit(None))
     statement_outcomes = P.statement_outcomes(read_table(spark, tables, "statement_payloads"))
-    statements = P.payload_rejects(statement_outcomes, "statement_payloads", "payload_id")
     collisions = P.statement_collision_rejects(P.statement_records(statement_outcomes))
-    company = page_ops.company_page_rejects(read_table(spark, tables, "company_pages")).select(
-        F.lit("company_pages").alias("source"), F.col("page_id").alias("record_id"),
-        F.lit(None).cast("int").alias("position"), "ticker", "reason",
-    )
     listings = page_ops.listing_rejects(read_table(spark, tables, "listing_pages")).select(
         F.lit("listing_pages").alias("source"), F.col("page_id").alias("record_id"),
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("ticker"), "reason",
     )
-    parts = [prices, sectors, statements, collisions, company, listings]
+    parts = [_price_rejects(spark, tables), sectors, _statement_rejects(statement_outcomes), collisions, _company_rejects(spark, tables), listings]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.select(*REJECT_COLUMNS)
 
 
+def fetch_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """For every symbol and data source, whether usable data has arrived: what the next fetch run should request."""
+
+    def fetched(table: str, source, record_id: str) -> DataFrame:
+        return read_table(spark, tables, table).select(
+            F.col("ticker").alias("symbol"), source.alias("source"), F.lit(table).alias("input"),
+            F.col(record_id).cast("bigint").alias("record_id"), "fetched_at",
+        )
+
+    fetches = (
+        fetched("price_payloads", F.lit("daily_bars"), "payload_id")
+        .unionByName(fetched("company_pages", F.col("page_kind"), "page_id"))
+        .unionByName(fetched("statement_payloads", F.col("kind"), "payload_id"))
+    )
+    statements = _statement_rejects(P.statement_outcomes(read_table(spark, tables, "statement_payloads")))
+    rejects = _price_rejects(spark, tables).unionByName(statements).unionByName(_company_rejects(spark, tables))
+    manifest = universe.request_manifest(read_table(spark, tables, "symbols"))
+    return universe.fetch_coverage(manifest, fetches, rejects.withColumnRenamed("source", "input"))
+
+
 def rejected_inputs(spark: SparkSession, tables: str) -> DataFrame:
     """Rejects written to their own stored table (good rows continue elsewhere)."""
-    return store_for(spark).replace(rejected_inputs_frame(spark, tables), "rejected_inputs")
+    return stored(rejected_inputs_frame(spark, tables), "rejected_inputs")

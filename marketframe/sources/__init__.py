@@ -1,6 +1,6 @@
 """Reading input tables, parsing fetched payloads and pages, stored tables."""
 
 from marketframe.sources.tables import read_table, register_tables, INPUT_TABLES
-from marketframe.sources.store import TableStore, store_for
+from marketframe.sources.store import loads, stored
 
-__all__ = ["read_table", "register_tables", "INPUT_TABLES", "TableStore", "store_for"]
+__all__ = ["read_table", "register_tables", "INPUT_TABLES", "loads", "stored"]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.text import clean_item_name
+from marketframe.functions.text import clean_item_name, is_blank
 
 CORRUPT = "_corrupt_record"
 
@@ -89,13 +89,12 @@ def _parse(body: Column, fields: str) -> Column:
 
 
 def _reason(status: Column | None, body: Column, parsed: Column, has_data: Column) -> Column:
-    blank = body.isNull() | (F.trim(body) == "")
     corrupt = parsed["body"].isNull() | parsed["complete"].isNull() | parsed[CORRUPT].isNotNull()
     chain = F.when(F.lit(False), F.lit(None))
     if status is not None:
         chain = F.when(F.coalesce(status != 200, F.lit(True)), F.lit("http_status"))
     return (
-        chain.when(blank, F.lit("empty_body"))
+        chain.when(is_blank(body), F.lit("empty_body"))
         .when(corrupt, F.lit("bad_json"))
         .when(~F.coalesce(has_data, F.lit(False)), F.lit("no_data"))
     )

@@ -1,21 +1,17 @@
-"""Stored tables: the outputs that jobs append to, upsert into or replace.
+"""Stored tables: ordinary partitioned Parquet, one partition a load.
 
-Layout, one folder per table under a shared root::
+A job writes its rows as a load of their own and goes on from the files::
 
-    <root>/<table>/v=<version>/run=<run>/part-*.parquet
+    <root>/<table>/load=<time and number>/part-*.parquet
 
-A table is a sequence of immutable versions. Appending adds a run folder
-to the current version; an upsert or replacement writes the merged result
-as a new version and readers switch to it once its ``_SUCCESS`` marker
-exists.
-Nothing is ever deleted, so a job that dies half-way leaves the previous
-version readable and a rerun simply writes the next version. Retention of
-old versions is left to the operator of the storage.
+Loads are only ever added, so a failed job leaves nothing behind that readers
+see, and rows read earlier stay readable. In a table that jobs append to, all
+loads count; in a keyed table the newest row of each key does; a table
+that is written anew each time is its newest load. Old loads can be expired like
+any partition.
 
-The root is a shared folder that every executor can reach. By default it
-lives under the session's ``spark.checkpoint.dir``; ``marketframe.store.dir``
-overrides it. A session with neither uses its SQL warehouse folder, the
-place the cluster already keeps managed tables.
+The root lies under ``marketframe.store.dir``, else under the session's
+``spark.checkpoint.dir``, else in its warehouse folder: places that all executors share.
 """
 
 from __future__ import annotations
@@ -24,159 +20,57 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 STORE_CONF = "marketframe.store.dir"
-RUN_COLUMN = "run"
+LOAD = "load"
 
 
-def _root_from_session(spark: SparkSession) -> str:
+def store_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    conf = spark.sparkContext.getConf()
-    checkpoint = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/") + "/marketframe-store"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not warehouse:
-        raise RuntimeError(
-            "No shared folder for stored tables: set spark.checkpoint.dir or "
-            f"{STORE_CONF} on the session."
-        )
-    return warehouse.rstrip("/") + "/marketframe-store"
+    sc = spark.sparkContext
+    shared = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not shared:
+        raise RuntimeError(f"No shared folder for stored tables: set spark.checkpoint.dir or {STORE_CONF} on the session.")
+    return shared.rstrip("/") + "/marketframe-tables"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give ``DataFrame.checkpoint`` a folder when the session names none.
-
-    A configured ``spark.checkpoint.dir`` is always kept; otherwise the
-    checkpoints go under the shared store root, never to a machine-local
-    temporary folder.
-    """
+    """Give ``DataFrame.checkpoint`` a folder under the store's root when the session names none."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
-        return
-    sc.setCheckpointDir(_root_from_session(spark) + "/_checkpoints")
-
-
-class TableStore:
-    """Versioned Parquet tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    # -- paths -----------------------------------------------------------
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _fs(self, path: str):
-        p = self._Path(path)
-        return p, p.getFileSystem(self._conf)
-
-    def versions(self, name: str) -> list[str]:
-        """Committed versions of a table, oldest first."""
-        p, fs = self._fs(self.table_dir(name))
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            child = status.getPath()
-            label = child.getName()
-            if status.isDirectory() and label.startswith("v="):
-                if fs.exists(self._Path(child, "_SUCCESS")):
-                    found.append(label[2:])
-        return sorted(found)
-
-    def current_path(self, name: str) -> str | None:
-        versions = self.versions(name)
-        if not versions:
-            return None
-        return f"{self.table_dir(name)}/v={versions[-1]}"
-
-    # -- reads -----------------------------------------------------------
-    def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
-
-    def committed_runs(self, version_path: str) -> list[str]:
-        """Run folders of a version whose write finished (``_SUCCESS`` present)."""
-        p, fs = self._fs(version_path)
-        runs = []
-        for status in fs.listStatus(p):
-            child = status.getPath()
-            if status.isDirectory() and child.getName().startswith(f"{RUN_COLUMN}="):
-                if fs.exists(self._Path(child, "_SUCCESS")):
-                    runs.append(child.toString())
-        return sorted(runs)
-
-    def read(self, name: str) -> DataFrame | None:
-        """The current version, or None when the table was never written.
-
-        Only runs whose write committed are read, so rows of an append that
-        died part-way never show.
-        """
-        path = self.current_path(name)
-        if path is None:
-            return None
-        runs = self.committed_runs(path)
-        return self.spark.read.option("basePath", path).parquet(*runs).drop(RUN_COLUMN)
-
-    # -- writes ----------------------------------------------------------
-    @staticmethod
-    def _new_id() -> str:
-        # Zero-padded milliseconds sort as text; the suffix keeps two
-        # writers in the same millisecond apart.
-        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-    def _write_run(self, df: DataFrame, version_path: str, partition_by) -> DataFrame:
-        run_path = f"{version_path}/{RUN_COLUMN}={self._new_id()}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(run_path)
-        return self.spark.read.option("basePath", version_path).parquet(run_path).drop(RUN_COLUMN)
-
-    def replace(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Write ``df`` as the new current version and return it read back.
-
-        Reading the written files back cuts the lineage: callers continue
-        from stored data, not from the plan that produced it.
-        """
-        version_path = f"{self.table_dir(name)}/v={self._new_id()}"
-        stored = self._write_run(df, version_path, partition_by)
-        self._commit(version_path)
-        return stored
-
-    def append(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Add the rows of ``df`` to the current version; return just those rows.
-
-        Each append lands in its own ``run=<id>`` folder of the current
-        version, so a failed append leaves no partial rows in the table's
-        committed runs and the appended rows can be read back on their own.
-        """
-        version_path = self.current_path(name)
-        if version_path is None:
-            return self.replace(df, name, partition_by)
-        return self._write_run(df, version_path, partition_by)
-
-    def _commit(self, version_path: str) -> None:
-        p, fs = self._fs(f"{version_path}/_SUCCESS")
-        fs.create(p, False).close()
+    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(store_root(spark) + "/_checkpoints")
 
 
-def scoped(name: str, source: str) -> str:
-    """Name of stored table ``name`` kept for the inputs read from ``source``.
+def stored(df: DataFrame, table: str, partition_by=()) -> DataFrame:
+    """Add the rows of ``df`` to ``table`` as a new load and return them, read back from its files.
 
-    Jobs that upsert into a stored table key it by their input folder, so
-    two ingests reading different folders never merge into each other.
+    Callers continue from stored data: the plan behind ``df`` runs once, and a
+    lost executor costs a re-read.
     """
-    return f"{name}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+    spark = df.sparkSession
+    # Zero-padded milliseconds sort as text; the rest keeps writers of the same millisecond apart.
+    load = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{store_root(spark)}/{table}/{LOAD}={load}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def store_for(spark: SparkSession, root: str | None = None) -> TableStore:
-    """The store under ``root``, or under the session's configured shared folder."""
-    return TableStore(spark, root or _root_from_session(spark))
+def loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of all loads of ``table`` with their ``load``; none when it was never written."""
+    schema = StructType([*schema.fields]).add(LOAD, StringType())
+    try:
+        return spark.read.schema(schema).parquet(f"{store_root(spark)}/{table}").select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def scoped(name: str, source: str) -> str:
+    """Name of stored table ``name`` for the inputs read from ``source``, so that different folders never mix."""
+    return f"{name}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"

@@ -1,37 +1,23 @@
 """Restart-safe streaming ingest into a table keyed newest-fetch-wins.
 
-Design. Each micro-batch is parsed, reduced to one row per key, and
-appended to a delta table of the stored table; rejects are appended to a
-quarantine keyed by record id. The stored table is the reduction of all
-deltas by key, taking the greatest ordering (fetch time, then id), and it
-is compacted into a new version when the stream has caught up.
-
-Compaction folds the current table with only the deltas newer than those
-it holds (each stored row keeps the epoch and write time of its batch),
-so its cost follows the table and the new batches, not the whole ingest
-history.
-
-Why this survives restarts without loss or duplicates: the stream's
-checkpoint records which input files each micro-batch consumed, so a
-restart resumes after the last committed batch; a batch replayed after a
-crash appends rows that are already present, and the newest-wins
-reduction is idempotent, so a replay changes nothing. Late payloads carry
-an older fetch time and never win over a newer bar. Writes per batch are
-proportional to the batch, not to the stored table.
+Each micro-batch is parsed, reduced to one row per key and added to the stored
+table as a load; so writes follow the batch, not the table. Readers take the
+newest row of each key. The stream's checkpoint records which files every
+batch consumed: a restart goes on after the last finished batch, and a batch
+that runs twice adds rows that are already there, which changes nothing. Late
+payloads carry an older fetch time and never win over a newer row.
 """
 
 from __future__ import annotations
 
-import hashlib
-from datetime import datetime, timezone
-from typing import Callable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.sources.store import TableStore, store_for
+from marketframe.sources.store import loads, scoped, store_root, stored
 
-QUARANTINE_COLUMNS = ("source", "record_id", "position", "ticker", "reason")
+QUARANTINE_KEY = ("source", "record_id", "position")
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -44,10 +30,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def source_slug(path: str) -> str:
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-
-
 def reduce_latest(rows: DataFrame, key, order, columns) -> DataFrame:
     """One row per ``key``: the greatest ``order`` wins (a partial top-1 before the shuffle)."""
     carried = [c for c in columns if c not in key]
@@ -59,6 +41,15 @@ def reduce_latest(rows: DataFrame, key, order, columns) -> DataFrame:
     )
 
 
+def quarantine(rejects: DataFrame, table: str) -> None:
+    """Add reject rows to the quarantine ``table``, each record and position once however often it is met."""
+    fresh = rejects.dropDuplicates(list(QUARANTINE_KEY))
+    seen = loads(rejects.sparkSession, table, rejects.schema).select(*QUARANTINE_KEY).alias("seen")
+    # Positions are null for whole payloads, so they are compared null-safely.
+    same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in QUARANTINE_KEY]
+    stored(fresh.alias("fresh").join(seen, same, "left_anti"), table)
+
+
 def run_keyed_ingest(
     spark: SparkSession,
     source: str,
@@ -67,40 +58,21 @@ def run_keyed_ingest(
     key,
     order,
     columns,
-    store: TableStore | None = None,
     max_files_per_trigger: int = 100,
 ) -> DataFrame:
-    """Consume every available file of ``source`` and return the compacted keyed table.
-
-    ``parse`` turns a micro-batch of input rows into (rows, rejects);
-    rejects may be None when the input has nothing to quarantine. When no
-    new batch arrived since the last compaction the stored table is
-    returned as it is, without rewriting it. A file is read
-    once, whatever its age; files are known by their path, so new payloads
-    must arrive in new files.
+    """Consume every file of ``source`` not read yet and return the keyed table.
+
+    ``parse`` turns a micro-batch of input rows into rows and rejects. A file is
+    read once, whatever its age; files are known by their path, so new
+    payloads must arrive in new files.
     """
-    store = store or store_for(spark)
-    slug = source_slug(source)
-    delta, quarantine, table = f"{name}/{slug}/delta", f"{name}/{slug}/quarantine", f"{name}/{slug}/table"
-    checkpoint = f"{store.root}/{name}/{slug}/_checkpoint"
-    frontier_name = f"{name}/{slug}/frontier"
-    current, frontier = store.read(table), store.read(frontier_name)
+    table, rejected = scoped(f"{name}/rows", source), scoped(f"{name}/quarantine", source)
     schema = spark.read.parquet(source).schema
 
     def apply(batch: DataFrame, epoch: int) -> None:
         rows, rejects = parse(batch)
-        reduced = reduce_latest(rows, key, order, columns)
-        stamped = reduced.withColumn("epoch", F.lit(int(epoch)).cast("bigint")).withColumn(
-            "written_at", F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-        )
-        store.append(stamped, delta)
-        if rejects is None:
-            return
-        seen = store.read(quarantine)
-        fresh = rejects.select(*QUARANTINE_COLUMNS).dropDuplicates(["source", "record_id"])
-        if seen is not None:
-            fresh = fresh.join(seen.select("source", "record_id"), ["source", "record_id"], "left_anti")
-        store.append(fresh, quarantine)
+        stored(reduce_latest(rows, key, order, columns), table)
+        quarantine(rejects, rejected)
 
     query = (
         spark.readStream.schema(schema)
@@ -109,34 +81,10 @@ def run_keyed_ingest(
         .option("maxFileAge", "36500d")
         .parquet(stream_path(spark, source))
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{store_root(spark)}/{scoped(f'{name}/progress', source)}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    deltas = store.read(delta)
-    if deltas is None:
-        raise RuntimeError(f"no micro-batch has been ingested from {source}")
-    if current is None or frontier is None:
-        newer, pending, last = deltas, deltas, (None, None)
-    else:
-        # Fold only the batches newer than the ones already folded in: a
-        # later stream epoch, or a later write time (epochs restart if the
-        # stream's checkpoint is ever reset; wall clocks can step back
-        # between runs; a batch is skipped only if both say it is old). The
-        # newest-wins reduction is idempotent, so re-reading a batch that is
-        # already folded in changes nothing. Each delta file holds a single
-        # epoch and stamp, so the filter skips old files by their statistics.
-        last = frontier.select("written_at", "epoch").first()
-        newer = deltas.where((F.col("written_at") > F.lit(last[0])) | (F.col("epoch") > F.lit(last[1])))
-        if newer.isEmpty():
-            return current.select(*columns)
-        pending = current.unionByName(newer)
-    reached = newer.agg(F.max("written_at").alias("written_at"), F.max("epoch").alias("epoch")).first()
-    compacted = reduce_latest(pending, key, order, tuple(columns) + ("epoch", "written_at"))
-    stored = store.replace(compacted.select(*columns, "epoch", "written_at"), table)
-    # Recorded after the table: a run stopped in between folds the same
-    # batches again next time, which changes nothing.
-    mark = [max(x for x in (reached[0], last[0]) if x is not None), max(x for x in (reached[1], last[1]) if x is not None)]
-    store.replace(spark.createDataFrame([tuple(mark)], "written_at timestamp_ntz, epoch bigint"), frontier_name)
-    return stored.select(*columns)
+    layout = reduce_latest(parse(spark.createDataFrame([], schema))[0], key, order, columns).schema
+    return reduce_latest(loads(spark, table, layout), key, order, columns)

@@ -17,7 +17,8 @@ def duck(base: str, sql: str) -> pd.DataFrame:
     for name in INPUT_TABLES:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con.execute(sql).df()
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.operators import pages
 from marketframe.sources.html import listing_blocks, profile_blocks
@@ -34,7 +36,7 @@ FUND = [f"v{i}" for i in range(9)] + ["-3.5%", "($0.42)", "4/22/2020 (Estimated)
 CELLS = ["Community Rating", "T", "4.2 out of 5 stars", "Outperform Votes", "T", "1,234 Votes",
          "Underperform Votes", "T", "10 Votes", "Total Votes", "T", "1,244 Votes"]
 QUESTIONS = [("question0", "Who are some of T's competitors?"), ("question12", "Who are some of T's competitors?")]
-ANSWERS = {"answer0": ["Zero"], "answer2": ["Wrong"], "answer12": [" Alpha ", "Beta Ñandú", "Gamma"]}
+ANSWERS = {"answer0": ["Zero"], "answer2": ["Wrong"], "answer12": ["\n\tAlpha ", "Beta Ñandú", "Gamma\u00a0\n"]}
 
 
 def frame(spark, htmls, kind="profile", status=200):
@@ -173,3 +175,18 @@ def test_omitted_end_tags_and_deep_pages():
     assert [n.text() for n in table.iter() if n.tag == "td"] == ["a", "b", "c", "def", "e"]
     assert [n.text() for n in parse("<p>x<p>y<div>z</div>").iter() if n.tag == "p"] == ["x", "y"]
     assert parse("<p>q" * 5000).text() == "q" * 5000 and parse("<b>q" * 5000).text() == "q" * 5000
+
+
+def test_tickers_whose_pages_are_gone_are_not_returned(spark, sf0001):
+    """Stored industries, companies and statements keep old rows; the jobs return the current inputs only."""
+    from marketframe.plans import ingest
+    from marketframe.plans import pages as page_jobs
+
+    tables = tempfile.mkdtemp(prefix="page-folder-")
+    for job, name in ((page_jobs.industry_classify, "company_pages"), (page_jobs.company_snapshot_latest, "company_pages"), (ingest.statement_latest, "statement_payloads")):
+        whole = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        whole.write.mode("overwrite").parquet(f"{tables}/{name}.parquet")
+        before = {r.ticker for r in job(spark, tables).collect()}
+        gone = min(before)
+        whole.where(F.col("ticker") != gone).write.mode("overwrite").parquet(f"{tables}/{name}.parquet")
+        assert {r.ticker for r in job(spark, tables).collect()} == before - {gone}

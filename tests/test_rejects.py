@@ -6,7 +6,11 @@ import datetime as dt
 import json
 import tempfile
 
+from pyspark.sql import functions as F
+
+from marketframe.operators import pages as page_ops
 from marketframe.plans import rejects
+from marketframe.sources import payloads as P
 from tests.test_pages import ANSWERS, CELLS, FUND, QUESTIONS, QUOTE, listing_html, profile_html
 
 T0 = dt.datetime(2026, 2, 2, 9, 0)
@@ -66,3 +70,12 @@ def test_every_source_and_reason_listed_once(spark):
         ("company_pages", 32, None, "C", "layout"),
         ("listing_pages", 40, None, None, "layout"),
     ])
+
+
+def test_white_space_alone_counts_as_empty(spark):
+    blank = ["\n", "\t ", "\u00a0\r\n", "", None]
+    rows = [(i, "A", "summary" if i % 2 else "profile", 200, b, b) for i, b in enumerate(blank)]
+    made = spark.createDataFrame(rows, "payload_id long, ticker string, page_kind string, http_status int, body string, html string")
+    made = made.withColumn("batch_id", F.lit(1)).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")).withColumn("page_id", F.col("payload_id"))
+    assert [r.reason for r in P.price_payload_outcomes(made).collect()] == ["empty_body"] * len(blank)
+    assert [r.reason for r in page_ops.company_page_rejects(made).collect()] == ["empty_body"] * len(blank)

@@ -16,27 +16,40 @@ from marketframe.llm.shared import staged, texts_of
 from marketframe.sources.tables import read_table
 
 
+#: Names the catalog table that keeps the digests from run to run; unset, a run compares its own documents only.
+INDEX_CONF = "marketframe.digest.index"
+
+
 class DigestIndex:
     """The digests of all texts taken in so far, with the document kept for each.
 
-    ``name`` is a catalog table, made on first use. A digest stays with the
-    document that brought it first, since that document is already published.
+    ``name`` is a catalog table, made on first use with a bucket for every
+    ``bucket_rows`` digests expected. A digest stays with the document that
+    brought it first, since that document is already published.
     """
 
-    def __init__(self, spark: SparkSession, name: str, buckets: int = 16):
-        self.spark, self.name, self.buckets = spark, name, buckets
+    def __init__(self, spark: SparkSession, name: str, expected: int = 0, bucket_rows: int = 2_000_000):
+        self.spark, self.name, self.expected, self.bucket_rows = spark, name, expected, bucket_rows
 
     def entries(self) -> DataFrame | None:
         return self.spark.table(self.name) if self.spark.catalog.tableExists(self.name) else None
 
+    def buckets(self, rows: int) -> int:
+        """Buckets of the table, or those that a new one for ``rows`` digests needs."""
+        if self.spark.catalog.tableExists(self.name):
+            about = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").where("col_name = 'Num Buckets'").first()
+            return int(about.data_type)
+        return max(16, -(-max(rows, self.expected) // self.bucket_rows))
+
     def add(self, digests: DataFrame) -> None:
         """Append the digests (``digest``, ``doc_id``) that the index lacks; of equal ones the largest id."""
+        buckets = self.buckets(digests.count())
         new = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
         known = self.entries()
         if known is not None:
             new = new.join(known.select("digest").hint("merge"), "digest", "left_anti")
-        rows = new.repartition(self.buckets, "digest")
-        rows.write.bucketBy(self.buckets, "digest").sortBy("digest").mode("append").saveAsTable(self.name)
+        rows = new.repartition(buckets, "digest")
+        rows.write.bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(self.name)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
@@ -61,6 +74,20 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, f"digest_index_{uuid.uuid4().hex}")
 
 
+def deduplicate_once(docs: DataFrame) -> DataFrame:
+    """:func:`deduplicate` among ``docs`` alone, with an index that is dropped again."""
+    index = new_index(docs.sparkSession)
+    result = deduplicate(docs, index)
+    # The result reads staged groups, not the index made above.
+    docs.sparkSession.sql(f"DROP TABLE {index.name}")
+    return result
+
+
 def deduplicated_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """For every document: which document stays for its text, and how many share that text."""
-    return deduplicate(read_table(spark, tables, "documents"), new_index(spark))
+    """For every document: which document stays for its text, and how many share that text.
+
+    With ``marketframe.digest.index`` set, documents are also compared with those of
+    earlier runs, and the index grows. Otherwise it lasts only for this run.
+    """
+    docs, kept = read_table(spark, tables, "documents"), spark.conf.get(INDEX_CONF, None)
+    return deduplicate(docs, DigestIndex(spark, kept)) if kept else deduplicate_once(docs)

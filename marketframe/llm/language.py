@@ -9,7 +9,7 @@ the whole corpus. All counts come from grouped aggregation over all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +110,15 @@ def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
     return rows.select("doc_id", "text", "declared", "host").mapInArrow(score, "doc_id long, declared string, host string, trigrams long, likelihood array<double>")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is worked out once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def normalised(logs: Column) -> Column:
     """Probabilities from an array of logarithms."""
-    weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(weights, lambda w: w / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
+    weights = bound(logs, lambda x: bound(F.array_max(x), lambda top: F.transform(x, lambda v: F.exp(v - top))))
+    return bound(weights, lambda w: bound(F.aggregate(w, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(w, lambda v: v / total)))
 
 
 def identify(rows: DataFrame, least_posterior: float = 0.5, languages: list[str] | None = None) -> DataFrame:
@@ -141,8 +146,9 @@ def identify(rows: DataFrame, least_posterior: float = 0.5, languages: list[str]
     total = sum(matrix.values(), np.zeros(k)) + 1.0
     corpus = total / total.sum()
     names = ["", *languages]
-    given = {d: np.log((matrix.get(d, np.zeros(k)) + 0.5) / (total + 0.5 * len(names))) for d in names}
-    declared_evidence = F.element_at(F.create_map(*[x for d in names for x in (F.lit(d), F.array(*[F.lit(float(v)) for v in given[d]]))]), said)
+    given = [(d, np.log((matrix.get(d, np.zeros(k)) + 0.5) / (total + 0.5 * len(names))).tolist()) for d in names]
+    # One row for each declared language.
+    declared_evidence = F.broadcast(rows.sparkSession.createDataFrame(given, "said string, given array<double>"))
 
     # Counts of languages by host, then rolled up; each level leans on the one above.
     hosts = staged(told.groupBy("host").agg(*sums, F.count("*").alias("n")).withColumns({"site": site, "suffix": suffix}), "hosts")
@@ -151,7 +157,7 @@ def identify(rows: DataFrame, least_posterior: float = 0.5, languages: list[str]
         return hosts.groupBy(level).agg(F.array(*[F.sum(f"s{i}") for i in range(k)]).alias(f"{name}_sums"), F.sum("n").alias(f"{name}_n"))
 
     def prior(own: Column, n: Column, parent: Column) -> Column:
-        return F.transform(own, lambda s, i: (s + PARENT_WEIGHT * F.get(parent, i)) / (n + PARENT_WEIGHT))
+        return F.zip_with(own, parent, lambda s, p: (s + PARENT_WEIGHT * p) / (n + PARENT_WEIGHT))
 
     base = F.array(*[F.lit(float(p)) for p in corpus])
     levels = hosts.join(rolled("suffix", "suffix"), "suffix").join(rolled("site", "site"), "site")
@@ -162,8 +168,8 @@ def identify(rows: DataFrame, least_posterior: float = 0.5, languages: list[str]
     # A document doesn't vouch for itself: its own share is taken out of its host's counts.
     others = F.zip_with("host_sums", "by_text", lambda a, b: F.greatest(a - b, F.lit(0.0)))
     by_host = F.coalesce(prior(others, F.col("n") - 1, F.col("site_prior")), base)
-    fused = F.transform("likelihood", lambda x, i: x + F.get(declared_evidence, i) + F.ln(F.greatest(F.get(by_host, i), F.lit(1e-9))))
-    posterior = scored.join(priors, "host", "left").select("doc_id", "trigrams", normalised(fused).alias("p"))
+    fused = F.zip_with(F.zip_with("likelihood", "given", lambda x, y: x + y), by_host, lambda x, p: x + F.ln(F.greatest(p, F.lit(1e-9))))
+    posterior = scored.withColumn("said", said).join(declared_evidence, "said").join(priors, "host", "left").select("doc_id", "trigrams", normalised(fused).alias("p"))
     best = posterior.withColumn("top", F.array_max("p"))
     known = F.col("trigrams") > 0
     language = F.element_at(F.array(*map(F.lit, languages)), F.array_position("p", F.col("top")).cast("int"))

@@ -115,8 +115,8 @@ def learn(docs: DataFrame, labels: DataFrame, how: Learning = Learning(), id_col
 
     found = staged(texts.mapInArrow(features, columns), "labelled-features")
     # One task reads the rows once for each pass, in an order of their own; Spark sorts them, so the task holds one batch.
-    turns = found.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(how.passes))))
-    line = turns.repartition(1).sortWithinPartitions("turn", F.xxhash64("doc_id", "turn"), "doc_id", "label", "buckets")
+    turns = found.repartition(1).withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(how.passes))))
+    line = turns.sortWithinPartitions("turn", F.xxhash64("doc_id", "turn"), "doc_id", "label", "buckets")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def examples() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:

@@ -8,13 +8,15 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.llm import chat, embedding_dedup, encoding, exact_dedup, jaccard_join, language, line_dedup, packing, secret_scan, surrogates
-from marketframe.llm.components import components
+from marketframe.llm.components import components, with_least
 from marketframe.llm.lexicon import Lexicon, compiled
 from marketframe.llm.subwords import subwords
 
@@ -136,6 +138,52 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 1 for i in range(2, 41)} | {100 + i: 100 for i in range(1, 30)}
 
 
+def test_links_of_a_hub_are_dealt_over_many_tasks(spark):
+    links = spark.range(1, 100_001).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        sizes = with_least(links.union(links.select("v", "u"))).where("u = 0 AND m = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in sizes) == 100_000
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 25_000
+    found = components(links.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    assert found.where("component = 0").count() == found.count() == 100_000
+
+
+def test_named_index_remembers_earlier_runs_and_others_leave_no_table(spark, tmp_path):
+    def run(texts, first):
+        path = tmp_path / f"from-{first}"
+        spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(str(path / "documents.parquet"))
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.deduplicated_documents(spark, str(path)).collect()}
+
+    before = {t.name for t in spark.catalog.listTables()}
+    assert run(["a", None, "", "a"], 0) == {0: (3, 2, False), 1: (2, 2, False), 2: (2, 2, True), 3: (3, 2, True)}
+    assert {t.name for t in spark.catalog.listTables()} == before
+    spark.conf.set(exact_dedup.INDEX_CONF, "kept_digests")
+    try:
+        assert run(["a", "b"], 10) == {10: (10, 1, True), 11: (11, 1, True)}
+        assert run(["b", "c", "c"], 20) == {20: (11, 1, False), 21: (22, 2, False), 22: (22, 2, True)}
+        assert exact_dedup.DigestIndex(spark, "kept_digests").buckets(10**9) == 16
+        assert exact_dedup.DigestIndex(spark, "no_such_index").buckets(10**9) == 500
+    finally:
+        spark.conf.unset(exact_dedup.INDEX_CONF)
+        spark.sql("DROP TABLE IF EXISTS kept_digests")
+
+
+def test_many_declared_languages_are_planned_quickly(spark):
+    tags = [a + b for a in "abcdefghijklm" for b in "abcdefghijkl"][:150]
+    docs = spark.createDataFrame([(i, f"{t}{t}a {t}ox {t}{t}{t} " * 9, t, "h") for i, t in enumerate(tags * 2)], "doc_id long, text string, lang string, source string")
+    start = time.monotonic()
+    rows = language.identify(language.evidence(docs, declared_col="lang", host_col="source")).collect()
+    assert sum(r.language == tags[r.doc_id % 150] for r in rows) > 290
+    assert time.monotonic() - start < 60
+
+
 def test_exact_copies_within_a_batch_and_against_the_index(spark):
     index = exact_dedup.new_index(spark)
     first = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.deduplicate(table(spark, ["a", "b", "a", None, "", "A"]), index).collect()}

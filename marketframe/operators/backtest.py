@@ -63,7 +63,7 @@ def steady_growers_backtest(monthly: DataFrame, newest, k: int = 25) -> DataFram
     whose following ones haven't begun by then are left out. Only the best
     ``k`` rows of each task and month are shuffled for the picks.
     """
-    monthly = monthly.where(F.col("m") + MONTHS_AHEAD <= month_number(F.lit(newest)))
+    monthly = monthly.where(F.col("m") + MONTHS_AHEAD <= month_number(F.lit(newest).cast("date")))
     best = Window.partitionBy("m").orderBy(F.col("r2").desc(), F.col("coefficient").desc(), F.col("ticker"))
     rising = monthly.where((F.col("coefficient") > 0) & F.col("moves"))
     picks = rising.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)

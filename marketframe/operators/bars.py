@@ -261,17 +261,18 @@ FROM v GROUP BY ticker, bar_date HAVING count(DISTINCT adjusted_close) >= 2
 """
 
 
-def latest_bars(clean: DataFrame) -> DataFrame:
+def latest_bars(clean: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """The most recent clean bar per ticker and how stale it is.
 
     ``days_stale`` counts calendar days to the newest bar date of the whole
     table; that single date is a scalar subquery, computed once, so no row
-    is moved to one partition for it.
+    is moved to one partition for it. Cleaning drops no date, so the raw ``feed``
+    gives the same one without being cleaned again.
     """
     latest = clean.groupBy("ticker").agg(
         F.max_by(F.struct("bar_date", "close", "adjusted_close", "volume"), "bar_date").alias("b")
     ).select("ticker", "b.*")
-    newest = clean.select(F.max("bar_date")).scalar()
+    newest = (clean if feed is None else feed).select(F.max("bar_date")).scalar()
     return latest.select(
         "ticker",
         "bar_date",

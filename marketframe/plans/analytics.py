@@ -42,7 +42,7 @@ def bar_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_bars(spark: SparkSession, tables: str) -> DataFrame:
-    return bars.latest_bars(clean_bars(spark, tables))
+    return bars.latest_bars(clean_bars(spark, tables), _feed(spark, tables))
 
 
 def price_history(spark: SparkSession, tables: str, symbol: str = "ZQXV") -> DataFrame:

@@ -23,10 +23,15 @@ def month_number(date):
     return F.year(date) * 12 + F.month(date) - 1
 
 
-def monthly_growers(clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
+def first_day(month: str):
+    """The first day of a month given by its :func:`month_number`."""
+    return F.make_date(F.floor(F.col(month) / 12).cast("int"), (F.col(month) % 12 + 1).cast("int"), F.lit(1))
+
+
+def monthly_trends(clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
     """Growth trend of every accepted ticker at the end of each month with a bar, and its growth afterwards.
 
-    ``forward`` is the last close above zero of the following months over that
+    ``kept`` counts its bars by then. ``forward`` is the last close above zero of the following months over that
     of the month itself, in percent; null when either is missing.
     """
     days = Window.partitionBy("ticker").orderBy("bar_date")
@@ -47,14 +52,19 @@ def monthly_growers(clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFr
     ahead = Window.partitionBy("ticker").orderBy("m").rangeBetween(1, MONTHS_AHEAD)
     own = F.when(F.col("traded.m") == F.col("m"), F.col("traded.close"))
     ends = ends.withColumn("own", own).withColumn("later", F.last("own", ignorenulls=True).over(ahead))
-    reason, growth, slope, r2, _ = growth_columns(spec)
+    reason, growth, slope, r2, mse = growth_columns(spec)
     fitted = F.array(*growth[1:])
     return ends.where(reason.isNull()).select(
-        "ticker", "m", slope.alias("coefficient"), F.round(r2, 9).alias("r2"),
+        "ticker", "m", "kept", slope.alias("coefficient"), r2.alias("r2"), mse.alias("mse"), growth[-1].alias("total_growth"),
         (F.array_max(fitted) > F.array_min(fitted)).alias("moves"), pct_change("later", "own").alias("forward"),
     )
 
 
+def monthly_growers(clean: DataFrame, spec: GrowthSpec = GrowthSpec()) -> DataFrame:
+    """What picking growers takes of :func:`monthly_trends`; fits that differ only by rounding are ties."""
+    return monthly_trends(clean, spec).select("ticker", "m", "coefficient", F.round("r2", 9).alias("r2"), "moves", "forward")
+
+
 def steady_growers_backtest(monthly: DataFrame, newest, k: int = 25) -> DataFrame:
     """Mean growth after each month of its ``k`` steadiest growers and of all tickers.
 
@@ -70,7 +80,7 @@ def steady_growers_backtest(monthly: DataFrame, newest, k: int = 25) -> DataFram
     picked = picks.groupBy("m").agg(F.count(F.lit(1)).alias("n_picked"), F.avg("forward").alias("picked_growth"))
     everyone = monthly.groupBy("m").agg(F.count(F.lit(1)).alias("n_tickers"), F.avg("forward").alias("all_growth"))
     return everyone.join(picked, "m", "left").select(
-        F.make_date(F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+        first_day("m").alias("month"),
         "n_tickers", F.coalesce("n_picked", F.lit(0)).cast("bigint").alias("n_picked"), "picked_growth", "all_growth",
     )
 

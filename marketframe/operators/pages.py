@@ -211,6 +211,18 @@ def company_snapshot_latest(typed: DataFrame) -> DataFrame:
     return typed.groupBy("ticker").agg(best).select("ticker", "s.*").select(*LATEST_SNAPSHOT_COLUMNS)
 
 
+def latest_fundamentals(pages: DataFrame) -> DataFrame:
+    """Fundamentals as text from the newest accepted profile page of each ticker."""
+    p = profile_pages(pages).where(_snapshot_accepted()).select("page_id", "ticker", "fetched_at", *_fundamental_columns())
+    return _latest_per(p, ["ticker"], ["fetched_at", "page_id"])
+
+
+def latest_competitors(pages: DataFrame) -> DataFrame:
+    """The ``competitors`` named on the newest profile page of each ticker, an empty list when it names none."""
+    p = profile_pages(pages).select("page_id", "ticker", "fetched_at", _competitors().alias("competitors"))
+    return _latest_per(p, ["ticker"], ["fetched_at", "page_id"]).select("ticker", "competitors")
+
+
 # ---------------------------------------------------------------------------
 # Summary pages
 # ---------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import backtest, bars, changepoint, clusters, correlation, features, performance, returns, universe
+from marketframe.operators import backfill, backtest, bars, changepoint, clusters, correlation, features, forecast, performance, returns, risk, universe
 from marketframe.sources.buckets import by_bucket
 from marketframe.sources.store import loads, scoped, stored
 from marketframe.sources.tables import read_table, table_path
@@ -117,6 +117,14 @@ def steady_growers_backtest(spark: SparkSession, tables: str, k: int = 25) -> Da
     return backtest.steady_growers_backtest(monthly, newest, k)
 
 
+def growth_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's forecasts of growth over the next three months, from what was known then, beside what came."""
+    bars_now = adjusted_history(spark, tables).select("ticker", "bar_date", F.col("rebuilt_close").alias("close"))
+    monthly = stored(backtest.monthly_trends(bars_now), scoped("monthly_trends", tables))
+    newest = _feed(spark, tables).agg(F.max("bar_date")).first()[0]
+    return forecast.growth_forecast(monthly, newest)
+
+
 def growth_clusters(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
     """Tickers grouped by growth behaviour."""
     return clusters.growth_clusters(stored(_features(spark, tables), scoped("cluster_features", tables)), k)
@@ -134,6 +142,18 @@ def watchlist_performance(spark: SparkSession, tables: str) -> DataFrame:
     return performance.watchlist_performance(read_table(spark, tables, "watchlists"), adjusted_history(spark, tables))
 
 
+def risk_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Volatility, beta and worst fall of every ticker, from adjusted prices."""
+    return risk.risk_profile(stored(adjusted_history(spark, tables), scoped("adjusted_history", tables)))
+
+
+def price_backfill_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Holes in the price history of every listed symbol, and the pull that closes each."""
+    feed = _feed(spark, tables)
+    newest = feed.agg(F.max("bar_date")).first()[0]
+    return backfill.price_backfill_plan(read_table(spark, tables, "symbols"), read_table(spark, tables, "exchange_days"), feed, newest)
+
+
 # -- returns and change points -----------------------------------------------
 
 def step_growth(spark: SparkSession, tables: str, step: int = 5) -> DataFrame:

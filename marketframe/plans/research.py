@@ -1,14 +1,16 @@
-"""The research sheet: all collected data brought up to date and joined to one row per symbol."""
+"""Research across tables: the sheet of all symbols, valuation by industry, and comparison with competitors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators import features
-from marketframe.plans import ingest, rejects
+from marketframe.operators import companies, features
+from marketframe.operators import pages as page_ops
+from marketframe.plans import analytics, ingest, rejects
 from marketframe.plans import pages as page_jobs
 from marketframe.sources.store import scoped, stored
+from marketframe.sources.tables import read_table
 from marketframe.streaming import jobs as stream_jobs
 
 SHEET_COLUMNS = (
@@ -65,3 +67,20 @@ def research_sheet(spark: SparkSession, tables: str) -> DataFrame:
     )
     known = stored(sheet, scoped("research_parts", tables))
     return stored(with_industry_rank(known).select(*SHEET_COLUMNS), scoped("research_sheet", tables))
+
+
+def industry_valuation(spark: SparkSession, tables: str) -> DataFrame:
+    """Companies that look cheap or dear for their industry, by four price ratios of their newest profile page."""
+    pages = read_table(spark, tables, "company_pages")
+    # Both uses of the snapshots read them from storage, so each page is parsed once.
+    snapshots = stored(page_ops.latest_fundamentals(pages), scoped("latest_fundamentals", tables))
+    return companies.industry_valuation(snapshots, page_ops.industry_classify(pages))
+
+
+def competitor_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Growth and net margin of each company beside those of the competitors its profile page names."""
+    growth = analytics.growth_features(spark, tables).select("ticker", "total_growth")
+    margins = ingest.trailing_fundamentals(spark, tables).groupBy("ticker").agg(F.max_by("net_margin", "period_date").alias("net_margin"))
+    facts = stored(growth.join(margins, "ticker", "full_outer"), scoped("growth_and_margins", tables))
+    named = page_ops.latest_competitors(read_table(spark, tables, "company_pages"))
+    return companies.competitor_comparison(named, read_table(spark, tables, "company_names"), facts)

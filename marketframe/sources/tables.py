@@ -20,6 +20,8 @@ INPUT_TABLES = (
     "listing_pages",
     "symbols",
     "watchlists",
+    "exchange_days",
+    "company_names",
 )
 
 

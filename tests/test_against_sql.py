@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.operators import backtest, bars, changepoint, correlation, features, pages, performance, returns, sectors, universe
+from marketframe.operators import backfill, backtest, bars, changepoint, correlation, features, pages, performance, returns, risk, sectors, universe
 from marketframe.plans import analytics, ingest
 from marketframe.plans import pages as page_jobs
 from marketframe.plans import sql as sql_jobs
@@ -38,6 +38,8 @@ CASES = {
     "steady_growers_backtest": (analytics.steady_growers_backtest, backtest.STEADY_GROWERS_BACKTEST_SQL),
     "adjusted_history": (analytics.adjusted_history, performance.ADJUSTED_HISTORY_SQL),
     "watchlist_performance": (analytics.watchlist_performance, performance.WATCHLIST_PERFORMANCE_SQL),
+    "risk_profile": (analytics.risk_profile, risk.RISK_PROFILE_SQL),
+    "price_backfill_plan": (analytics.price_backfill_plan, backfill.PRICE_BACKFILL_PLAN_SQL),
     "step_growth": (analytics.step_growth, returns.STEP_GROWTH_SQL),
     "trailing_returns": (analytics.trailing_returns, returns.TRAILING_RETURNS_SQL),
     "quantile_bins": (analytics.quantile_bins, returns.QUANTILE_BINS_SQL),

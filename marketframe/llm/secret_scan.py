@@ -1,13 +1,16 @@
 """Find credentials in texts: a wide pattern proposes, a random forest removes false alarms.
 
 Any long run of letters and digits is a finding, and so is every value assigned
-to a name such as password, however short. The forest judges it by its length, its changes between kinds of characters, how much of it dictionary
+to a name such as password, however short. The forest judges it by its length, how likely its characters follow each other in the corpus, how much of it dictionary
 words cover, the path it lies under and the words around it. It learns from
-labelled findings. Everything is a DataFrame or Spark ML operation.
+labelled findings, and from made-up secrets and harmless look-alikes whose labels are known
+(:mod:`marketframe.llm.planted_secrets`). Everything is a DataFrame or Spark ML operation.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -15,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.planted_secrets import planted
 from marketframe.llm.shared import staged
 from marketframe.sources.tables import read_table
 
@@ -37,7 +41,7 @@ REFERENCE = r"^(?i:none|null|nil|true|false|undefined|str|string|int|bool|boolea
 WORDS = r"^(?:[_/+-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+))++[_/+-]*[0-9]{0,4}$"
 #: Credentials that carry their issuer's mark.
 ISSUED = r"^(AKIA|ASIA|AGPA|AIDA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_(live|test)_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
-NUMBERS = ["length", "digits", "capitals", "changes", "covered", "depth", "test_path", "named", "assigned", "issued", "signs", "quoted", "reference"]
+NUMBERS = ["length", "digits", "capitals", "changes", "surprise", "covered", "depth", "test_path", "named", "assigned", "issued", "signs", "quoted", "reference"]
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
@@ -68,10 +72,31 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
     return cut.where(F.col("found").rlike(r"[^\s\[\](){}<>.,:;]"))
 
 
-def dictionary(texts: DataFrame, words: int = 2000) -> list[str]:
-    """The most frequent words of four letters or more in all texts."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word`` and ``count`` of all words of four letters or more in all texts."""
     each = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word") >= 4)
-    return [r.word for r in each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
+    return each.groupBy("word").count()
+
+
+def dictionary(counts: DataFrame, words: int = 2000) -> list[str]:
+    """The most frequent words."""
+    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(words).collect()]
+
+
+def letter_pairs(text: Column) -> Column:
+    """The neighbouring characters of ``text`` as numbers below 27 * 27: 0 to 25 for the letters a to z, 26 for all others."""
+    code = F.transform(F.split(text, ""), lambda c: F.when(F.ascii(c).between(97, 122), F.ascii(c) - 97).otherwise(26))
+    # The last character has none after it.
+    return F.filter(F.zip_with(code, F.slice(code, 2, 1 << 30), lambda a, b: a * 27 + b), lambda pair: pair.isNotNull())
+
+
+def transitions(counts: DataFrame) -> list[float]:
+    """Bits of surprise at each of the 27 kinds of characters after each other, in the corpus's words and at their ends."""
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    seen = {r.pair: r.n for r in counts.select(F.explode(letter_pairs(padded)).alias("pair"), "count").groupBy("pair").agg(F.sum("count").alias("n")).collect()}
+    after = [sum(seen.get(27 * a + b, 0) for b in range(27)) for a in range(27)]
+    # Half a count for unseen pairs; none is more surprising than 12 bits, so the scale is alike at every corpus size.
+    return [min(12.0, math.log2((after[i // 27] + 13.5) / (seen.get(i, 0) + 0.5))) for i in range(27 * 27)]
 
 
 def is_reference() -> Column:
@@ -79,7 +104,7 @@ def is_reference() -> Column:
     return F.col("found").rlike(REFERENCE) | (F.col("found").rlike(r"^[A-Za-z_][\w.]*[(\[]") & ~F.col("before").rlike("[\"'`]$"))
 
 
-def features(rows: DataFrame, words: list[str]) -> DataFrame:
+def features(rows: DataFrame, words: list[str], bits: list[float]) -> DataFrame:
     """Adds what the forest looks at: the columns ``NUMBERS`` and ``neighbours``, the words around the finding."""
     found, size = F.col("found"), F.length("found").cast("double")
 
@@ -88,10 +113,11 @@ def features(rows: DataFrame, words: list[str]) -> DataFrame:
 
     parts = F.array_intersect(F.split(F.lower(found), "[^a-z]+"), F.array(*map(F.lit, words)).cast("array<string>"))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(found, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "9")
-    last = F.regexp_extract("before", r"(\S+)\s*$", 1)
+    table = F.array(*map(F.lit, bits))
+    surprise = F.aggregate(letter_pairs(F.lower(found)), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / size
     nearby = F.filter(F.split(F.lower(F.concat_ws(" ", F.regexp_extract("before", r"(\S+\s*\S*\s*)$", 1), F.regexp_extract("after", r"^\S*\s*(\S+)", 1))), r"[^\p{L}]+"), lambda w: w != "")
     return rows.withColumns({
-        "length": size, "digits": share("[^0-9]"), "capitals": share("[^A-Z]"), "changes": F.length(kinds) / size,
+        "length": size, "digits": share("[^0-9]"), "capitals": share("[^A-Z]"), "changes": F.length(kinds) / size, "surprise": surprise,
         "covered": F.aggregate(parts, F.lit(0.0), lambda a, w: a + F.length(w)) / size,
         "depth": F.size(F.split("path", "/")).cast("double"), "test_path": F.col("path").rlike("(?i)test|example|sample|mock|fixture").cast("double"),
         "named": F.regexp_extract("before", r"(\S*\s*\S*\s*\S*)$", 1).rlike(SECRET_WORD).cast("double"), "assigned": F.col("before").rlike("[=:]>?\\s*[\"'`]?$").cast("double"),
@@ -114,17 +140,27 @@ def first_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", label).where("label is not null")
 
 
-def train(labelled: DataFrame, words: list[str], training_rows: int = 20_000, trees: int = 20) -> PipelineModel | None:
-    """A forest for findings with a ``label`` (1 secret, 0 false alarm), fitted on up to
-    about half of ``training_rows`` of each kind, so rare secrets are learned; None if the labels don't hold both."""
+def train(labelled: DataFrame, words: list[str], bits: list[float], training_rows: int = 20_000, made_up: int = 10_000, trees: int = 20) -> PipelineModel:
+    """A forest for findings with a ``label`` (1 secret, 0 false alarm).
+
+    It is fitted on up to about half of ``training_rows`` of each kind, so rare
+    secrets are learned, and on ``made_up`` planted ones, which hold both kinds even where ``labelled`` doesn't.
+    """
     counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
-    share = F.element_at(F.create_map(*[F.lit(float(x)) for k, n in counts.items() for x in (k, training_rows / 2 / n)]), F.col("label").cast("double"))
+    share = F.lit(0.0)
+    for label, n in counts.items():
+        share = F.when(F.col("label") == label, training_rows / 2 / n).otherwise(share)
     draw = F.pmod(F.xxhash64("doc_id", "found"), F.lit(1 << 52)) / float(1 << 52)
-    sample = features(labelled.where(draw < share), words)
-    stages = [HashingTF(inputCol="neighbours", outputCol="hashed", numFeatures=32), VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features"), RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1, probabilityCol="forest", rawPredictionCol="votes", predictionCol="verdict")]
-    return Pipeline(stages=stages).fit(sample)
+    columns = ["doc_id", "path", "found", "before", "after", "label"]
+    sample = labelled.where(draw < share).select(*columns).union(planted_findings(labelled.sparkSession, made_up).select(*columns))
+    stages = [HashingTF(inputCol="neighbours", outputCol="hashed", numFeatures=32), VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features"), RandomForestClassifier(numTrees=trees, maxDepth=8, seed=1, probabilityCol="forest", rawPredictionCol="votes", predictionCol="verdict")]
+    return Pipeline(stages=stages).fit(features(sample, words, bits))
+
+
+def planted_findings(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
+    """Findings in made-up texts, found as in any other, with their known ``label``."""
+    texts = planted(spark, rows, seed)
+    return findings(texts).join(texts.select("doc_id", "label", "value"), "doc_id").where(F.col("found") == F.col("value")).drop("value")
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, path_col: str | None = None, least: float = 0.5) -> DataFrame:
@@ -132,17 +168,15 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path_col: str | Non
 
     Returns ``doc_id``, ``start`` (1-based), ``length``, ``found``,
     ``probability`` and ``is_secret``. ``labelled`` holds reviewed findings with
-    a ``label``; without them ``first_labels`` gives a start, and where those
-    hold one kind only, an issuer's mark or a secret's name decides alone. Null
+    a ``label``; without them ``first_labels`` gives a start. Null
     and empty texts have no findings; repeated rows repeat theirs; other columns
     are ignored.
     """
     rows = staged(findings(docs, path_col=path_col), "findings")
-    words = dictionary(docs.select("doc_id", "text"))
-    forest = train(first_labels(rows) if labelled is None else labelled, words)
-    judged = features(rows, words)
-    probability = vector_to_array("forest")[1] if forest else F.greatest("issued", F.col("named") * F.col("assigned") * (1 - F.col("reference")))
-    judged = (forest.transform(judged) if forest else judged).withColumn("probability", probability)
+    counts = staged(word_counts(docs), "word-counts")
+    words, bits = dictionary(counts), transitions(counts)
+    forest = train(first_labels(rows) if labelled is None else labelled, words, bits)
+    judged = forest.transform(features(rows, words, bits)).withColumn("probability", vector_to_array("forest")[1])
     return judged.select("doc_id", "start", F.length("found").alias("length"), "found", "probability", (F.col("probability") >= least).alias("is_secret"))
 
 

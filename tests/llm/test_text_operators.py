@@ -309,7 +309,7 @@ def test_every_occurrence_of_a_run_is_found_and_one_verdict_redacts_all(spark):
 
 def test_dictionary_counts_words_of_all_texts(spark):
     words = ["word" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(4000)]
-    assert secret_scan.dictionary(table(spark, words), 5000) == sorted(words)
+    assert secret_scan.dictionary(secret_scan.word_counts(table(spark, words)), 5000) == sorted(words)
 
 
 def test_values_of_secret_names_are_found_whatever_their_length_and_signs(spark):

@@ -104,6 +104,11 @@ def is_reference() -> Column:
     return F.col("found").rlike(REFERENCE) | (F.col("found").rlike(r"^[A-Za-z_][\w.]*[(\[]") & ~F.col("before").rlike("[\"'`]$"))
 
 
+def constants(values: list, kind: str) -> Column:
+    """An array of values without spaces, as one text: thousands of literals would take longer to plan than to use."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
+
+
 def features(rows: DataFrame, words: list[str], bits: list[float]) -> DataFrame:
     """Adds what the forest looks at: the columns ``NUMBERS`` and ``neighbours``, the words around the finding."""
     found, size = F.col("found"), F.length("found").cast("double")
@@ -111,9 +116,9 @@ def features(rows: DataFrame, words: list[str], bits: list[float]) -> DataFrame:
     def share(pattern: str) -> Column:
         return F.length(F.regexp_replace(found, pattern, "")) / size
 
-    parts = F.array_intersect(F.split(F.lower(found), "[^a-z]+"), F.array(*map(F.lit, words)).cast("array<string>"))
+    parts = F.array_intersect(F.split(F.lower(found), "[^a-z]+"), constants(words, "string"))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(found, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "9")
-    table = F.array(*map(F.lit, bits))
+    table = constants(bits, "double")
     surprise = F.aggregate(letter_pairs(F.lower(found)), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / size
     nearby = F.filter(F.split(F.lower(F.concat_ws(" ", F.regexp_extract("before", r"(\S+\s*\S*\s*)$", 1), F.regexp_extract("after", r"^\S*\s*(\S+)", 1))), r"[^\p{L}]+"), lambda w: w != "")
     return rows.withColumns({

@@ -159,7 +159,8 @@ def train(labelled: DataFrame, words: list[str], bits: list[float], training_row
     columns = ["doc_id", "path", "found", "before", "after", "label"]
     sample = labelled.where(draw < share).select(*columns).union(planted_findings(labelled.sparkSession, made_up).select(*columns))
     stages = [HashingTF(inputCol="neighbours", outputCol="hashed", numFeatures=32), VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features"), RandomForestClassifier(numTrees=trees, maxDepth=8, seed=1, probabilityCol="forest", rawPredictionCol="votes", predictionCol="verdict")]
-    return Pipeline(stages=stages).fit(features(sample, words, bits))
+    # Fitting reads its rows several times.
+    return Pipeline(stages=stages).fit(staged(features(sample, words, bits), "training-findings"))
 
 
 def planted_findings(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:

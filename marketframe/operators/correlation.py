@@ -13,11 +13,14 @@ forming all pairs; see its docstring.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.spread import spread
 from marketframe.functions.text import normalise_symbol
 from marketframe.operators.features import GROWTH_FEATURES_SQL
 from marketframe.sources.store import ensure_checkpoint_dir
@@ -196,159 +199,135 @@ LEFT JOIN stats s ON s.watchlist = t1.watchlist AND s.ticker_a = t1.ticker AND s
 # Strongest peers over the whole universe, without forming all pairs
 # ---------------------------------------------------------------------------
 
+#: Correlations computed in different ways differ by less than this.
 PEER_EPS = 1e-9
-#: Tickers that a cell of the peer search holds on average; the number of cells follows the universe.
-PEER_CELL_ROWS = 16
+#: Rows of a block of vectors that is compared at once.
+PEER_BLOCK = 1024
+#: Vectors whose peers one task looks for.
+PEERS_PER_TASK = 2000
 
 
-def _bits(mask: Column, k: int) -> list[Column]:
-    return [F.shiftright(mask, i).bitwiseAND(F.lit(1)) == 1 for i in range(k)]
+def standardised(values: np.ndarray, shared: int) -> np.ndarray:
+    """Rows of ``values`` centred and scaled over the positions in the bit mask ``shared``; a row that is constant there, or not finite, becomes NaN.
 
-
-def _standardised(df: DataFrame, values: list[Column], inside: list[Column], out: str) -> DataFrame:
-    """Add array ``out``: ``values`` centred and scaled over the positions ``inside``, 0 elsewhere.
-
-    For two vectors standardised over the same positions, Pearson
-    correlation is their dot product and ``1 - |za - zb|^2 / 2``. Built in
-    stages (mean, then centred values, then norm) so no expression repeats
-    another.
+    Pearson correlation over these positions is then the rows' dot product, and
+    ``1 - d**2 / 2`` of their distance ``d``.
     """
-    k = len(values)
-    n = sum((F.when(c, 1.0).otherwise(0.0) for c in inside), F.lit(0.0))
-    staged = df.withColumn(f"{out}_raw", F.array(*[F.when(c, v) for v, c in zip(values, inside)]))
-    staged = staged.withColumn(f"{out}_mean", F.aggregate(
-        f"{out}_raw", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0))) / n)
-    staged = staged.withColumn(f"{out}_c", F.transform(
-        f"{out}_raw", lambda x: F.coalesce(x - F.col(f"{out}_mean"), F.lit(0.0))))
-    staged = staged.withColumn(f"{out}_norm", F.sqrt(F.aggregate(f"{out}_c", F.lit(0.0), lambda acc, x: acc + x * x)))
-    staged = staged.withColumn(out, F.transform(f"{out}_c", lambda x: F.try_divide(x, F.col(f"{out}_norm"))))
-    return staged.drop(f"{out}_raw", f"{out}_mean", f"{out}_c", f"{out}_norm")
-
-
-def _dot(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    inside = values[:, [i for i in range(values.shape[1]) if shared >> i & 1]]
+    varies = np.isfinite(inside).all(axis=1) & (inside.max(axis=1) > inside.min(axis=1))
+    centred = np.where(varies[:, None], inside, np.nan)
+    centred = centred - centred.mean(axis=1, keepdims=True)
+    return centred / np.sqrt((centred * centred).sum(axis=1, keepdims=True))
 
 
-def _vector_summary(vectors: DataFrame, k: int) -> tuple[list[int], list[float], int]:
-    """One pass over the vectors: the patterns of present features, and the
-    first principal axis of the complete standardised vectors.
-
-    Both are bounded summaries: at most ``2 ** k`` patterns and a k x k
-    matrix. Any unit direction gives a valid lower bound on distances; the
-    principal one spreads the points most and so prunes best.
-    """
-    import numpy as np
-
-    full = (1 << k) - 1
-    z = _standardised(vectors, [F.col("v")[i] for i in range(k)], [F.lit(True)] * k, "z")
-    complete = F.col("mask") == full
-    row = z.agg(
-        F.array_sort(F.collect_set("mask")).alias("patterns"),
-        F.count_if(complete).alias("n"),
-        F.count("*").alias("tickers"),
-        *[F.sum(F.when(complete, F.col("z")[i] * F.col("z")[j])).alias(f"c{i}_{j}") for i in range(k) for j in range(k)],
-    ).first()
-    if not row["n"]:
-        axis = np.zeros(k)
-        axis[0], axis[-1] = 1.0, -1.0
-    else:
-        cov = np.array([[row[f"c{i}_{j}"] or 0.0 for j in range(k)] for i in range(k)])
-        axis = np.linalg.eigh(cov)[1][:, -1]
-    axis = axis - axis.mean()
-    return list(row["patterns"]), (axis / (np.linalg.norm(axis) or 1.0)).tolist(), row["tickers"]
-
-
-def peer_candidates(vectors: DataFrame, k: int, patterns: list[int], axis: list[float], cells: int, peers: int = 5) -> DataFrame:
-    """Candidate pairs (ticker_a, ticker_b) that contain every ticker's true top peers.
-
-    Tickers are grouped by the positions both sides have: a query with
-    pattern pa meets the points of pattern pb in the space of their shared
-    positions S = pa & pb. Inside one group, nearest standardised vectors
-    are the most correlated. Points are placed in equal-count cells of the
-    projection on ``axis``; since a projection never overstates a distance,
-    every point within distance r of a query lies within r of it along the
-    axis. The first pass joins each query with its own and both neighbouring
-    cells; a query is settled when its last wanted (``peers``-th nearest) candidate lies
-    closer than the edge of that band. The second pass joins each unsettled query
-    with every cell within that candidate's distance (or the whole group
-    when the first pass found fewer than ``peers``). No pair outside these bands is
-    ever formed.
-    """
-    bits = _bits(F.col("mask"), k)
-    pattern_array = F.array(*[F.lit(int(p)) for p in patterns])
-
-    def embed(side_mask: Column) -> DataFrame:
-        # One row per ticker and counterpart pattern: the group key and the
-        # standardised vector over the shared positions.
-        base = vectors.select("ticker", "v", "mask", F.explode(pattern_array).alias("other"))
-        shared = F.col("mask").bitwiseAND(F.col("other"))
-        keyed = base.withColumn("S", shared).withColumn(
-            "group_mask", side_mask
-        ).where(F.bit_count("S") >= 2)
-        inside = _bits(F.col("S"), k)
-        keyed = _standardised(keyed, [F.col("v")[i] for i in range(k)], inside, "z")
-        keyed = _standardised(keyed, [F.lit(float(a)) for a in axis], inside, "u")
-        return keyed.select(
-            "ticker", "S", "group_mask", "z", F.coalesce(_dot("z", "u"), F.lit(0.0)).alias("p"),
-        ).where(F.exists("z", lambda x: x.isNotNull() & (x != 0.0)))
-
-    # Queries are keyed by (S, counterpart pattern), points by (S, own pattern).
-    queries = embed(F.col("other")).withColumnRenamed("ticker", "ticker_a")
-    points = embed(F.col("mask")).withColumnRenamed("ticker", "ticker_b")
-    fractions = [i / cells for i in range(1, cells)]
-    edges = points.groupBy("S", "group_mask").agg(
-        F.array_distinct(F.percentile_approx("p", fractions, 10000)).alias("edges")
-    )
+def _matrix(column: pd.Series) -> np.ndarray:
+    return np.array([[np.nan if x is None else x for x in row] for row in column], float)
 
-    def cell_of(x: Column) -> Column:
-        return F.size(F.filter(F.col("edges"), lambda e: e <= x))
 
-    # Points and queries are read by both rounds: checkpoint them once
-    # (reliable checkpoint in the session's shared folder) instead of
-    # recomputing the embedding under every join.
-    edges = edges.checkpoint()
-    points = points.join(edges, ["S", "group_mask"]).select(
-        "S", "group_mask", "ticker_b", F.col("z").alias("zb"), F.col("p").alias("pb"), cell_of(F.col("p")).alias("cell")
-    ).checkpoint()
-    queries = queries.join(edges, ["S", "group_mask"]).select(
-        "S", "group_mask", "ticker_a", F.col("z").alias("za"), F.col("p").alias("pa"), "edges",
-        cell_of(F.col("p")).alias("home"),
-    ).checkpoint()
+def _best(dots: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th greatest value of each row, -1 where there are fewer."""
+    if dots.shape[1] < k:
+        return np.full(len(dots), -1.0)
+    return np.partition(dots, dots.shape[1] - k, axis=1)[:, -k]
 
-    def distance() -> Column:
-        diffs = F.zip_with("za", "zb", lambda x, y: (x - y) * (x - y))
-        return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d))
 
-    def meet(q: DataFrame) -> DataFrame:
-        return q.join(points, ["S", "group_mask", "cell"]).where(F.col("ticker_a") != F.col("ticker_b"))
+def peer_candidates(points: DataFrame, k: int = 5) -> DataFrame:
+    """Pairs (``id_a``, ``id_b``) that contain every vector's ``k`` most correlated others.
 
-    band = queries.select("*", F.explode(F.sequence(F.col("home") - 1, F.col("home") + 1)).alias("cell"))
-    first = meet(band).withColumn("d", distance()).select("ticker_a", "S", "group_mask", "ticker_b", "d").checkpoint()
-    rank = Window.partitionBy("ticker_a", "S", "group_mask").orderBy("d", "ticker_b")
-    last = first.withColumn("r", F.row_number().over(rank)).groupBy("ticker_a", "S", "group_mask").agg(
-        F.max(F.when(F.col("r") == peers, F.col("d"))).alias("reach")
-    )
-    lo = F.when(F.col("home") >= 2, F.col("edges")[F.col("home") - 2]).otherwise(F.lit(float("-inf")))
-    hi = F.when(F.col("home") + 1 < F.size("edges"), F.col("edges")[F.col("home") + 1]).otherwise(F.lit(float("inf")))
-    assessed = queries.join(last, ["ticker_a", "S", "group_mask"], "left").withColumn(
-        "settled",
-        F.col("reach").isNotNull()
-        & (F.col("pa") - F.col("reach") - PEER_EPS > lo)
-        & (F.col("pa") + F.col("reach") + PEER_EPS < hi),
-    )
-    settled = first.join(
-        assessed.where("settled").select("ticker_a", "S", "group_mask"), ["ticker_a", "S", "group_mask"], "left_semi"
-    ).select("ticker_a", "ticker_b")
-    open_q = assessed.where(~F.col("settled")).withColumn(
-        "radius", F.coalesce(F.col("reach") + PEER_EPS, F.lit(float("inf")))
-    )
-    lowest = F.when(F.col("radius") == float("inf"), F.lit(0)).otherwise(
-        F.size(F.filter("edges", lambda e: e <= F.col("pa") - F.col("radius"))))
-    highest = F.when(F.col("radius") == float("inf"), F.size("edges")).otherwise(
-        F.size(F.filter("edges", lambda e: e <= F.col("pa") + F.col("radius"))))
-    wide = open_q.select("*", F.explode(F.sequence(lowest, highest)).alias("cell"))
-    second = meet(wide).where(F.abs(F.col("pa") - F.col("pb")) <= F.col("radius")).select("ticker_a", "ticker_b")
-    return settled.unionByName(second).distinct()
+    ``points`` has ``id``, ``v`` and ``mask`` (the positions of ``v`` that aren't
+    null), best with no vector twice. A query meets the vectors of each mask
+    over the positions both have. There, about the square root of their number
+    are drawn as centres, and every vector belongs to the cell of its nearest
+    centre. The ``k``-th best in a query's own cell bounds how far its peers can
+    be; only cells that reach into that distance are searched, the others can't
+    hold a closer vector.
+    """
+    sizes = points.groupBy("mask").agg(F.count(F.lit(1)).alias("n"))
+    counts = {r["mask"]: r["n"] for r in sizes.collect()}
+    drawn = points.join(F.broadcast(sizes), "mask").where(F.pmod(F.xxhash64("id"), F.floor(F.sqrt("n"))) == 0)
+    centre_rows = drawn.select("mask", "v").toPandas()
+    centres = {}
+    for own in counts:
+        held = _matrix(centre_rows.v[centre_rows["mask"] == own])
+        for shared in {own & other for other in counts}:
+            z = standardised(held, shared) if len(held) and shared.bit_count() >= 2 else held[:0]
+            z = z[np.isfinite(z).all(axis=1)] if len(z) else z
+            # Without a centre that varies, all vectors are one cell around the origin.
+            centres[own, shared] = z if len(z) else np.zeros((1, shared.bit_count()))
+
+    def spaces(batch: pd.DataFrame, as_query: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Mask of the vectors met, shared positions, rows of ``batch`` and their standardised vectors."""
+        values, masks = _matrix(batch.v), batch["mask"].to_numpy()
+        for own in np.unique(masks).tolist():
+            rows = np.flatnonzero(masks == own)
+            for met, shared in {(other if as_query else own, own & other) for other in counts}:
+                if shared.bit_count() >= 2:
+                    z = standardised(values[rows], shared)
+                    good = np.isfinite(z).all(axis=1)
+                    yield met, shared, rows[good], z[good]
+
+    def distances(z: np.ndarray, around: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum((z * z).sum(axis=1)[:, None] + (around * around).sum(axis=1) - 2 * z @ around.T, 0))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for met, shared, rows, z in spaces(batch, False):
+                apart = distances(z, centres[met, shared])
+                yield pd.DataFrame({"met": met, "shared": shared, "cell": apart.argmin(axis=1), "id": batch.id.to_numpy()[rows], "z": list(z), "away": apart.min(axis=1)})
+
+    keys = ["met", "shared", "cell"]
+    kinds = "met int, shared int, cell int, id string, z array<double>"
+    placed = points.mapInPandas(place, kinds + ", away double").checkpoint()
+    reach = {}
+    for r in placed.groupBy(*keys).agg(F.max("away").alias("away")).collect():
+        reach.setdefault((r.met, r.shared), np.full(len(centres[r.met, r.shared]), -np.inf))[r.cell] = r.away
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for met, shared, rows, z in spaces(batch, True):
+                cell = distances(z, centres[met, shared]).argmin(axis=1)
+                yield pd.DataFrame({"met": met, "shared": shared, "cell": cell, "id": batch.id.to_numpy()[rows], "z": list(z)})
+
+    def blocks(queries: pd.DataFrame, held: pd.DataFrame) -> Iterator[tuple[slice, np.ndarray]]:
+        """Correlations of the queries with the vectors of a cell, block by block; -2 with themselves."""
+        if len(queries) and len(held):
+            a, b, itself = np.stack(queries.z), np.stack(held.z), pd.Index(held.id).get_indexer(queries.id)
+            for at in range(0, len(a), PEER_BLOCK):
+                rows = slice(at, at + PEER_BLOCK)
+                dots, own = a[rows] @ b.T, itself[rows]
+                dots[np.flatnonzero(own >= 0), own[own >= 0]] = -2.0
+                yield rows, dots
+
+    def bound(queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        least = np.full(len(queries), -1.0)
+        for rows, dots in blocks(queries, held):
+            least[rows] = np.maximum(_best(dots, k), -1.0)
+        return queries.assign(least=least)
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (met, shared), part in batch.groupby(["met", "shared"]):
+                if (met, shared) in reach:
+                    around, z = centres[met, shared], np.stack(part.z)
+                    radius = np.sqrt(np.maximum(2 - 2 * part.least.to_numpy(), 0) + 2 * PEER_EPS)
+                    row, cell = np.nonzero(distances(z, around) <= (radius + PEER_EPS)[:, None] + reach[met, shared])
+                    for at in range(0, len(row), 10_000):
+                        yield part.iloc[row[at : at + 10_000]].assign(cell=cell[at : at + 10_000])
+
+    def search(queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        names, ids, least = queries.id.to_numpy(), held.id.to_numpy(), queries.least.to_numpy()
+        found = [(names[:0], ids[:0])]
+        for rows, dots in blocks(queries, held):
+            row, column = np.nonzero(dots >= np.maximum(least[rows], _best(dots, k))[:, None] - PEER_EPS)
+            found.append((names[rows][row], ids[column]))
+        return pd.DataFrame({"id_a": np.concatenate([f[0] for f in found]), "id_b": np.concatenate([f[1] for f in found])})
+
+    def meet(queries: DataFrame, found, schema: str) -> DataFrame:
+        a, b = (spread(side, sum(counts.values()), PEERS_PER_TASK, *keys).groupBy(*keys) for side in (queries, placed))
+        return a.cogroup(b).applyInPandas(found, schema)
+
+    bounded = meet(points.mapInPandas(nearest, kinds), bound, kinds + ", least double")
+    return meet(bounded.mapInPandas(route, kinds + ", least double"), search, "id_a string, id_b string")
 
 
 def peer_correlation_topk(features: DataFrame, k: int = 5, names=CORR_FEATURES) -> DataFrame:
@@ -356,25 +335,33 @@ def peer_correlation_topk(features: DataFrame, k: int = 5, names=CORR_FEATURES)
 
     Ranked by correlation descending, then ``ticker_b``; pairs with an
     undefined correlation are skipped and tickers without any defined pair
-    give no rows. Candidates come from :func:`peer_candidates`, so the work
-    grows with each ticker's neighbourhood, not with the square of the
+    give no rows. Equal vectors correlate alike with all others, so each is
+    searched once and stands for its first ``k + 1`` tickers, more than a list can
+    hold. Candidates come from :func:`peer_candidates`, so the work
+    follows each vector's neighbourhood, not the square of the
     universe; the correlations are then computed exactly, pair by pair.
     """
     ensure_checkpoint_dir(features.sparkSession)
     dims = len(names)
-    vectors = feature_vectors(features, names).select(
-        "ticker", "v",
+    alike = Window.partitionBy("v").orderBy("ticker")
+    vectors = feature_vectors(features.where(F.col("ticker").isNotNull()), names).select(
+        "ticker", "v", F.first("ticker").over(alike).alias("id"), F.row_number().over(alike).alias("place"),
         sum((F.when(F.col("v")[i].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(dims)), F.lit(0)).alias("mask"),
     ).checkpoint()
-    patterns, axis, tickers = _vector_summary(vectors, dims)
-    pairs = peer_candidates(vectors, dims, patterns, axis, max(2, min(10_000, tickers // PEER_CELL_ROWS)), k)
-    va = vectors.select(F.col("ticker").alias("ticker_a"), F.col("v").alias("va"))
-    vb = vectors.select(F.col("ticker").alias("ticker_b"), F.col("v").alias("vb"))
-    scored = with_pair_corr(pairs.join(va, "ticker_a").join(vb, "ticker_b"), "va", "vb").where(F.col("corr").isNotNull())
+    points = vectors.where("place = 1").select("id", "v", "mask")
+    itself = vectors.where("place = 2").select(F.col("id").alias("id_a"), F.col("id").alias("id_b"))
+    pairs = peer_candidates(points, k).unionByName(itself)
+    va, vb = (points.select(F.col("id").alias(f"id_{x}"), F.col("v").alias(f"v{x}")) for x in "ab")
+    compared = spread(pairs.join(va, "id_a").join(vb, "id_b"), vectors.count(), PEERS_PER_TASK, "id_a")
+    scored = with_pair_corr(compared, "va", "vb").where(F.col("corr").isNotNull())
+    first = vectors.where(F.col("place") <= k + 1).select(F.col("id").alias("id_b"), F.col("ticker").alias("ticker_b"))
+    best = Window.partitionBy("id_a").orderBy(F.col("corr").desc(), F.col("ticker_b").asc())
+    lists = scored.join(first, "id_b").select("id_a", "ticker_b", "corr", F.row_number().over(best).alias("n")).where(F.col("n") <= k + 1)
+    own = vectors.select(F.col("id").alias("id_a"), F.col("ticker").alias("ticker_a"))
     w = Window.partitionBy("ticker_a").orderBy(F.col("corr").desc(), F.col("ticker_b").asc())
-    return scored.select("ticker_a", "ticker_b", "corr", F.row_number().over(w).alias("rank")).where(
-        F.col("rank") <= k
-    ).select("ticker_a", F.col("rank").cast("int").alias("rank"), "ticker_b", "corr")
+    return own.join(lists, "id_a").where(F.col("ticker_a") != F.col("ticker_b")).select(
+        "ticker_a", "ticker_b", "corr", F.row_number().over(w).alias("rank")
+    ).where(F.col("rank") <= k).select("ticker_a", F.col("rank").cast("int").alias("rank"), "ticker_b", "corr")
 
 
 PEER_CORRELATION_TOPK_SQL = f"""

@@ -134,3 +134,19 @@ def test_peers_equal_all_pairs_beyond_five(spark):
     similar = z @ z.T
     np.fill_diagonal(similar, -2)
     assert got == {(names[i], names[j]) for i, row in enumerate(similar) for j in np.argsort(-row)[:10]}
+
+
+def test_peer_candidates_stay_few_among_copies(spark):
+    """Copies of a vector are searched once, and the candidates of the others don't grow with the universe."""
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((3000, 3)) @ rng.standard_normal((3, 8))
+    points = spark.createDataFrame([(f"T{i:04d}", [*map(float, v)], 255) for i, v in enumerate(x)], "id string, v array<double>, mask int")
+    correlation.ensure_checkpoint_dir(spark)
+    assert correlation.peer_candidates(points).count() < 30 * len(x)
+    same = spark.createDataFrame([(f"C{i:03d}", *map(float, x[i % 2])) for i in range(400)], ["ticker", *correlation.CORR_FEATURES])
+    got = {(r.ticker_a, r["rank"]): r.ticker_b for r in correlation.peer_correlation_topk(same).collect()}
+    assert len(got) == 2000
+    assert [got["C000", n] for n in range(1, 6)] == ["C002", "C004", "C006", "C008", "C010"]
+    assert [got["C399", n] for n in range(1, 6)] == ["C001", "C003", "C005", "C007", "C009"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.spread import spread
 from marketframe.operators import backfill, backtest, bars, changepoint, clusters, correlation, features, forecast, performance, returns, risk, universe
 from marketframe.sources.buckets import by_bucket
 from marketframe.sources.store import loads, scoped, stored
@@ -20,6 +21,15 @@ def clean_bars(spark: SparkSession, tables: str) -> DataFrame:
     return bars.clean_bars(_feed(spark, tables))
 
 
+#: Feed rows whose bars one task puts in order when a job needs each ticker's whole history.
+BARS_PER_TASK = 500_000
+
+
+def _histories(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean bars with each ticker's whole history in one partition, in as many partitions as the feed calls for."""
+    return spread(clean_bars(spark, tables), _feed(spark, tables).count(), BARS_PER_TASK, "ticker")
+
+
 # -- bar feed -----------------------------------------------------------------
 
 def bar_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,7 +122,7 @@ def steady_growers(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
 
 def steady_growers_backtest(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
     """Each month's steadiest growers as known then, against all tickers over the next three months."""
-    monthly = stored(backtest.monthly_growers(clean_bars(spark, tables)), scoped("monthly_growers", tables))
+    monthly = stored(backtest.monthly_growers(_histories(spark, tables)), scoped("monthly_growers", tables))
     newest = _feed(spark, tables).agg(F.max("bar_date")).first()[0]
     return backtest.steady_growers_backtest(monthly, newest, k)
 
@@ -134,7 +144,7 @@ def growth_clusters(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
 
 def adjusted_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every clean bar with its close adjusted for all later splits and dividends."""
-    return performance.adjusted_history(clean_bars(spark, tables))
+    return performance.adjusted_history(_histories(spark, tables))
 
 
 def watchlist_performance(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.spread import spread
 from marketframe.functions.text import normalise_symbol
 from marketframe.operators.bars import CLEAN_BARS_SQL
 
@@ -76,15 +77,24 @@ def daily_returns(history: DataFrame) -> DataFrame:
     return traded.select("ticker", "bar_date", change.alias("return_pct")).where(F.col("return_pct").isNotNull())
 
 
+#: Blocks into which each ticker's days are dealt before they meet the watchlists.
+DAY_BLOCKS = 32
+#: Watchlist entries whose days, a few thousand each, one task adds up.
+ENTRIES_PER_TASK = 100
+
+
 def watchlist_performance(watchlists: DataFrame, history: DataFrame) -> DataFrame:
     """Per watchlist and day: members with a return, their mean return, and the index it compounds to from 100.
 
-    Symbols are trimmed and upper-cased; a repeated entry counts once. The join
-    is by ticker, where a symbol that is on every list has many rows; they are
-    left to the optimiser to broadcast or to split.
+    Symbols are trimmed and upper-cased; a repeated entry counts once. A symbol
+    that is on every list has a row for each list and day, so its days are dealt
+    in blocks over many tasks before the join.
     """
-    members = watchlists.select("watchlist", normalise_symbol("symbol_text").alias("ticker")).distinct()
-    daily = members.join(daily_returns(history), "ticker").groupBy("watchlist", "bar_date").agg(
+    members = watchlists.select("watchlist", normalise_symbol("symbol_text").alias("ticker"))
+    everywhere = members.select("*", F.explode(F.sequence(F.lit(0), F.lit(DAY_BLOCKS - 1))).alias("block")).distinct()
+    returns = daily_returns(history.join(members.select("ticker").distinct(), "ticker", "left_semi"))
+    dealt = returns.withColumn("block", F.pmod(F.xxhash64("bar_date"), F.lit(DAY_BLOCKS)).cast("int"))
+    daily = everywhere.join(spread(dealt, watchlists.count(), ENTRIES_PER_TASK, "ticker", "block"), ["ticker", "block"]).groupBy("watchlist", "bar_date").agg(
         F.count(F.lit(1)).alias("n_members"), F.avg("return_pct").alias("return_pct")
     )
     so_far = Window.partitionBy("watchlist").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -3,6 +3,7 @@
 import datetime
 
 from marketframe.functions.spread import spread
+from marketframe.operators import performance
 from marketframe.plans import analytics
 
 DAY = datetime.date(2026, 3, 2)
@@ -18,3 +19,13 @@ def test_histories_follow_the_feed(spark, monkeypatch):
     monkeypatch.setattr(analytics, "clean_bars", lambda *_: feed)
     monkeypatch.setattr(analytics, "BARS_PER_TASK", 2)
     assert analytics._histories(spark, "").rdd.getNumPartitions() == 20
+
+
+def test_days_of_a_symbol_on_every_list_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(performance, "ENTRIES_PER_TASK", 1)
+    lists = spark.createDataFrame([(f"L{i}", "hot") for i in range(30)], "watchlist string, symbol_text string")
+    history = spark.createDataFrame([("HOT", DAY + datetime.timedelta(i), 100.0 + i) for i in range(5)], "ticker string, bar_date date, rebuilt_close double")
+    found = performance.watchlist_performance(lists, history)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert any("RepartitionByExpression" in x and "ticker" in x and "block" in x and x.rstrip().endswith("30") for x in plan.splitlines())
+    assert found.count() == 30 * 4

@@ -5,38 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.spread import spread
+
 #: Bars that a compact pull returns.
 COMPACT_BARS = 100
+#: Symbols whose days, a few thousand each, one task puts in order.
+SYMBOLS_PER_TASK = 200
 
 
 def expected_days(symbols: DataFrame, calendar: DataFrame, held: DataFrame, newest) -> DataFrame:
-    """``symbol`` and ``day`` of every bar that a symbol's listings and its exchange's open days call for, up to ``newest``.
+    """``symbol``, ``expected`` and ``held``: the days on which its listings and its exchange's open days call for a bar, up to ``newest``, and the days with one.
 
-    A listing without a start begins with the symbol's first bar, or with the
-    calendar if it has none. Days that several listings of a symbol call for repeat.
+    ``held`` has one row per ``symbol`` with its days and its ``first_bar``. A listing
+    without a start begins with the symbol's first bar, or with the calendar if it has none.
     """
     newest = F.lit(newest).cast("date")
     opened = calendar.where(F.col("is_open") & (F.col("day") <= newest)).groupBy("exchange").agg(F.array_sort(F.collect_set("day")).alias("days"))
     listings = symbols.select("symbol", "exchange", "listed_on", "delisted_on").distinct()
-    first_bars = held.groupBy(F.col("ticker").alias("symbol")).agg(F.min("bar_date").alias("first_bar"))
     start, end = F.coalesce("listed_on", "first_bar"), F.coalesce("delisted_on", newest)
     # One row per exchange, each no longer than the calendar: small at every number of symbols.
-    known = listings.join(first_bars, "symbol", "left").join(F.broadcast(opened), "exchange")
+    known = spread(listings, symbols.count(), SYMBOLS_PER_TASK, "symbol").join(held, "symbol", "left").join(F.broadcast(opened), "exchange")
     listed = F.filter("days", lambda d: (start.isNull() | (d >= start)) & (d <= end))
-    return known.select("symbol", F.explode(listed).alias("day"))
+    return known.select("symbol", "held", listed.alias("listed")).groupBy("symbol").agg(
+        F.array_distinct(F.flatten(F.collect_list("listed"))).alias("expected"), F.coalesce(F.first("held"), F.array().cast("array<date>")).alias("held")
+    )
 
 
 def price_backfill_plan(symbols: DataFrame, calendar: DataFrame, feed: DataFrame, newest) -> DataFrame:
     """Every longest run of expected days without a bar, and the smallest pull that closes it.
 
     ``newest`` is the date of the newest bar. A bar counts whatever its prices.
-    Bars and expected days meet in one aggregation, which merges repeated
-    fetches before the shuffle; after it a symbol has at most one row per trading day.
+    Repeated fetches are merged first; then each symbol's days meet in one row, no
+    longer than the calendar, and are taken apart in the task that puts them in order.
     """
-    held = feed.select("ticker", "bar_date")
-    days = expected_days(symbols, calendar, held, newest).select("symbol", "day", F.lit(True).alias("expected"), F.lit(False).alias("held"))
-    bars = held.select(F.col("ticker").alias("symbol"), F.col("bar_date").alias("day"), F.lit(False).alias("expected"), F.lit(True).alias("held"))
-    merged = days.union(bars).groupBy("symbol", "day").agg(F.max("expected").alias("expected"), F.max("held").alias("held")).where("expected")
+    bars = feed.select(F.col("ticker").alias("symbol"), "bar_date").distinct()
+    held = spread(bars, symbols.count(), SYMBOLS_PER_TASK, "symbol").groupBy("symbol").agg(F.collect_list("bar_date").alias("held"), F.min("bar_date").alias("first_bar"))
+    days = expected_days(symbols, calendar, held, newest)
+
+    def marked(days, held: bool):
+        return F.transform(days, lambda d: F.struct(d.alias("day"), F.lit(held).alias("held")))
+
+    both = F.concat(marked(F.array_intersect("expected", "held"), True), marked(F.array_except("expected", "held"), False))
+    merged = days.select("symbol", F.inline(both))
     in_order, all_days = Window.partitionBy("symbol").orderBy("day"), Window.partitionBy("symbol")
     # The number of bars so far stays the same throughout a hole.
     numbered = merged.select(

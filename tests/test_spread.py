@@ -3,7 +3,7 @@
 import datetime
 
 from marketframe.functions.spread import spread
-from marketframe.operators import performance
+from marketframe.operators import backfill, performance
 from marketframe.plans import analytics
 
 DAY = datetime.date(2026, 3, 2)
@@ -21,6 +21,16 @@ def test_histories_follow_the_feed(spark, monkeypatch):
     assert analytics._histories(spark, "").rdd.getNumPartitions() == 20
 
 
+def test_expected_days_of_many_symbols_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(backfill, "SYMBOLS_PER_TASK", 2)
+    symbols = spark.createDataFrame([(f"T{i}", "X", None, None) for i in range(40)], "symbol string, exchange string, listed_on date, delisted_on date")
+    calendar = spark.createDataFrame([("X", DAY + datetime.timedelta(i), True) for i in range(3)], "exchange string, day date, is_open boolean")
+    feed = spark.createDataFrame([("T0", DAY), ("T0", DAY + datetime.timedelta(2))], "ticker string, bar_date date")
+    plan = backfill.price_backfill_plan(symbols, calendar, feed, DAY + datetime.timedelta(2))
+    assert plan.rdd.getNumPartitions() == 20
+    assert {r.symbol: r.n_days for r in plan.collect()} == {"T0": 1} | {f"T{i}": 3 for i in range(1, 40)}
+
+
 def test_days_of_a_symbol_on_every_list_are_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(performance, "ENTRIES_PER_TASK", 1)
     lists = spark.createDataFrame([(f"L{i}", "hot") for i in range(30)], "watchlist string, symbol_text string")

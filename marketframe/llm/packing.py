@@ -66,7 +66,8 @@ def directions(n_tokens: int) -> np.ndarray:
 
 def curve_keys(ids: list[np.ndarray], table: np.ndarray) -> np.ndarray:
     """Hilbert key of each document from its (non-empty) token ids."""
-    sums = np.stack([table[x].sum(axis=0, dtype=np.float64) for x in ids])
+    tokens, starts = np.concatenate(ids), np.cumsum([0] + [len(x) for x in ids[:-1]])
+    sums = np.column_stack([np.add.reduceat(column[tokens], starts, dtype=np.float64) for column in np.ascontiguousarray(table.T)])
     scaled = sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-9))
     return hilbert_key(np.minimum((1 << BITS) / (1 + np.exp(-np.clip(scaled, -30, 30))), (1 << BITS) - 1).astype(np.int64))
 
@@ -80,7 +81,7 @@ def encoded(docs: DataFrame, vocabulary: str, end_id: int, length: int) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, table = text_encoder(vocabulary), directions(len(subwords(vocabulary).tokens))
         end = np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches, 1, 1 << 20):
+        for batch in slices(batches, 1):
             packed = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
             keys = curve_keys([np.frombuffer(ids, "<u4") for ids in packed], table).tolist()
             rows = [(doc_id, key, at // 4, len(ids) // 4, ids[at : at + 4 * length]) for doc_id, key, ids in zip(batch.column(0).to_pylist(), keys, packed, strict=True) for at in range(0, len(ids), 4 * length)]

@@ -14,12 +14,19 @@ import json
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words made of these characters are cut and merged here; any other word
 #: (apostrophes, combining marks, other scripts) is left to the tokenizers library.
 PLAIN_WORD = re.compile(r"[a-z0-9ß-öø-ÿ!-&(-/:-@\[-`{-~]*")
 PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
-NO_RANK = np.int64(1 << 40)
+NO_RANK = np.int32(1 << 30)
+
+#: Longer words are merged piece by piece, so that rows stay short.
+LONGEST_ROW = 40
+#: What each byte of a plain word belongs to: 0 a run of letters, 1 a digit, 2 a run of other signs.
+KINDS = np.array([0 if b >= 128 or chr(b).isalpha() else 1 if chr(b).isdigit() else 2 for b in range(256)], np.uint8)
 
 
 class IntTable:
@@ -56,12 +63,18 @@ class IntTable:
 
     def get(self, keys: np.ndarray, missing: int) -> np.ndarray:
         slot = self._slots(keys)
-        out = np.where(self.keys[slot] == keys, self.values[slot], missing)
-        for step in range(1, self.probes):
-            slot = (slot + 1) % len(self.keys)
-            hit = self.keys[slot] == keys
-            if hit.any():
-                out[hit] = self.values[slot[hit]]
+        held = self.keys[slot]
+        out = np.where(held == keys, self.values[slot], missing)
+        # A key lies behind taken slots only, so most searches end at their first slot.
+        left = np.flatnonzero((held != keys) & (held >= 0))
+        for _ in range(1, self.probes):
+            if not len(left):
+                break
+            slot[left] = (slot[left] + 1) % len(self.keys)
+            held = self.keys[slot[left]]
+            hit = held == keys[left]
+            out[left[hit]] = self.values[slot[left[hit]]]
+            left = left[~hit & (held >= 0)]
         return out
 
 
@@ -84,10 +97,10 @@ class Subwords:
         by_id = {i: token for token, i in [*vocab.items(), *self.added.items()]}
         self.tokens = np.array([by_id.get(i, "") for i in range(max(by_id) + 1)], dtype=object)
         letters = byte_alphabet()
-        self.inner = np.array([vocab[letters[b]] for b in range(256)], np.int64)
-        self.last = np.array([vocab[letters[b] + end] for b in range(256)], np.int64)
+        self.inner = np.array([vocab[letters[b]] for b in range(256)], np.int32)
+        self.last = np.array([vocab[letters[b] + end] for b in range(256)], np.int32)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]]
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         self.ranks = IntTable.build(np.array([vocab[a] << 20 | vocab[b] for a, b in merges]), np.arange(len(merges)))
 
     @functools.cached_property
@@ -100,12 +113,16 @@ class Subwords:
         return tokenizer
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of each piece (one run of letters, one digit, one run of signs), as packed uint32."""
+        """Ids of each piece (a plain word or a part of one), as packed uint32.
+
+        Runs of letters, digits and runs of signs end with tokens that no merge
+        continues, so they stay apart within a piece.
+        """
         out: list[bytes] = [b""] * len(pieces)
         order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
         start = 0
         while start < len(order):
-            stop = min(len(order), start + 20_000)
+            stop = min(len(order), start + 4_000)
             while stop - start > 1 and (stop - start) * len(pieces[order[stop - 1]]) > 600_000:
                 stop = start + (stop - start) // 2
             rows = order[start:stop]
@@ -117,17 +134,18 @@ class Subwords:
     def _merge_block(self, pieces: list[bytes]) -> list[bytes]:
         size = np.array([len(p) for p in pieces])
         width = int(size.max())
-        raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(len(pieces), width)
-        ids = self.inner[raw]
-        rows = np.arange(len(pieces))
-        ids[rows, size - 1] = self.last[raw[rows, size - 1]]
-        # One column more on the right, so that shifting left always has a source.
-        ids = np.pad(ids, ((0, 0), (0, 1)), constant_values=-1)
-        ids[np.arange(width + 1)[None, :] >= size[:, None]] = -1
+        raw = np.frombuffer(b"".join([p.ljust(width, b"\0") for p in pieces]), np.uint8).reshape(len(pieces), width)
+        live = np.arange(len(pieces))
+        kind = KINDS[raw]
+        ends = np.ones(raw.shape, bool)
+        ends[:, :-1] = (kind[:, :-1] != kind[:, 1:]) | (kind[:, :-1] == 1)
+        ends[live, size - 1] = True
+        ids = np.where(ends, self.last[raw], self.inner[raw])
+        ids[np.arange(width)[None, :] >= size[:, None]] = -1
         rank = np.full(ids.shape, NO_RANK)
-        rank[:, :-1] = self._rank(ids[:, :-1], ids[:, 1:])
-        done = np.full(ids.shape, -1, np.int64)
-        live, columns = rows, np.arange(width + 1)
+        row, at = np.nonzero(~ends[:, :-1])
+        rank[row, at] = self._rank(ids[row, at], ids[row, at + 1])
+        done = np.full(ids.shape, -1, np.int32)
         while len(live):
             at = rank.argmin(axis=1)
             row = np.arange(len(live))
@@ -141,59 +159,90 @@ class Subwords:
                     break
                 row = np.arange(len(live))
             ids[row, at] = self.merged[least]
-            # Close the gap right of the merged pair, then rank its two new neighbourhoods.
-            source = np.minimum(columns[None, :] + (columns[None, :] > at[:, None]), ids.shape[1] - 1)
-            ids, rank = np.take_along_axis(ids, source, 1), np.take_along_axis(rank, source, 1)
-            ids[:, -1], rank[:, -1] = -1, NO_RANK
-            rank[row, at] = self._rank(ids[row, at], ids[row, np.minimum(at + 1, ids.shape[1] - 1)])
+            # Every row loses the right part of its merged pair; then the two new neighbourhoods are ranked.
+            kept = np.ones(ids.shape, bool)
+            kept[row, at + 1] = False
+            ids, rank = ids[kept].reshape(len(live), -1), rank[kept].reshape(len(live), -1)
+            rank[row, at] = NO_RANK
+            inner = at < ids.shape[1] - 1
+            r, a = row[inner], at[inner]
+            rank[r, a] = self._rank(ids[r, a], ids[r, a + 1])
             before = at > 0
             r, a = row[before], at[before]
             rank[r, a - 1] = self._rank(ids[r, a - 1], ids[r, a])
         length = (done >= 0).sum(axis=1)
         packed = done[done >= 0].astype("<u4").tobytes()
-        ends = np.cumsum(length) * 4
-        return [packed[e - 4 * n : e] for e, n in zip(ends.tolist(), length.tolist(), strict=True)]
+        stops = np.cumsum(length) * 4
+        return [packed[e - 4 * n : e] for e, n in zip(stops.tolist(), length.tolist(), strict=True)]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = self.ranks.get(np.where(right >= 0, left << 20 | right, 0).ravel(), NO_RANK).reshape(left.shape)
-        return np.where((right >= 0) & (left >= 0), found, NO_RANK)
+        found = self.ranks.get(np.where(right >= 0, left.astype(np.int64) << 20 | right, 0), NO_RANK)
+        return np.where(right >= 0, found, NO_RANK)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word (a text without spaces and line feeds)."""
-        cut = [PIECES.findall(w) if PLAIN_WORD.fullmatch(w) and "<|" not in w else None for w in words]
-        pieces = list({p for found in cut if found for p in found})
-        ids = dict(zip(pieces, self.merge([p.encode() for p in pieces]), strict=True))
-        odd = [w for w, found in zip(words, cut, strict=True) if found is None]
-        by_library = iter(self.library.encode_batch(odd, add_special_tokens=False)) if odd else iter(())
-        return [np.array(next(by_library).ids, "<u4").tobytes() if found is None else b"".join(map(ids.__getitem__, found)) for found in cut]
+        out = [b""] * len(words)
+        plain, long, odd = [], [], []
+        for i, word in enumerate(words):
+            if not PLAIN_WORD.fullmatch(word) or "<|" in word:
+                odd.append(i)
+            elif len(word) > LONGEST_ROW:
+                long.append(i)
+            elif word:
+                plain.append(i)
+        for i, ids in zip(plain, self.merge([words[i].encode() for i in plain]), strict=True):
+            out[i] = ids
+        cut = [PIECES.findall(words[i]) for i in long]
+        pieces = list(set().union(*cut))
+        by_piece = dict(zip(pieces, self.merge([p.encode() for p in pieces]), strict=True))
+        for i, found in zip(long, cut, strict=True):
+            out[i] = b"".join(map(by_piece.__getitem__, found))
+        if odd:
+            for i, found in zip(odd, self.library.encode_batch([words[i] for i in odd], add_special_tokens=False), strict=True):
+                out[i] = np.array(found.ids, "<u4").tobytes()
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' own strings with a space between them, as the vocabulary file has no decoder."""
         return " ".join(self.tokens[ids].tolist())
 
 
+def spaced(text: str) -> str:
+    """The text in lower case with a single kind of separator; texts with a capital sigma,
+    whose small form depends on its place, keep their case and are lowered by the library."""
+    return (text if "Σ" in text else text.lower()).replace("\n", " ")
+
+
 def words_of(text: str) -> list[str]:
-    """The text's words in lower case; texts with a capital sigma, whose small form
-    depends on its place, keep their case and are lowered by the library."""
-    return (text if "Σ" in text else text.lower()).replace("\n", " ").split(" ")
+    return spaced(text).split(" ")
 
 
 class TextEncoder:
     """Encodes texts word by word and remembers words; ``encode_new`` encodes those not yet seen.
 
-    ``most_words`` bounds the memory only: a full memory starts anew.
+    ``most_words`` bounds the memory only: a full memory goes on with the words of the texts at hand.
     """
 
     def __init__(self, encode_new, most_words: int = 400_000):
         self.encode_new, self.most_words, self.known = encode_new, most_words, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [words_of(t) for t in texts]
-        if len(self.known) > self.most_words:
-            self.known = {}
-        new = list(set().union(*words).difference(self.known))
+        if not texts:
+            return []
+        lines = [spaced(t) for t in texts]
+        # Arrow cuts and numbers the words, so only distinct ones become Python strings.
+        words = pc.split_pattern(pa.array([" ".join(lines)], pa.large_string()), " ").flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, self.encode_new(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        ids = list(map(self.known.__getitem__, distinct))
+        if len(self.known) > self.most_words:
+            self.known = dict(zip(distinct, ids, strict=True))
+        # The ids of all words in their order lie in one buffer, which is cut where texts end.
+        placed = pa.array(ids, pa.large_binary()).take(words.indices)
+        packed = placed.buffers()[2]
+        ends = np.frombuffer(placed.buffers()[1], np.int64)[np.cumsum([0] + [line.count(" ") + 1 for line in lines])].tolist()
+        return [packed[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketframe.llm import chat, embedding_dedup, encoding, exact_dedup, jaccard_join, language, line_dedup, packing, secret_scan, surrogates
 from marketframe.llm.components import components, with_least
 from marketframe.llm.lexicon import Lexicon, compiled
-from marketframe.llm.subwords import subwords
+from marketframe.llm.subwords import TextEncoder, subwords
 
 DOCS = "doc_id long, text string, lang string, source string, words int, links int, rank int"
 ODD = ["", None, " ", "İstanbul ΑΣ's don't we'll", "a\tb\r\nc  d", "<|endoftext|>x 12a", "é ÷ ß ẞ ﬁ", "日本 👍🏽 ''s", "x" * 4000, "a.b,c!?d\n\ne"]
@@ -73,6 +73,27 @@ def test_lexicon_shares_suffixes_and_finds_exactly_its_words(tmp_path):
     assert Lexicon(str(with_nothing)).encode(["a", ""]) == [None, None]
 
 
+def test_words_of_mixed_signs_get_the_ids_of_the_library():
+    """Letters, digits and signs stay apart within a word, whether it is merged whole or in parts."""
+    draw = random.Random(5)
+    texts = [*(t or "" for t in ODD), *("".join(draw.choices("aaeinorst019.,;/-ßé÷' \n", k=draw.randrange(90))) for _ in range(500))]
+    ids = TextEncoder(subwords(vocabulary()).encode_words).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [e.ids for e in library().encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_full_memory_keeps_the_words_in_use():
+    asked = []
+
+    def encode_new(words):
+        asked.append(sorted(words))
+        return [w.encode() for w in words]
+
+    encoder = TextEncoder(encode_new, most_words=2)
+    assert encoder.encode(["a b", "c a"]) == [b"ab", b"ca"]
+    assert encoder.encode(["a b d", "a"]) == [b"abd", b"a"]
+    assert asked == [["a", "b", "c"], ["d"]]
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(3)
     texts = [*ODD, *(" ".join(rng.choice(["price", "share", "of", "fund"]) for _ in range(rng.randint(1, 400))) for _ in range(60))]

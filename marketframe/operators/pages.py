@@ -137,14 +137,20 @@ def company_snapshot(pages: DataFrame) -> DataFrame:
     return wide.withColumnRenamed("as_of", "date").select(*SNAPSHOT_COLUMNS)
 
 
-def company_page_rejects(pages: DataFrame) -> DataFrame:
+def written_profiles(pages: DataFrame) -> DataFrame:
+    """``profile_pages`` that have markup; the blank ones hold no blocks."""
+    return profile_pages(pages.where(~is_blank("html")))
+
+
+def company_page_rejects(pages: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Company pages ingestion cannot use: bad status, blank page, or profile layout.
 
     Summary pages are never rejected for lacking a keyword. Only profile
-    pages with status 200 and markup are parsed.
+    pages with status 200 and markup are parsed, unless ``profiles`` holds
+    these ``written_profiles`` already.
     """
     parse_me = (F.col("page_kind") == "profile") & (F.col("http_status") == 200) & ~is_blank("html")
-    parsed = parse_profiles(pages.where(parse_me), carry=("page_id", "ticker"))
+    parsed = written_profiles(pages) if profiles is None else profiles
     layout = parsed.where(~_snapshot_accepted()).select("page_id", "ticker", F.lit("layout").alias("reason"))
     plain = pages.where(~parse_me).select(
         "page_id", "ticker",
@@ -176,7 +182,12 @@ def typed_number(text: Column) -> Column:
 
 def company_snapshot_typed(pages: DataFrame) -> DataFrame:
     """Snapshot figures typed from the raw element text: sign, magnitude, percent kept."""
-    p = profile_pages(pages).where(_snapshot_accepted())
+    return typed_snapshots(profile_pages(pages))
+
+
+def typed_snapshots(profiles: DataFrame) -> DataFrame:
+    """``company_snapshot_typed`` of pages that are parsed already."""
+    p = profiles.where(_snapshot_accepted())
     q = [typed_number(F.col("quote")[i]) for i in range(len(QUOTE_FIELDS))]
     cells = [F.col("cells")[i] for i in COMMUNITY_CELLS]
     return p.select(

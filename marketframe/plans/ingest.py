@@ -115,14 +115,20 @@ FROM ranked WHERE rn = 1
 """
 
 
-def bar_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def parsed_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars and rejects of all price payloads, stored for the jobs that need them."""
+    return stored(P.price_rows(_price_outcomes(spark, tables)), scoped("parsed_prices", tables))
+
+
+def bar_upsert(spark: SparkSession, tables: str, prices: DataFrame | None = None) -> DataFrame:
     """Merge payload bars into the clean feed, newest fetch winning; store the merge.
 
     The merged table is written as the new version of the stored bar table.
+    ``prices`` are the payloads' rows if they are parsed already.
     """
-    outcomes = _price_outcomes(spark, tables)
-    _quarantine(spark, tables, P.payload_rejects(outcomes, "price_payloads", "payload_id"))
-    merged = merge.upsert_bars(stored_clean_bars(spark, tables), P.price_bars(outcomes))
+    prices = parsed_prices(spark, tables) if prices is None else prices
+    _quarantine(spark, tables, P.payload_rejects(prices, "price_payloads", "payload_id"))
+    merged = merge.upsert_bars(stored_clean_bars(spark, tables), P.usable_bars(prices))
     return stored(merged, "merged_bars")
 
 
@@ -201,8 +207,15 @@ def statement_items(spark: SparkSession, tables: str) -> DataFrame:
     return P.statement_item_rows(records).drop("fetched_at")
 
 
-def _latest(spark: SparkSession, tables: str) -> DataFrame:
-    return statements.statement_latest(P.statement_item_rows(_statement_records(spark, tables)))
+def parsed_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """Records and rejects of all statement payloads, stored for the jobs that need them."""
+    outcomes = P.statement_outcomes(read_table(spark, tables, "statement_payloads"))
+    return stored(P.statement_rows(outcomes), scoped("parsed_statements", tables))
+
+
+def _latest(spark: SparkSession, tables: str, parsed: DataFrame | None = None) -> DataFrame:
+    records = _statement_records(spark, tables) if parsed is None else P.usable_records(parsed)
+    return statements.statement_latest(P.statement_item_rows(records))
 
 
 def statement_latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -233,6 +246,9 @@ def cash_flow_statements(spark: SparkSession, tables: str) -> DataFrame:
     return statement_table(spark, tables, "cash-flow")
 
 
-def trailing_fundamentals(spark: SparkSession, tables: str) -> DataFrame:
-    """Trailing-year revenue, net income, free cash flow and ratios per ticker and income statement."""
-    return statements.trailing_fundamentals(_latest(spark, tables))
+def trailing_fundamentals(spark: SparkSession, tables: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Trailing-year revenue, net income, free cash flow and ratios per ticker and income statement.
+
+    ``parsed`` are the statement payloads' rows if they are parsed already.
+    """
+    return statements.trailing_fundamentals(_latest(spark, tables, parsed))

@@ -49,12 +49,18 @@ def company_snapshot_typed(spark: SparkSession, tables: str) -> DataFrame:
     return page_ops.company_snapshot_typed(_company_pages(spark, tables)).drop("fetched_at")
 
 
-def company_snapshot_latest(spark: SparkSession, tables: str) -> DataFrame:
+def parsed_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The blocks of every profile page with markup, stored for the jobs that need them."""
+    return stored(page_ops.written_profiles(_company_pages(spark, tables)), scoped("parsed_profiles", tables))
+
+
+def company_snapshot_latest(spark: SparkSession, tables: str, profiles: DataFrame | None = None) -> DataFrame:
     """Newest snapshot per ticker, added to the stored company table, whose newest row per ticker counts.
 
-    Only tickers of the current pages are returned.
+    Only tickers of the current pages are returned. ``profiles`` are these pages if they are parsed already.
     """
-    latest = page_ops.company_snapshot_latest(page_ops.company_snapshot_typed(_company_pages(spark, tables)))
+    profiles = page_ops.profile_pages(_company_pages(spark, tables)) if profiles is None else profiles
+    latest = page_ops.company_snapshot_latest(page_ops.typed_snapshots(profiles))
     return stored(latest, scoped("companies", tables))
 
 

@@ -22,24 +22,34 @@ def _statement_rejects(outcomes: DataFrame) -> DataFrame:
     return P.payload_rejects(outcomes, "statement_payloads", "payload_id")
 
 
-def _company_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return page_ops.company_page_rejects(read_table(spark, tables, "company_pages")).select(
+def _company_rejects(spark: SparkSession, tables: str, profiles: DataFrame | None = None) -> DataFrame:
+    return page_ops.company_page_rejects(read_table(spark, tables, "company_pages"), profiles).select(
         F.lit("company_pages").alias("source"), F.col("page_id").alias("record_id"),
         F.lit(None).cast("int").alias("position"), "ticker", "reason",
     )
 
 
-def rejected_inputs_frame(spark: SparkSession, tables: str) -> DataFrame:
-    """(source, record_id, position, ticker, reason) over all five fetched inputs."""
+def rejected_inputs_frame(
+    spark: SparkSession, tables: str, prices: DataFrame | None = None, statements: DataFrame | None = None, profiles: DataFrame | None = None
+) -> DataFrame:
+    """(source, record_id, position, ticker, reason) over all five fetched inputs.
+
+    ``prices``, ``statements`` and ``profiles`` are the rows of these inputs if they are parsed already.
+    """
     sectors = P.payload_rejects(P.sector_payload_outcomes(read_table(spark, tables, "sector_payloads")),
                                 "sector_payloads", "snapshot_id", F.lit(None))
-    statement_outcomes = P.statement_outcomes(read_table(spark, tables, "statement_payloads"))
-    collisions = P.statement_collision_rejects(P.statement_records(statement_outcomes))
+    if statements is None:
+        statements = P.statement_outcomes(read_table(spark, tables, "statement_payloads"))
+        records = P.statement_records(statements)
+    else:
+        records = P.usable_records(statements)
+    collisions = P.statement_collision_rejects(records)
+    price_rejects = _price_rejects(spark, tables) if prices is None else P.payload_rejects(prices, "price_payloads", "payload_id")
     listings = page_ops.listing_rejects(read_table(spark, tables, "listing_pages")).select(
         F.lit("listing_pages").alias("source"), F.col("page_id").alias("record_id"),
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("ticker"), "reason",
     )
-    parts = [_price_rejects(spark, tables), sectors, _statement_rejects(statement_outcomes), collisions, _company_rejects(spark, tables), listings]
+    parts = [price_rejects, sectors, _statement_rejects(statements), collisions, _company_rejects(spark, tables, profiles), listings]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -66,6 +76,6 @@ def fetch_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return universe.fetch_coverage(manifest, fetches, rejects.withColumnRenamed("source", "input"))
 
 
-def rejected_inputs(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejects written to their own stored table (good rows continue elsewhere)."""
-    return stored(rejected_inputs_frame(spark, tables), "rejected_inputs")
+def rejected_inputs(spark: SparkSession, tables: str, **parsed: DataFrame) -> DataFrame:
+    """Rejects written to their own stored table (good rows continue elsewhere); ``parsed`` as in ``rejected_inputs_frame``."""
+    return stored(rejected_inputs_frame(spark, tables, **parsed), "rejected_inputs")

@@ -35,7 +35,8 @@ def assemble(universe: DataFrame, bars: DataFrame, industries: DataFrame, snapsh
     ``bars`` are merged bars, ``results`` trailing fundamentals and ``sectors`` daily
     sector rows. Every part is reduced to one row per ticker (or sector) before its join.
     """
-    last = bars.groupBy("ticker").agg(F.max_by(F.struct("bar_date", "close"), "bar_date").alias("bar"))
+    # Plain columns, since Spark sorts all bars to aggregate structs.
+    last = bars.groupBy("ticker").agg(F.max("bar_date").alias("last_date"), F.max_by("close", "bar_date").alias("last_close"))
     growth = features.growth_features(bars).select("ticker", "coefficient", "r2", "total_growth")
     year = results.groupBy("ticker").agg(F.max_by(F.struct("revenue_ttm", "net_income_ttm"), "period_date").alias("year"))
     sector = sectors.groupBy(F.col("sector").alias("industry")).agg(F.max_by(F.struct("year_performance_1"), "snapshot_date").alias("performance"))
@@ -43,7 +44,7 @@ def assemble(universe: DataFrame, bars: DataFrame, industries: DataFrame, snapsh
     for part in (last, growth, industries.select("ticker", "industry"), snapshots.select("ticker", "mkt_cap", "pe_ratio", "community_rating"), year):
         sheet = sheet.join(part.withColumnRenamed("ticker", "symbol"), "symbol", "left")
     sheet = sheet.join(sector, "industry", "left").select(
-        "symbol", "company_name", F.col("bar.bar_date").alias("last_date"), F.col("bar.close").alias("last_close"),
+        "symbol", "company_name", "last_date", "last_close",
         "coefficient", "r2", "total_growth", "industry", "mkt_cap", "pe_ratio", "community_rating",
         "year.revenue_ttm", "year.net_income_ttm", F.col("performance.year_performance_1").alias("sector_year_1"),
     )
@@ -53,16 +54,19 @@ def assemble(universe: DataFrame, bars: DataFrame, industries: DataFrame, snapsh
 def research_sheet(spark: SparkSession, tables: str) -> DataFrame:
     """Bring every stored table up to date, in the order in which they need each other, and write the sheet.
 
-    Each part is computed once and read back from storage. Inputs that can't be
-    used are listed with their reason and cost only themselves; a rerun gives the same sheet.
+    Payloads and profile pages are parsed once, and each part is computed once; both are
+    read back from storage. Inputs that can't be used are listed with their reason and
+    cost only themselves; a rerun gives the same sheet.
     """
-    rejects.rejected_inputs(spark, tables)
+    prices, statements = ingest.parsed_prices(spark, tables), ingest.parsed_statements(spark, tables)
+    profiles = page_jobs.parsed_profiles(spark, tables)
+    rejects.rejected_inputs(spark, tables, prices=prices, statements=statements, profiles=profiles)
     sheet = assemble(
         universe=page_jobs.universe_refresh(spark, tables),
-        bars=ingest.bar_upsert(spark, tables),
+        bars=ingest.bar_upsert(spark, tables, prices),
         industries=page_jobs.industry_classify(spark, tables),
-        snapshots=page_jobs.company_snapshot_latest(spark, tables),
-        results=ingest.trailing_fundamentals(spark, tables),
+        snapshots=page_jobs.company_snapshot_latest(spark, tables, profiles),
+        results=ingest.trailing_fundamentals(spark, tables, statements),
         sectors=stream_jobs.sector_snapshot_stream(spark, tables),
     )
     known = stored(sheet, scoped("research_parts", tables))

@@ -126,29 +126,39 @@ def price_payload_outcomes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def price_bars(outcomes: DataFrame, fields: dict[str, str] = PRICE_FIELDS) -> DataFrame:
-    """One typed bar per usable payload and parsable date key; nothing deduplicated.
+def price_rows(outcomes: DataFrame, fields: dict[str, str] = PRICE_FIELDS) -> DataFrame:
+    """Everything read from price payloads: their typed bars, and one row without a bar for each rejected payload.
 
-    A date whose value isn't an object gives a bar without figures.
+    Stored once, it serves both ``usable_bars`` and ``payload_rejects``.
     """
     schema = ", ".join(f"{_quoted(k)} string" for k in fields)
-    rows = outcomes.where(F.col("reason").isNull()).select(
-        "payload_id", "ticker", "batch_id", "fetched_at", F.explode("series").alias("day", "bar")
+    usable = F.when(F.col("reason").isNull(), F.col("series"))
+    rows = outcomes.select(
+        "payload_id", "ticker", "batch_id", "fetched_at", "reason", F.explode_outer(usable).alias("day", "bar")
     ).withColumn("v", F.from_json("bar", schema))
     values = []
     for key, column in fields.items():
         text = F.col("v")[key]
         values.append((to_integer(text) if column == "volume" else to_number(text)).alias(column))
-    return (
-        rows.select(
-            "payload_id", "ticker", F.try_to_date(F.col("day"), "yyyy-MM-dd").alias("bar_date"),
-            *values, "batch_id", "fetched_at",
-        )
-        .where(F.col("bar_date").isNotNull())
-        .select(*BAR_COLUMNS)
+    return rows.select(
+        "payload_id", "ticker", F.try_to_date(F.col("day"), "yyyy-MM-dd").alias("bar_date"),
+        *values, "batch_id", "fetched_at", "reason",
     )
 
 
+def usable_bars(rows: DataFrame) -> DataFrame:
+    """The bars among ``price_rows``."""
+    return rows.where(F.col("bar_date").isNotNull()).select(*BAR_COLUMNS)
+
+
+def price_bars(outcomes: DataFrame, fields: dict[str, str] = PRICE_FIELDS) -> DataFrame:
+    """One typed bar per usable payload and parsable date key; nothing deduplicated.
+
+    A date whose value isn't an object gives a bar without figures.
+    """
+    return usable_bars(price_rows(outcomes.where(F.col("reason").isNull()), fields))
+
+
 def payload_rejects(outcomes: DataFrame, source: str, id_column: str, ticker: Column | None = None) -> DataFrame:
     """Reject rows in the common layout (source, record_id, position, ticker, reason)."""
     return outcomes.where(F.col("reason").isNotNull()).select(
@@ -212,25 +222,39 @@ def statement_outcomes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def statement_records(outcomes: DataFrame) -> DataFrame:
-    """One row per reported period of a usable statement payload.
+def statement_rows(outcomes: DataFrame) -> DataFrame:
+    """Everything read from statement payloads: their records, and one row without a position for each rejected payload.
 
-    ``items`` keeps every key but ``date`` exactly as written, values as text
-    (JSON null stays NULL). An empty ``financials`` array gives no rows, and
-    an element that isn't an object a record without date and items.
+    Stored once, it serves both ``usable_records`` and ``payload_rejects``.
     """
-    rows = outcomes.where(F.col("reason").isNull()).select(
-        "payload_id", "ticker", "kind", "fetched_at", F.posexplode("financials").alias("position", "text")
+    usable = F.when(F.col("reason").isNull(), F.col("financials"))
+    rows = outcomes.select(
+        "payload_id", "ticker", "kind", "fetched_at", "reason", F.posexplode_outer(usable).alias("position", "text")
     ).withColumn("rec", F.coalesce(F.from_json("text", "map<string, string>"), F.create_map().cast("map<string, string>")))
     return rows.select(
         "payload_id", "ticker", "kind",
         F.col("position").cast("int").alias("position"),
         F.try_to_date(F.col("rec")["date"], "yyyy-MM-dd").alias("period_date"),
         F.map_filter("rec", lambda k, v: k != F.lit("date")).alias("items"),
-        "fetched_at",
+        "fetched_at", "reason",
     )
 
 
+def usable_records(rows: DataFrame) -> DataFrame:
+    """The records among ``statement_rows``."""
+    return rows.where(F.col("position").isNotNull()).drop("reason")
+
+
+def statement_records(outcomes: DataFrame) -> DataFrame:
+    """One row per reported period of a usable statement payload.
+
+    ``items`` keeps every key but ``date`` exactly as written, values as text
+    (JSON null stays NULL). An empty ``financials`` array gives no rows, and
+    an element that isn't an object a record without date and items.
+    """
+    return usable_records(statement_rows(outcomes.where(F.col("reason").isNull())))
+
+
 def with_item_collisions(records: DataFrame) -> DataFrame:
     """Flag records in which two raw item names clean to the same item."""
     keys = F.map_keys("items")

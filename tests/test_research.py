@@ -7,10 +7,11 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from marketframe.operators import features
+from marketframe.operators import features, pages
 from marketframe.operators.universe import fetch_coverage
 from marketframe.plans import ingest, research
 from marketframe.plans import pages as page_jobs
+from marketframe.sources import payloads
 from marketframe.streaming import jobs as stream_jobs
 from tests.conftest import data_dir
 
@@ -78,3 +79,21 @@ def test_sheet_equals_its_parts(spark, scale):
         assert same(row.sector_year_1, part(sectors, labels[s], "year_performance_1"))
         peers = [g for t, g in grown.items() if same(labels[t], labels[s]) and not pd.isna(g)]
         assert same(row.industry_rank, None if pd.isna(grown[s]) else 1 + sum(g > grown[s] for g in peers))
+
+
+def test_sheet_parses_each_fetched_input_once(spark, monkeypatch):
+    parsed = []
+
+    def counting(module, name):
+        parse = getattr(module, name)
+
+        def counted(*args, **kwargs):
+            parsed.append(name)
+            return parse(*args, **kwargs)
+
+        monkeypatch.setattr(module, name, counted)
+
+    for module, name in ((payloads, "price_payload_outcomes"), (payloads, "statement_outcomes"), (pages, "parse_profiles")):
+        counting(module, name)
+    research.research_sheet(spark, data_dir("sf0.001"))
+    assert sorted(parsed) == ["parse_profiles", "price_payload_outcomes", "statement_outcomes"]

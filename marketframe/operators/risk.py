risk_profile: put each ticker's history in order once

Symptom: over 0.10 GB, risk_profile wrote 432 MB and read 475 MB in shuffles.
Evidence: the stored history was shuffled by ticker twice and sorted for three sets of windows, and its rows were shuffled by date for joins with the calendar and the market's returns, which have one row per date.
Fix: one shuffle and one sort by ticker serve all windows. Their results are stored, and the tables with one row per date are broadcast, as they are never longer than the calendar.
Effect: at 1 GB of input CPU 852 -> 510 s, shuffle 4.60 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 639 -> 436 MB; at 6 GB of input CPU 2919 -> 2162 s, shuffle 28.68 -> 12.88 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 9.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 806 -> 503 MB; with hot keys, at 1 GB of input CPU 671 -> 579 s, shuffle 4.60 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 639 -> 436 MB.

@@ -6,6 +6,8 @@ digits even where prices don't; prices within ``CLOSE`` of each other count as e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,53 +22,70 @@ def change_pct(new: str, old: str) -> Column:
     return F.when(F.abs(ratio) <= CLOSE, 0.0).otherwise(ratio * 100)
 
 
-def market_returns(traded: DataFrame) -> DataFrame:
+def marked_days(traded: DataFrame) -> DataFrame:
+    """Everything that takes a ticker's days in order, from one shuffle and one sort by ticker and date.
+
+    ``own`` is the return since ``day_before``, the ticker's previous day. ``max_fall_pct`` is its deepest fall below an
+    earlier greatest price. The days at that depth have their date as ``trough_date`` and those of peak and recovery; the others have nulls.
+    """
+    days = Window.partitionBy("ticker").orderBy("bar_date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    deepest = (F.col("fall") < 0) & (F.col("fall") <= F.col("max_fall_pct") * (1 - CLOSE))
+    return (
+        traded.select(
+            "ticker", "bar_date", "rebuilt_close", F.lag("bar_date").over(days).alias("day_before"),
+            F.lag("rebuilt_close").over(days).alias("before"), F.max("rebuilt_close").over(so_far).alias("top"),
+        )
+        .select("ticker", "bar_date", "day_before", change_pct("rebuilt_close", "before").alias("own"), change_pct("rebuilt_close", "top").alias("fall"))
+        # Until a fall is made good the top stays, so days at the top are its peak before and its recovery after.
+        .withColumn("at_top", F.when(F.col("fall") == 0, F.col("bar_date")))
+        .withColumn("peak", F.last("at_top", ignorenulls=True).over(so_far))
+        .withColumn("recovery", F.expr("lead(at_top) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY bar_date)"))
+        .withColumn("max_fall_pct", F.min("fall").over(Window.partitionBy("ticker")))
+        .select(
+            "ticker", "bar_date", "day_before", "own", "max_fall_pct", F.when(deepest, F.col("peak")).alias("peak_date"),
+            F.when(deepest, F.col("bar_date")).alias("trough_date"), F.when(deepest, F.col("recovery")).alias("recovered_on"),
+        )
+    )
+
+
+def market_returns(marked: DataFrame) -> DataFrame:
     """Return of each ticker over neighbouring market days, beside the mean return of all tickers on that date.
 
     A day on which a ticker has no price gives it no return for that day and the
-    next. The market days are one row per date, so the window over all of them is as short as the calendar.
+    next. The market's days and returns are one row per date, so they are as short
+    as the calendar at every number of tickers: one window orders them, and they are broadcast.
     """
-    days = traded.select("bar_date").distinct().withColumn("day_before", F.lag("bar_date").over(Window.orderBy("bar_date")))
-    own = Window.partitionBy("ticker").orderBy("bar_date")
-    steps = traded.select("ticker", "bar_date", "rebuilt_close", F.lag("bar_date").over(own).alias("day_before"), F.lag("rebuilt_close").over(own).alias("before"))
-    returns = steps.join(days, ["bar_date", "day_before"]).select("ticker", "bar_date", change_pct("rebuilt_close", "before").alias("own"))
-    return returns.join(returns.groupBy("bar_date").agg(F.avg("own").alias("market")), "bar_date")
+    days = marked.select("bar_date").distinct().withColumn("day_before", F.lag("bar_date").over(Window.orderBy("bar_date")))
+    returns = marked.join(F.broadcast(days), ["bar_date", "day_before"]).select("ticker", "bar_date", "own")
+    return returns.join(F.broadcast(returns.groupBy("bar_date").agg(F.avg("own").alias("market"))), "bar_date")
 
 
-def worst_falls(traded: DataFrame) -> DataFrame:
+def worst_falls(marked: DataFrame) -> DataFrame:
     """Per ticker, its deepest fall below an earlier greatest price, with the dates of peak, trough and recovery; 0 without dates if it never fell."""
-    days = Window.partitionBy("ticker").orderBy("bar_date")
-    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
-    # Newest first, the later days are the preceding rows: a running value instead of one search a row.
-    later = Window.partitionBy("ticker").orderBy(F.col("bar_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    falls = (
-        traded.select("ticker", "bar_date", "rebuilt_close", F.max("rebuilt_close").over(so_far).alias("top"))
-        .withColumn("fall", change_pct("rebuilt_close", "top"))
-        # Until a fall is made good the top stays, so days at the top are its peak before and its recovery after.
-        .withColumn("at_top", F.when(F.col("fall") == 0, F.col("bar_date")))
-        .withColumn("peak_date", F.last("at_top", ignorenulls=True).over(so_far))
-        .withColumn("recovered_on", F.last("at_top", ignorenulls=True).over(later))
-        .withColumn("worst", F.min("fall").over(Window.partitionBy("ticker")))
+    return marked.groupBy("ticker").agg(
+        F.min("max_fall_pct").alias("max_fall_pct"), F.min_by("peak_date", "trough_date").alias("peak_date"),
+        F.min("trough_date").alias("trough_date"), F.min_by("recovered_on", "trough_date").alias("recovered_on"),
     )
-    deepest = (F.col("fall") < 0) & (F.col("fall") <= F.col("worst") * (1 - CLOSE))
-    first = F.min(F.when(deepest, F.struct(F.col("bar_date").alias("trough_date"), "peak_date", "recovered_on"))).alias("f")
-    return falls.groupBy("ticker").agg(F.min("fall").alias("max_fall_pct"), first).select("ticker", "max_fall_pct", "f.peak_date", "f.trough_date", "f.recovered_on")
 
 
-def risk_profile(history: DataFrame) -> DataFrame:
+def risk_profile(history: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda marked: marked) -> DataFrame:
     """One row per ticker with an adjusted close above zero.
 
     ``volatility`` is the population standard deviation of its ``n_returns`` daily
     returns. ``beta`` is their covariance with the market's over the variance of
     the market's on the same dates, null when that doesn't vary.
+
+    The marked days are read several times. ``keep`` can store them and return them
+    read back, so that they are worked out once.
     """
-    traded = history.where(F.col("rebuilt_close") > 0).select("ticker", "bar_date", "rebuilt_close")
+    marked = keep(marked_days(history.where(F.col("rebuilt_close") > 0)))
     varies = F.stddev_pop("market") > CLOSE * F.max(F.abs("market"))
-    moves = market_returns(traded).groupBy("ticker").agg(
+    moves = market_returns(marked).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_returns"), F.stddev_pop("own").alias("volatility"),
         F.when(varies, F.covar_pop("own", "market") / F.var_pop("market")).alias("beta"),
     )
-    return worst_falls(traded).join(moves, "ticker", "left").select(
+    return worst_falls(marked).join(moves, "ticker", "left").select(
         "ticker", F.coalesce("n_returns", F.lit(0)).cast("bigint").alias("n_returns"), "volatility", "beta",
         "max_fall_pct", "peak_date", "trough_date", "recovered_on",
     )

@@ -154,7 +154,8 @@ def watchlist_performance(spark: SparkSession, tables: str) -> DataFrame:
 
 def risk_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Volatility, beta and worst fall of every ticker, from adjusted prices."""
-    return risk.risk_profile(stored(adjusted_history(spark, tables), scoped("adjusted_history", tables)))
+    history = stored(adjusted_history(spark, tables), scoped("adjusted_history", tables))
+    return risk.risk_profile(history, keep=lambda marked: stored(marked, scoped("marked_days", tables)))
 
 
 def price_backfill_plan(spark: SparkSession, tables: str) -> DataFrame:

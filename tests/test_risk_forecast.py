@@ -35,6 +35,37 @@ def test_falls_recoveries_and_days_without_a_price(spark):
     assert got["UP"].volatility == pytest.approx(np.std([100, 50, 20]))
 
 
+def test_risk_of_rows_without_ticker_or_date(spark):
+    schema = "ticker string, bar_date date, rebuilt_close double"
+    rows = [(None, day(0), 10.0), (None, day(1), 5.0), ("A", day(0), 10.0), ("A", day(1), 10.0), ("A", day(2), 11.0), ("B", None, 10.0), ("B", day(0), 5.0), ("B", day(1), 10.0)]
+    got = {r.ticker: tuple(r)[1:] for r in risk.risk_profile(spark.createDataFrame(rows, schema)).collect()}
+    # Prices without a ticker count for the market but have no returns of their own; one without a date comes first.
+    assert got[None] == (0, None, None, pytest.approx(-50), day(0), day(1), None)
+    assert got["B"] == (1, 0, None, pytest.approx(-50), None, day(0), day(1))
+    market = np.array([(-50 + 0 + 100) / 3, 10])
+    assert got["A"][:3] == (2, pytest.approx(5), pytest.approx(np.cov([0, 10], market, bias=True)[0, 1] / market.var()))
+    assert risk.risk_profile(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_risk_puts_each_history_in_order_once(spark, tmp_path):
+    history = spark.createDataFrame([(t, day(d), 10.0 + d) for t in "AB" for d in range(5)], "ticker string, bar_date date, rebuilt_close double")
+
+    def keep(marked):
+        marked.write.parquet(f"{tmp_path}/marked")
+        return spark.read.parquet(f"{tmp_path}/marked")
+
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = risk.risk_profile(history, keep=keep)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # However large the histories, they stay where they are for the joins with the calendar, and only sums are shuffled.
+    joins = [line for line in plan.splitlines() if "Join [" in line]
+    assert [("BroadcastHashJoin" in line) for line in joins if "bar_date" in line] == [True] * 3
+    assert not [line for line in plan.splitlines() if "Window [" in line and "[ticker" in line]
+
+
 def test_forecasts_equal_a_fit_on_what_was_known(spark):
     rng = np.random.default_rng(5)
     rows = []

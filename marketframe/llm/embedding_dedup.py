op4_embedding_dedup: look for candidate pairs in flat arrays

Symptom: grouping 51,282 vectors (0.02 GB) took 795 CPU seconds a GB, 430 of the task seconds in Python.
Evidence: in a profile of two tiles of 4,096 vectors, over a third of the time went into finding the few true cells of a two-dimensional mask, as much as into the matrix product, and a tenth into adding the product to zero.
Fix: the mask is searched as a flat array, which NumPy does several times faster, and the products of a vector's parts are added to each other only.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 194 -> 193 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3081 -> 2068 s, shuffle 53.44 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.67 GB, longest task 194 -> 106 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 0.6 GB of input CPU 245 -> 169 s, shuffle 0.44 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,7 @@ that may reach the threshold are computed again in double precision.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,10 +41,11 @@ def linked_pairs(one: np.ndarray, two: np.ndarray, threshold: float, rows: int =
     enough = threshold - 1e-9
     for start in range(0, len(one), rows):
         part = slice(start, start + rows)
-        product = sum(q1[part, k : k + EXACT_WIDTH] @ q2[:, k : k + EXACT_WIDTH].T for k in range(0, one.shape[1], EXACT_WIDTH))
+        product = reduce(np.add, (q1[part, k : k + EXACT_WIDTH] @ q2[:, k : k + EXACT_WIDTH].T for k in range(0, one.shape[1], EXACT_WIDTH)))
         # First with the tile's largest scale and error, then each survivor with its own.
         least = (enough - e1[part] - e2.max() * (1 + e1[part])) / (s1[part] * s2.max())
-        i, j = np.nonzero(product >= np.float32(0.999999) * least.astype(np.float32)[:, None])
+        # Few pairs are left; NumPy finds them several times faster in a flat array than in a matrix.
+        i, j = np.divmod(np.flatnonzero(product >= np.float32(0.999999) * least.astype(np.float32)[:, None]), len(two))
         bound = product[i, j] * s1[part][i] * s2[j] + e1[part][i] + e2[j] * (1 + e1[part][i])
         i, j = i[bound >= enough] + start, j[bound >= enough]
         for k in range(0, len(i), 200_000):

@@ -247,6 +247,17 @@ def test_near_vectors_equal_double_precision(spark):
     assert embedding_dedup.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_linked_pairs_of_long_vectors_equal_brute_force():
+    # Longer than one exact product, in tiles of different size and more than one slice of rows.
+    rng = np.random.default_rng(8)
+    one, two = rng.standard_normal((70, 1500)), rng.standard_normal((45, 1500))
+    two[:30] = one[rng.integers(0, 70, 30)] + rng.uniform(0.2, 0.7, (30, 1)) * two[:30]
+    cosine = (one / np.linalg.norm(one, axis=1, keepdims=True)) @ (two / np.linalg.norm(two, axis=1, keepdims=True)).T
+    expected = np.argwhere(cosine >= 0.9)
+    assert 0 < len(expected) < 30
+    assert np.array_equal(np.column_stack(embedding_dedup.linked_pairs(one, two, 0.9, rows=32)), expected)
+
+
 def test_layouts_reach_the_same_turns_and_read_back(spark):
     said = "</s>[INST] <|end|> <\\|x [/INST] <<|turn|>"
     turns = [("user", "hi"), ("assistant", said)]

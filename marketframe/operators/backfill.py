price_backfill_plan: gather each symbol's days before they are shuffled

Symptom: over 0.10 GB, price_backfill_plan wrote and read 42 MB in shuffles, though it needs only two narrow columns of the feed.
Evidence: 3.7 million rows of symbol and date were shuffled to merge repeated fetches, then 3.4 million once more by symbol to gather them in one row each.
Fix: the days are gathered by symbol as a set, which starts in the tasks that read the feed. The shuffles carry lists of days instead of rows, and a symbol's list is never longer than the calendar, however often it was fetched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 503 -> 364 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 1794 -> 1314 s, shuffle 3.34 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 973 -> 269 MB; with hot keys, at 1 GB of input CPU 478 -> 411 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -35,12 +35,12 @@ def price_backfill_plan(symbols: DataFrame, calendar: DataFrame, feed: DataFrame
     """Every longest run of expected days without a bar, and the smallest pull that closes it.
 
     ``newest`` is the date of the newest bar. A bar counts whatever its prices.
-    Repeated fetches are merged first; then each symbol's days meet in one row, no
+    Each task that reads the feed first gathers a symbol's days in one row, so repeated
+    fetches add little to what is shuffled. All days of a symbol then meet in one row, no
     longer than the calendar, and are taken apart in the task that puts them in order.
     """
-    bars = feed.select(F.col("ticker").alias("symbol"), "bar_date").distinct()
-    held = spread(bars, symbols.count(), SYMBOLS_PER_TASK, "symbol").groupBy("symbol").agg(F.collect_list("bar_date").alias("held"), F.min("bar_date").alias("first_bar"))
-    days = expected_days(symbols, calendar, held, newest)
+    bars = feed.groupBy(F.col("ticker").alias("symbol")).agg(F.collect_set("bar_date").alias("held"), F.min("bar_date").alias("first_bar"))
+    days = expected_days(symbols, calendar, spread(bars, symbols.count(), SYMBOLS_PER_TASK, "symbol"), newest)
 
     def marked(days, held: bool):
         return F.transform(days, lambda d: F.struct(d.alias("day"), F.lit(held).alias("held")))

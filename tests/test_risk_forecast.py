@@ -122,6 +122,18 @@ def test_holes_follow_listings_and_the_calendar(spark):
     }
 
 
+def test_days_are_gathered_by_symbol_before_they_are_shuffled(spark):
+    calendar = spark.createDataFrame([("X", day(d), True) for d in range(4)], "exchange string, day date, is_open boolean")
+    symbols = spark.createDataFrame([(s, "X", None, None) for s in ("A", "B", None)], "symbol string, exchange string, listed_on date, delisted_on date")
+    # Rows without a ticker or a date are no bars.
+    feed = spark.createDataFrame([("A", day(1)), ("A", day(1)), ("A", day(3)), ("A", None), ("B", None), (None, day(0)), (None, None)], "ticker string, bar_date date").repartition(3)
+    plan = backfill.price_backfill_plan(symbols, calendar, feed, day(3))
+    assert {(r.symbol, (r.from_day - DAY).days, r.n_days) for r in plan.collect()} == {("A", 2, 1), ("B", 0, 4), (None, 0, 4)}
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_set(bar_date" in steps
+    assert not [line for line in steps.splitlines() if "Exchange hashpartitioning" in line and "bar_date" in line]
+
+
 def test_premiums_compare_with_the_medians_of_the_industry(spark):
     texts = [("A", "10", "1", "", "2"), ("B", "20", "3", "(4)", "2.0"), ("C", "40", "-", "0", None), ("D", "5", "5", "5", "5"), ("E", ".", "", "", ""), ("F", "5", "5", "5", "5.0")]
     industries = spark.createDataFrame([(t, "Energy", 1) for t in "ABCE"] + [("D", None, 1)], "ticker string, industry string, page_id int")

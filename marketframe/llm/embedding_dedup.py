op4_embedding_dedup: look at the vectors' components once

Symptom: grouping 51,282 vectors (0.02 GB) took 814 CPU seconds a GB, 378 of the task seconds in the JVM.
Evidence: every component of every vector was tested twice for null, infinite and zero values: to count the vectors by width, and again to deal them to tiles.
Fix: the width of the vectors that can link is worked out when they are stored. The count then reads that column alone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 194 -> 193 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3081 -> 2068 s, shuffle 53.44 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.67 GB, longest task 194 -> 106 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 0.6 GB of input CPU 245 -> 169 s, shuffle 0.44 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -67,9 +67,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 40
     gives no rows.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
-    rows = staged(rows.groupBy("vec_id").agg(F.min("v").alias("v")), "vectors")
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(finite & F.exists("v", lambda x: x != 0)).withColumn("width", F.size("v"))
+    # NaN counts as larger than infinity.
+    usable = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("v", lambda x: x != 0)
+    # Every component is looked at once, here; later the width alone tells which vectors can link.
+    rows = staged(rows.groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("width", F.when(usable, F.size("v"))), "vectors")
+    usable = rows.where("width IS NOT NULL")
     tiles = {r.width: max(1, math.ceil(r["count"] / tile_rows)) for r in usable.groupBy("width").count().collect()}
     links = staged(_tile_links(usable, tiles, threshold), "vector-links") if tiles else rows.select(F.col("vec_id").alias("a"), F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("b")).limit(0)
     degree = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.llm import chat, embedding_dedup, encoding, exact_dedup, jaccard_join, language, line_dedup, packing, secret_scan, surrogates
+from marketframe.llm import chat, embedding_dedup, encoding, exact_dedup, jaccard_join, language, line_dedup, packing, secret_scan, shared, surrogates
 from marketframe.llm.components import components, with_least
 from marketframe.llm.lexicon import Lexicon, compiled
 from marketframe.llm.subwords import TextEncoder, subwords
@@ -247,6 +247,20 @@ def test_near_vectors_equal_double_precision(spark):
     assert embedding_dedup.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_are_stored_with_the_width_of_those_that_can_link(spark, monkeypatch):
+    kept = {}
+
+    def staged(df, label):
+        kept[label] = shared.staged(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(embedding_dedup, "staged", staged)
+    rows = [(0, [1.0, 0.0]), (1, [2.0]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [1.0, float("-inf")]), (8, [0.0, -1.0, 0.0])]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: r.width for r in kept["vectors"].collect()} == {0: 2, 1: 1, 8: 3} | dict.fromkeys(range(2, 8))
+    assert sorted(map(tuple, found.collect())) == [(i, 0, i, True) for i in range(9)]
+
+
 def test_linked_pairs_of_long_vectors_equal_brute_force():
     # Longer than one exact product, in tiles of different size and more than one slice of rows.
     rng = np.random.default_rng(8)

op4_embedding_dedup: carry single-precision vectors as they are

Symptom: over 0.02 GB of vectors, 301 MB were shuffled, most of it copies of each tile for all others, which grow with the square of the vectors.
Evidence: the vectors come in single precision but were widened to double precision before the first shuffle, so that twice the bytes were sorted, stored, shuffled and passed to Python.
Fix: they are widened where they are compared. Other number types are carried in double precision as before, and the same pairs are found.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 194 -> 193 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3081 -> 2068 s, shuffle 53.44 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.67 GB, longest task 194 -> 106 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 0.6 GB of input CPU 245 -> 169 s, shuffle 0.44 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from marketframe.llm.components import components, local_roots
 from marketframe.llm.shared import staged
@@ -56,6 +57,12 @@ def linked_pairs(one: np.ndarray, two: np.ndarray, threshold: float, rows: int =
     return np.concatenate([np.zeros(0, np.int64), *found_i]), np.concatenate([np.zeros(0, np.int64), *found_j])
 
 
+def _single(vectors: DataFrame, column: str) -> bool:
+    """Whether ``column`` holds arrays of single-precision numbers."""
+    kind = vectors.schema[column].dataType
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType)
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 4096, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per vector with the vectors linked to it by a cosine of at least ``threshold`` (above 0).
 
@@ -66,9 +73,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 40
     one vector, the smallest of them. Other columns are ignored; an empty table
     gives no rows.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
+    # Single-precision vectors stay so until they are compared: fewer bytes to shuffle, and no digit lost.
+    kind = ArrayType(FloatType() if _single(vectors, vector_col) else DoubleType())
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("v"))
     # NaN counts as larger than infinity.
-    usable = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("v", lambda x: x != 0)
+    infinity = F.lit(float("inf")).cast(kind.elementType)
+    usable = F.forall("v", lambda x: F.coalesce(F.abs(x) < infinity, F.lit(False))) & F.exists("v", lambda x: x != 0)
     # Every component is looked at once, here; later the width alone tells which vectors can link.
     rows = staged(rows.groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("width", F.when(usable, F.size("v"))), "vectors")
     usable = rows.where("width IS NOT NULL")
@@ -83,15 +93,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 40
 
 def _tile_links(usable: DataFrame, tiles: dict[int, int], threshold: float) -> DataFrame:
     """``a``, how many vectors one pair of tiles links with it, and ``b``, the smallest vector connected there."""
+    precision = np.float32 if _single(usable, "v") else np.float64
 
     def tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
-        return pd.DataFrame({"width": [key[0]], "tile": [key[1]], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()], "data": [np.stack(rows["v"].to_numpy()).astype(np.float64).tobytes()]})
+        return pd.DataFrame({"width": [key[0]], "tile": [key[1]], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()], "data": [np.stack(rows["v"].to_numpy()).astype(precision).tobytes()]})
 
     def meet(key: tuple, both: pd.DataFrame) -> pd.DataFrame:
         both = both.sort_values("tile")
         ids = [np.frombuffer(x, np.int64) for x in both["ids"]]
-        data = [np.frombuffer(x).reshape(len(i), -1) for i, x in zip(ids, both["data"], strict=True)]
+        data = [np.frombuffer(x, precision).reshape(len(i), -1).astype(np.float64) for i, x in zip(ids, both["data"], strict=True)]
         i, j = linked_pairs(data[0], data[-1], threshold)
         if len(data) == 1:
             i, j = i[i < j], j[i < j]

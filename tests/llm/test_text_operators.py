@@ -261,6 +261,23 @@ def test_vectors_are_stored_with_the_width_of_those_that_can_link(spark, monkeyp
     assert sorted(map(tuple, found.collect())) == [(i, 0, i, True) for i in range(9)]
 
 
+def test_single_precision_vectors_keep_their_size_until_compared(spark, monkeypatch):
+    kept = {}
+
+    def staged(df, label):
+        kept[label] = df.schema
+        return shared.staged(df, label)
+
+    monkeypatch.setattr(embedding_dedup, "staged", staged)
+    # Cosines on either side of the threshold; id 1 comes twice and counts as the smaller vector, which links with 0.
+    rows = [(0, [1.0, 0.0]), (1, [0.95, 0.3]), (1, [2.0, -9.0]), (1, [0.9, 0.1]), (2, [0.9, 0.44]), (3, [0.8, 0.7]), (4, None), (5, [0.5, None]), (6, [float("inf"), 1.0])]
+    found = {}
+    for kind in ("float", "double"):
+        found[kind] = sorted(map(tuple, embedding_dedup.near_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"), tile_rows=2).collect()))
+        assert kept["vectors"]["v"].dataType.elementType.typeName() == kind
+    assert found["float"] == found["double"] == [(0, 1, 0, True), (1, 2, 0, False), (2, 2, 0, False), (3, 1, 0, False), (4, 0, 4, True), (5, 0, 5, True), (6, 0, 6, True)]
+
+
 def test_linked_pairs_of_long_vectors_equal_brute_force():
     # Longer than one exact product, in tiles of different size and more than one slice of rows.
     rng = np.random.default_rng(8)
